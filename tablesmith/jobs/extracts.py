@@ -120,3 +120,62 @@ LATEST_PER_KEY_SPEC = [
 def dedupe_latest_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest extract row per (source system, external id) key, via native spec steps."""
     return run_spec(extracts(spark, data_dir), LATEST_PER_KEY_SPEC)
+
+
+# --- reference SQL (DuckDB dialect) stating what the jobs above return ----------------------
+
+DUPLICATE_KEYS_SQL = """
+SELECT source_system, external_id, count(*) AS _cnt_unique FROM source_records
+GROUP BY source_system, external_id HAVING count(*) > 1
+"""
+STRIP_PATTERN_SQL = r"""
+SELECT source_system, regexp_replace(source_system, '\s+', '', 'g') AS source_system_clean FROM source_records
+"""
+ORPHAN_KEYS_SQL = "SELECT external_id FROM source_records EXCEPT SELECT person_id FROM people"
+UNPIVOT_REST_SQL = """
+SELECT source_system, external_id, 'field_1' AS property_key, CAST(field_1 AS VARCHAR) AS property_value
+FROM source_records
+UNION ALL SELECT source_system, external_id, 'id', id FROM source_records
+UNION ALL SELECT source_system, external_id, 'loaded_at',
+  regexp_replace(regexp_replace(strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f'), '0+$', ''), '\\.$', '')
+FROM source_records
+"""
+HASH_ROW_VALUES_SQL = """
+SELECT *, md5(coalesce(CAST(external_id AS VARCHAR), '') || coalesce(CAST(field_1 AS VARCHAR), '')
+              || coalesce(id, '') || coalesce(source_system, '')) AS column_values_hash
+FROM source_records
+"""
+JOIN_ALL_KEYS_SQL = """
+SELECT s.source_system, s.external_id, s.id, p.person_id, p.tax_ref, p.lastName
+FROM source_records s LEFT JOIN people p ON s.external_id = p.person_id AND s.id = p.tax_ref
+"""
+JOIN_ANY_KEY_SQL = """
+SELECT s.source_system, s.external_id, s.id, p.person_id, p.tax_ref,
+       CASE WHEN s.external_id = p.person_id AND s.id = p.tax_ref THEN 'both'
+            WHEN s.external_id = p.person_id THEN 'external_id' ELSE 'id' END AS matched_on
+FROM source_records s JOIN people p ON s.external_id = p.person_id OR s.id = p.tax_ref
+"""
+JOIN_ANY_KEY_UNMATCHED_SQL = """
+SELECT s.* FROM source_records s
+WHERE NOT EXISTS (SELECT 1 FROM people p WHERE p.person_id = s.external_id)
+  AND NOT EXISTS (SELECT 1 FROM people p WHERE p.tax_ref = s.id)
+"""
+SOURCE_QUALITY_REPORT_SQL = """
+WITH k AS (SELECT source_system, external_id, count(*) AS n FROM source_records GROUP BY ALL)
+SELECT 'rows' AS check_name, (SELECT count(*) FROM source_records) AS value
+UNION ALL SELECT 'null_source_system', (SELECT count(*) FROM source_records WHERE source_system IS NULL)
+UNION ALL SELECT 'null_external_id', (SELECT count(*) FROM source_records WHERE external_id IS NULL)
+UNION ALL SELECT 'duplicate_keys', (SELECT count(*) FROM k WHERE n > 1)
+UNION ALL SELECT 'rows_flagged_duplicate', (SELECT coalesce(sum(n), 0) FROM k
+                                            WHERE n > 1 AND source_system IS NOT NULL AND external_id IS NOT NULL)
+UNION ALL SELECT 'exact_repeat_rows', (SELECT count(*) FROM source_records)
+                                      - (SELECT count(*) FROM (SELECT DISTINCT * FROM source_records))
+UNION ALL SELECT 'orphan_keys', (SELECT count(*) FROM (SELECT external_id FROM source_records
+                                                       EXCEPT SELECT person_id FROM people))
+"""
+DEDUPE_LATEST_SOURCE_RECORDS_SQL = """
+SELECT source_system, external_id, field_1, id, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_system, external_id
+                               ORDER BY loaded_at DESC, field_1 DESC NULLS LAST, id DESC NULLS LAST) AS rn
+  FROM source_records) WHERE rn = 1
+"""

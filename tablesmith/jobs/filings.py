@@ -59,3 +59,13 @@ def filing_stream_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     progress; returns the folder's committed rows."""
     base = output_path(spark, "filing_stream_unpivot", data_dir)
     return run_incremental(spark, data_dir, "filing_lines*.parquet", unpivot_filing_fields, f"{base}/data", f"{base}/checkpoint")
+
+
+# --- reference SQL (DuckDB dialect) stating what the jobs above return ----------------------
+
+FILING_STREAM_UNPIVOT_SQL = """
+WITH p AS (SELECT line_id, received_at, CASE WHEN json_valid(payload) THEN payload END AS j FROM filing_lines)
+SELECT line_id, received_at, j->>'$.company_number' AS company_number, k AS key_column,
+       j->>('$.data.' || k) AS value
+FROM p, (VALUES ('kind'), ('name'), ('nationality'), ('notified_on')) t(k)
+"""

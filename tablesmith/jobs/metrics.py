@@ -68,3 +68,35 @@ RENAME_DROP_SELECT_SPEC = [
 def rename_drop_select_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lenient three-step spec: rename, drop, select, skipping names that do not exist."""
     return run_spec(metrics(spark, data_dir), RENAME_DROP_SELECT_SPEC)
+
+
+# --- reference SQL (DuckDB dialect) stating what the jobs above return ----------------------
+
+_NUMBER_RE = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+_METRICS = ["cell_count", "confluence", "cv_pct", "intensity_mean", "mean_area", "nuclei_count",
+            "viability_pct", "z_prime"]
+
+WELL_METRICS_NUMERIC_WIDE_SQL = "WITH d AS (SELECT DISTINCT ON (metric_id) plate_id, well_number, " \
+    "lower(trim(key_column, ' ')) AS metric, CASE WHEN regexp_full_match(value, '" + _NUMBER_RE + "') " \
+    "THEN CAST(trim(value) AS DOUBLE) END AS number FROM well_metrics) SELECT plate_id, well_number, " + \
+    ", ".join(f"avg(number) FILTER (WHERE metric = '{m}') AS {m}" for m in _METRICS) + \
+    " FROM d GROUP BY plate_id, well_number"
+
+FLAG_DUPLICATES_SQL = """
+SELECT *, coalesce(count(*) OVER (PARTITION BY plate_id, well_number, key_column) > 1
+                   AND plate_id IS NOT NULL AND well_number IS NOT NULL AND key_column IS NOT NULL, false) AS dup_flag
+FROM well_metrics
+"""
+PIVOT_LISTED_METRICS_SQL = """
+SELECT plate_id, well_number,
+       max(value COLLATE "C") FILTER (WHERE key_column = 'cell_count') AS cell_count,
+       max(value COLLATE "C") FILTER (WHERE key_column = 'viability_pct') AS viability_pct,
+       max(value COLLATE "C") FILTER (WHERE key_column = 'mean_area') AS mean_area
+FROM well_metrics GROUP BY plate_id, well_number
+"""
+DERIVE_STRICT_SQL = """
+SELECT *, CAST(recorded_at AT TIME ZONE 'UTC' AS DATE) AS recorded_day, lower(trim(key_column, ' ')) AS metric_norm
+FROM well_metrics
+"""
+TABLE_WRITE_READ_BACK_SQL = "SELECT * FROM well_metrics"
+RENAME_DROP_SELECT_SPEC_SQL = "SELECT metric_id, key_column AS metric, value AS metric_value FROM well_metrics"

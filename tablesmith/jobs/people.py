@@ -187,3 +187,115 @@ def people_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(is_new, F.lit("new")).when(F.size(changed) > 0, F.lit("changed"))
         .otherwise(F.lit("unchanged")).alias("change_type"),
         F.when(~is_new, changed).alias("changed_fields"))
+
+
+# --- reference SQL (DuckDB dialect) stating what the jobs above return ----------------------
+
+ROWS_POSITIVE_SQL = "SELECT person_id, salary FROM people WHERE salary > 0"
+ROWS_IN_RANGE_SQL = "SELECT person_id, age FROM people WHERE age > 0 AND age < 130"
+ROWS_NULL_SQL = "SELECT person_id, lastName FROM people WHERE tax_ref IS NULL"
+NULL_INDICATORS_SQL = """
+SELECT CAST(age IS NULL AS INTEGER) AS age_null, CAST(email IS NULL AS INTEGER) AS email_null,
+       CAST(address IS NULL AS INTEGER) AS address_null
+FROM people_updates
+"""
+SEEDED_TOKEN_COLUMN_SQL = """
+SELECT person_id, (SELECT string_agg(substr('abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789',
+          CAST(('0x' || substr(md5(person_id::VARCHAR || ':' || i::VARCHAR), 1, 8))::BIGINT % 62 AS INTEGER) + 1, 1),
+          '' ORDER BY i) FROM range(1, 13) t(i)) AS token
+FROM people
+"""
+UNION_BY_NAME_SQL = """
+SELECT person_id, firstName, middleName, lastName, gender, CAST(age AS VARCHAR) AS age, location, salary, tax_ref,
+       address, phoneNumbers, attributes, updated_at, NULL::VARCHAR AS "Location_", NULL::VARCHAR AS email,
+       NULL::TIMESTAMPTZ AS extracted_at
+FROM people
+UNION ALL
+SELECT person_id, firstName, NULL, lastName, gender, age, NULL, salary, tax_ref, address, phoneNumbers, NULL,
+       NULL, Location, email, extracted_at
+FROM people_updates
+"""
+DROP_LISTED_COLUMNS_SQL = "SELECT * EXCLUDE (middleName, attributes) FROM people"
+RENAME_STRICT_SWAP_SQL = """
+SELECT person_id, firstName AS lastName, middleName, lastName AS firstName, gender, age, location AS city, salary,
+       tax_ref, address, phoneNumbers, attributes, updated_at
+FROM people
+"""
+RENAME_SINGLE_SQL = """
+SELECT person_id, firstName, lastName, gender, age, Location AS location, salary, tax_ref, address, phoneNumbers,
+       email, extracted_at
+FROM people_updates
+"""
+SET_OR_REPLACE_COLUMN_SQL = """
+SELECT * REPLACE (CASE WHEN age BETWEEN 0 AND 130 THEN age END AS age) FROM people
+"""
+FILTER_ANY_PREDICATE_SQL = "SELECT person_id, age, salary FROM people WHERE age < 0 OR age > 130 OR salary = 0"
+TRANSLATE_IN_PLACE_SQL = """
+SELECT p.* REPLACE (l.y AS gender)
+FROM people p LEFT JOIN (SELECT x, y FROM code_lookup WHERE step = 2) l ON p.gender = l.x
+"""
+UNPIVOT_LISTED_SQL = """
+SELECT person_id, 'age' AS key_column, CAST(age AS VARCHAR) AS value FROM people
+UNION ALL SELECT person_id, 'location', location FROM people
+UNION ALL SELECT person_id, 'salary', CAST(salary AS VARCHAR) FROM people
+"""
+FLATTEN_STRUCTS_SQL = """
+SELECT person_id, firstName, lastName, gender, age, Location, salary, tax_ref, phoneNumbers, email, extracted_at,
+       address.city AS address__city, address.postalCode AS address__postalCode, address.state AS address__state,
+       address.streetAddress AS address__streetAddress
+FROM people_updates
+"""
+EXPLODE_MAP_ENTRIES_SQL = """
+SELECT person_id AS attributes__id, e.key AS attributes__key_column, e.value AS attributes__value
+FROM (SELECT person_id, unnest(map_entries(attributes)) AS e FROM people)
+"""
+NULL_PROFILE_SQL = """
+SELECT 'middleName' AS column_name,
+       count(*) FILTER (WHERE middleName IS NULL) - count(*) FILTER (WHERE firstName IS NULL) AS null_cnt,
+       CASE WHEN count(*) > 0 THEN 100.0 * (count(*) FILTER (WHERE middleName IS NULL)
+            - count(*) FILTER (WHERE firstName IS NULL)) / count(*) END AS percent_null
+FROM people
+"""
+COLUMN_PROFILE_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, min({c} COLLATE "C") AS min_value, max({c} COLLATE "C") AS max_value,
+       count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(DISTINCT {c}) AS distinct_count,
+       avg(length({c})) AS avg_length, CAST(max(length({c})) AS INTEGER) AS max_length
+FROM people""" for c in ["firstName", "middleName", "lastName", "gender", "location", "tax_ref"])
+HASH_NESTED_SQL = """
+SELECT person_id, address,
+       CASE WHEN address IS NOT NULL THEN md5('{' || concat_ws(',',
+         CASE WHEN address.city IS NOT NULL THEN '"city":' || to_json(address.city) END,
+         CASE WHEN address.postalCode IS NOT NULL THEN '"postalCode":' || to_json(address.postalCode) END,
+         CASE WHEN address.state IS NOT NULL THEN '"state":' || to_json(address.state) END,
+         CASE WHEN address.streetAddress IS NOT NULL THEN '"streetAddress":' || to_json(address.streetAddress) END)
+         || '}') END AS _hashValue
+FROM people
+"""
+CATALOG_CONFORM_LOAD_SQL = r"""
+SELECT person_id, firstName, NULL::VARCHAR AS middleName, lastName, gender,
+       CASE WHEN regexp_full_match(age, '\s*[+-]?[0-9]+\s*') THEN CAST(trim(age) AS BIGINT) END AS age,
+       Location, CAST(salary AS DOUBLE) AS salary, tax_ref, email, extracted_at, NULL::BOOLEAN AS is_active,
+       NULL::FLOAT AS tenure, NULL::FLOAT AS score, NULL::VARCHAR AS notes
+FROM people_updates
+"""
+PEOPLE_CHANGE_DETECTION_SQL = """
+WITH u AS (SELECT DISTINCT ON (person_id) * FROM people_updates),
+cmp AS (
+  SELECT u.person_id, p.person_id IS NULL AS is_new, list_filter([
+    CASE WHEN p.address.city IS DISTINCT FROM u.address.city THEN 'address.city' END,
+    CASE WHEN p.address.postalCode IS DISTINCT FROM u.address.postalCode THEN 'address.postalCode' END,
+    CASE WHEN p.address.state IS DISTINCT FROM u.address.state THEN 'address.state' END,
+    CASE WHEN p.address.streetAddress IS DISTINCT FROM u.address.streetAddress THEN 'address.streetAddress' END,
+    CASE WHEN CAST(p.age AS VARCHAR) IS DISTINCT FROM trim(u.age, ' ') THEN 'age' END,
+    CASE WHEN p.firstName IS DISTINCT FROM u.firstName THEN 'firstName' END,
+    CASE WHEN p.gender IS DISTINCT FROM u.gender THEN 'gender' END,
+    CASE WHEN p.lastName IS DISTINCT FROM u.lastName THEN 'lastName' END,
+    CASE WHEN p.location IS DISTINCT FROM u.Location THEN 'location' END,
+    CASE WHEN CAST(p.salary AS VARCHAR) IS DISTINCT FROM CAST(u.salary AS VARCHAR) THEN 'salary' END,
+    CASE WHEN p.tax_ref IS DISTINCT FROM u.tax_ref THEN 'tax_ref' END], lambda x: x IS NOT NULL) AS diffs
+  FROM u LEFT JOIN people p ON u.person_id = p.person_id)
+SELECT person_id,
+       CASE WHEN is_new THEN 'new' WHEN len(diffs) > 0 THEN 'changed' ELSE 'unchanged' END AS change_type,
+       CASE WHEN NOT is_new THEN diffs END AS changed_fields
+FROM cmp
+"""

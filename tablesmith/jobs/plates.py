@@ -360,3 +360,153 @@ def plate_stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     the folder's committed rows."""
     base = output_path(spark, "plate_stream_validate", data_dir)
     return run_incremental(spark, data_dir, "plate_reads*.parquet", stream_validate_reads, f"{base}/data", f"{base}/checkpoint")
+
+
+# --- reference SQL (DuckDB dialect) stating what the jobs above return ----------------------
+
+_NUMBER_RE = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+_NUMERIC_TEXT_RE = r"[0-9, ]*\.?[0-9, ]*"
+
+CONFORM_TYPES_SQL = f"""
+SELECT read_id, CAST(well_number AS BIGINT) AS well_number,
+       coalesce(try_strptime(read_time_text, '%Y-%m-%d %H:%M:%S'),
+                try_strptime(read_time_text, '%Y-%m-%d')) AS read_time_text,
+       signal_rfu, od_600, CAST(temp_c AS FLOAT) AS temp_c,
+       CASE WHEN regexp_full_match(conc_nm, '{_NUMBER_RE}') THEN CAST(trim(conc_nm) AS DOUBLE) END AS conc_nm,
+       operator_note
+FROM plate_reads
+"""
+
+CONFORM_MISSING_SQL = """
+SELECT *, CAST(NULL AS BOOLEAN) AS flagged, CAST(NULL AS BIGINT) AS batch_no, CAST(NULL AS VARCHAR) AS reviewer
+FROM plate_reads
+"""
+
+CONFORM_ORDER_SQL = """
+SELECT read_id, experiment_id, plate_id, well, well_number, instrument_code, assay_type, read_at,
+       signal_rfu, od_600, temp_c, conc_nm, dose_um, read_time_text,
+       CAST(NULL AS BOOLEAN) AS flagged, CAST(NULL AS BIGINT) AS batch_no, CAST(NULL AS VARCHAR) AS reviewer
+FROM plate_reads
+"""
+
+ROWS_COMPARED_SQL = "SELECT read_id, temp_c FROM plate_reads WHERE temp_c >= 38.0"
+ROWS_BELOW_BOUND_SQL = "SELECT read_id, od_600 FROM plate_reads WHERE od_600 < 3.0"
+ROWS_ABOVE_BOUND_SQL = "SELECT read_id, temp_c FROM plate_reads WHERE temp_c > 36.0"
+BOUND_VIOLATIONS_SQL = "SELECT read_id, od_600 FROM plate_reads WHERE od_600 IS NOT NULL AND NOT od_600 < 3.0"
+ROWS_NEGATIVE_SQL = "SELECT read_id, signal_rfu AS signal FROM plate_reads WHERE signal_rfu < 0"
+IS_UNIQUE_SQL = """
+SELECT NOT EXISTS (SELECT 1 FROM plate_reads GROUP BY read_id HAVING count(*) > 1) AS is_unique
+"""
+ROWS_BAD_LENGTH_SQL = """
+SELECT read_id, CAST(length(operator_note) AS INTEGER) AS note_length FROM plate_reads
+WHERE length(operator_note) < 1 OR length(operator_note) > 2000
+"""
+KEEP_EXACT_LENGTH_SQL = "SELECT read_id, well, CASE WHEN length(well) = 3 THEN well END AS well_3 FROM plate_reads"
+CROSS_JOIN_SITES_SQL = "SELECT p.read_id, p.plate_id, s.site_code, s.address FROM plate_reads p CROSS JOIN lab_sites s"
+SELECT_LISTED_STRICT_SQL = "SELECT plate_id, well, signal_rfu, temp_c FROM plate_reads"
+SELECT_LISTED_PRESENT_SQL = "SELECT conc_nm, read_id FROM plate_reads"
+SELECT_EXPRESSIONS_SQL = """
+SELECT plate_id || ':' || upper(trim(well, ' ')) AS well_key, signal_rfu / 1000 AS signal_k FROM plate_reads
+"""
+SELECT_ALL_EXCEPT_SQL = "SELECT * EXCLUDE (replicates, annotations, operator_note) FROM plate_reads"
+SANITIZE_COLUMN_NAMES_SQL = "SELECT * FROM plate_reads"
+RENAME_LENIENT_SQL = """
+SELECT read_id, experiment_id, plate_id, well, well_number, instrument_code, assay_type, read_at, ingested_at,
+       read_time_text, signal_rfu AS signal, od_600 AS od600, temp_c, conc_nm, dose_um, replicates,
+       annotations, operator_note
+FROM plate_reads
+"""
+DERIVE_SKIP_EXISTING_SQL = """
+SELECT *, upper(substr(trim(well, ' '), 1, 1)) AS well_row, TRY_CAST(substr(trim(well, ' '), 2, 2) AS INTEGER) AS well_col
+FROM plate_reads
+"""
+FILTER_ALL_PREDICATES_SQL = """
+SELECT read_id, plate_id, well_number, assay_type, od_600 FROM plate_reads
+WHERE well_number BETWEEN 1 AND 96 AND od_600 > 0.5 AND assay_type = 'absorbance'
+"""
+EXPLODE_ARRAYS_SQL = """
+SELECT read_id, plate_id, r AS replicates
+FROM plate_reads, LATERAL (SELECT unnest(CASE WHEN len(replicates) > 0 THEN replicates ELSE [NULL] END) AS r)
+"""
+DISTINCT_TUPLES_SQL = "SELECT DISTINCT experiment_id, instrument_code FROM plate_reads"
+MIN_MAX_TEXT_SQL = """
+SELECT 'read_time_text' AS column_name, min(read_time_text COLLATE "C") AS min_value,
+       max(read_time_text COLLATE "C") AS max_value FROM plate_reads
+"""
+MIN_MAX_NUMERIC_SQL = f"""
+SELECT 'conc_nm' AS column_name, min(v) AS min_value, max(v) AS max_value
+FROM (SELECT CASE WHEN regexp_full_match(conc_nm, '{_NUMBER_RE}') THEN CAST(trim(conc_nm) AS DOUBLE) END AS v
+      FROM plate_reads)
+"""
+PARSE_TIMESTAMP_TEXT_SQL = """
+SELECT read_id, read_time_text, try_strptime(read_time_text, '%Y-%m-%d %H:%M:%S') AS read_time_text_ts
+FROM plate_reads
+"""
+FLAG_NUMERIC_TEXT_SQL = f"""
+SELECT read_id, conc_nm, coalesce(regexp_full_match(conc_nm, '{_NUMERIC_TEXT_RE}'), false) AS is_valid_numeric
+FROM plate_reads
+"""
+LOOKUP_VALUE_SQL = """
+SELECT p.read_id, p.instrument_code, l.y AS instrument_name
+FROM plate_reads p LEFT JOIN (SELECT x, y FROM code_lookup WHERE step = 1) l ON p.instrument_code = l.x
+"""
+LOOKUP_CELL_SQL = """
+SELECT p.read_id, p.assay_type,
+       CASE l.y WHEN 'od_600' THEN p.od_600 WHEN 'signal_rfu' THEN p.signal_rfu WHEN 'temp_c' THEN p.temp_c
+                WHEN 'dose_um' THEN p.dose_um END AS assay_reading
+FROM plate_reads p LEFT JOIN (SELECT x, y FROM code_lookup WHERE step = 3) l ON p.assay_type = l.x
+"""
+WINDOW_RUNNING_TOTAL_SQL = """
+SELECT read_id, plate_id, read_at,
+       sum(od_600) OVER (PARTITION BY plate_id ORDER BY read_at ASC NULLS FIRST
+                         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS od_running
+FROM plate_reads
+"""
+WINDOW_PREVIOUS_SIGNAL_SQL = """
+SELECT read_id, plate_id, read_at, signal_rfu AS signal,
+       lag(signal_rfu) OVER (PARTITION BY plate_id ORDER BY read_at ASC NULLS FIRST, read_id) AS prev_signal
+FROM plate_reads
+"""
+WINDOW_SIGNAL_RANK_SQL = """
+SELECT read_id, experiment_id, signal_rfu AS signal,
+       CAST(rank() OVER (PARTITION BY experiment_id ORDER BY signal_rfu DESC NULLS LAST) AS INTEGER) AS signal_rank
+FROM plate_reads
+"""
+PLATE_FLAGSHIP_SQL = """
+WITH crossed AS (
+  SELECT p.plate_id, p.well_number, p.experiment_id, p.conc_nm, p.signal_rfu, p.od_600, s.address.city AS city
+  FROM plate_reads p CROSS JOIN lab_sites s
+  WHERE cardinality(p.annotations) > 0 AND p.well_number IN (20, 30)
+), tokens AS (
+  SELECT *, CASE WHEN od_600 IS NULL THEN NULL ELSE (
+    SELECT string_agg(substr('abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789',
+        CAST(('0x' || substr(md5(CAST(ceil(od_600 * 1000) AS BIGINT)::VARCHAR || ':' || i::VARCHAR), 1, 8))::BIGINT % 62 AS INTEGER) + 1, 1), '' ORDER BY i)
+    FROM range(1, 9) t(i)) END AS BARCODE
+  FROM crossed
+)
+SELECT plate_id, well_number, BARCODE, conc_nm AS conc__nM____raw,
+       max(CASE WHEN isnan(signal_rfu) THEN 'NaN' ELSE CAST(signal_rfu AS VARCHAR) END) AS signal
+FROM tokens
+GROUP BY plate_id, well_number, BARCODE, conc_nm, experiment_id, city
+"""
+TOP_READS_BY_SIGNAL_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY signal DESC, read_id) AS INTEGER) AS rank, read_id, plate_id, well_number, signal
+FROM (SELECT DISTINCT read_id, plate_id, well_number, signal_rfu AS signal FROM plate_reads
+      WHERE signal_rfu IS NOT NULL AND NOT isnan(signal_rfu))
+ORDER BY signal DESC, read_id LIMIT 100
+"""
+PLATE_QUALITY_GATE_SQL = f"""
+SELECT read_id, CASE WHEN len(reasons) = 0 THEN 'clean' ELSE 'quarantined' END AS status, reasons
+FROM (SELECT read_id, list_filter([
+        CASE WHEN conc_nm IS NULL OR NOT regexp_full_match(conc_nm, '{_NUMERIC_TEXT_RE}') THEN 'bad_conc' END,
+        CASE WHEN signal_rfu IS NULL OR isnan(signal_rfu) OR signal_rfu < 0 THEN 'bad_signal' END,
+        CASE WHEN well_number IS NULL OR well_number NOT BETWEEN 1 AND 384 THEN 'bad_well' END,
+        CASE WHEN experiment_id IS NULL THEN 'no_experiment' END], lambda x: x IS NOT NULL) AS reasons
+      FROM (SELECT DISTINCT ON (read_id) * FROM plate_reads))
+"""
+PLATE_STREAM_VALIDATE_SQL = f"""
+SELECT read_id, conc_nm, coalesce(regexp_full_match(conc_nm, '{_NUMERIC_TEXT_RE}'), false) AS is_valid_numeric,
+       coalesce(try_strptime(read_time_text, '%Y-%m-%d %H:%M:%S'), try_strptime(read_time_text, '%Y-%m-%d'))
+         AS read_time_ts
+FROM plate_reads
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..errors import MissingColumnsError, StepError, TooManyValuesError
 from ..functions.text import as_text
-from ..names import absent, column, fresh_name, split_names
+from ..names import absent, case_sensitive, column, fresh_name, split_names
 
 # Largest dimension (in rows) that operators broadcast after checking its size.
 BROADCAST_MAX_ROWS = 200_000
@@ -245,23 +245,35 @@ def join_cross(df: DataFrame, other: DataFrame) -> DataFrame:
 
 
 def union_tables(tables: Iterable[DataFrame], seed: DataFrame | None = None) -> DataFrame:
-    """UNION ALL by column name, padding missing columns with NULL, columns in
-    first-seen order. A column that is text in one table and not in another is
-    rendered as text everywhere, so no value is lost to a failing cast."""
+    """UNION ALL by exact (case-sensitive) column name, padding missing columns with
+    NULL, columns in first-seen order. A column that is text in one table and not in
+    another is rendered as text everywhere, so no value is lost to a failing cast;
+    other type differences are widened by Spark's union coercion."""
     frames = ([seed] if seed is not None else []) + list(tables)
     if not frames:
         raise StepError("union_tables", "nothing to union")
-    types: dict[str, set] = {}
+    order: list[str] = []
+    types: dict[str, list] = {}
     for f in frames:
         for field in f.schema:
-            types.setdefault(field.name, set()).add(field.dataType)
+            if field.name not in types:
+                order.append(field.name)
+                types[field.name] = []
+            types[field.name].append(field.dataType)
     to_text = {n for n, ts in types.items()
-               if len(ts) > 1 and any(isinstance(t, T.StringType) for t in ts)}
+               if any(isinstance(t, T.StringType) for t in ts) and not all(isinstance(t, T.StringType) for t in ts)}
 
     def conformed(f: DataFrame) -> DataFrame:
-        if not to_text:
-            return f
-        return f.select(*[as_text(column(x.name), x.dataType).alias(x.name) if x.name in to_text
-                          else column(x.name) for x in f.schema])
-
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [conformed(f) for f in frames])
+        have = {x.name: x.dataType for x in f.schema}
+        cols = []
+        for n in order:
+            if n not in have:
+                cols.append(F.lit(None).cast(T.StringType() if n in to_text else types[n][0]).alias(n))
+            elif n in to_text:
+                cols.append(as_text(column(n), have[n]).alias(n))
+            else:
+                cols.append(column(n))
+        return f.select(*cols)
+
+    with case_sensitive(frames[0].sparkSession):
+        return reduce(DataFrame.unionAll, [conformed(f) for f in frames])
