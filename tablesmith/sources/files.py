@@ -11,14 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Read options that keep an unquoted empty field (NULL) apart from a quoted empty field
+# (empty text), as Spark's CSV writer produces them: the NULL marker is set to a
+# control character that text fields do not hold, so only unquoted empties map to it.
+DISTINCT_EMPTY = {"nullValue": "\u0000"}
+
+
 def scan_csv(spark: SparkSession, path: str, infer_schema: bool = False, **options) -> DataFrame:
-    """A headed CSV; every column is text unless ``infer_schema`` (an extra pass)."""
-    return spark.read.options(**options).csv(path, header=True, inferSchema=infer_schema)
+    """A headed CSV; every column is text unless ``infer_schema`` (an extra pass).
+    An unquoted empty field reads as NULL and a quoted one as empty text."""
+    return (spark.read.options(**{**DISTINCT_EMPTY, **options})
+            .csv(path, header=True, inferSchema=infer_schema))
 
 
 def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str, **options) -> DataFrame:
-    """A headed CSV read with a declared schema applied by position (the header is skipped)."""
-    return spark.read.options(**options).schema(schema).csv(path, header=True, enforceSchema=True)
+    """A headed CSV read with a declared schema applied by position (the header is skipped).
+    An unquoted empty field reads as NULL and a quoted one as empty text."""
+    return (spark.read.options(**{**DISTINCT_EMPTY, **options}).schema(schema)
+            .csv(path, header=True, enforceSchema=True))
 
 
 def scan_json(spark: SparkSession, path: str, multi_line: bool = True, schema: T.StructType | str | None = None,
@@ -46,9 +56,15 @@ def sink_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+# Write options that keep text exactly: Spark's CSV writer trims surrounding spaces
+# unless told not to.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def sink_csv(df: DataFrame, path: str, **options) -> None:
-    """Overwrite a CSV folder with a header line; NULL is written as an empty field."""
-    df.write.mode("overwrite").options(**options).csv(path, header=True)
+    """Overwrite a CSV folder with a header line; NULL is written as an unquoted empty
+    field, empty text as a quoted one, and surrounding spaces are kept."""
+    df.write.mode("overwrite").options(**{**KEEP_SPACES, **options}).csv(path, header=True)
 
 
 def sink_table(df: DataFrame, name: str) -> None:
