@@ -154,13 +154,16 @@ def is_unique(df: DataFrame, keys: Iterable[str]) -> DataFrame:
 
 
 def flag_duplicates(df: DataFrame, keys: Iterable[str], flag_column: str = "dup_flag",
-                    nulls_equal: bool = False, skewed: bool = False) -> DataFrame:
-    """Add ``dup_flag``: true on every row whose key is held by two or more rows.
-
-    A key containing NULL is never flagged unless ``nulls_equal``. The default plan is
-    one window over one exchange. ``skewed=True`` instead pre-aggregates counts per
-    key (map-side combine) and joins them back, which keeps a very hot key from
-    landing whole in one task.
+                    nulls_equal: bool = False, skew_safe: bool = True) -> DataFrame:
+    """Add ``dup_flag``: true on every row whose key is held by two or more rows; an
+    existing flag column is recomputed. A key containing NULL is never flagged unless
+    ``nulls_equal``.
+
+    By default the rows per key are counted with a partially aggregated group-by
+    (a hot key collapses to one row per task) and the counts are joined back on the
+    key, where adaptive execution splits a skewed key over several tasks.
+    ``skew_safe=False`` uses one window over one exchange instead, which keeps each
+    key's rows in one task.
     """
     names = as_names(keys)
     _require(df, names, "flag_duplicates")
@@ -168,19 +171,20 @@ def flag_duplicates(df: DataFrame, keys: Iterable[str], flag_column: str = "dup_
     no_null = F.lit(True)
     for k in names:
         no_null = no_null & column(k).isNotNull()
-    if skewed:
-        cnt = "_flag_cnt"
-        counts = base.groupBy(*[column(k) for k in names]).agg(F.count(F.lit(1)).alias(cnt))
-        cond = None
-        for k in names:
-            eq = base[k].eqNullSafe(counts[k])
-            cond = eq if cond is None else cond & eq
-        joined = base.join(counts, cond, "left")
-        flag = (F.col(cnt) > 1) & (F.lit(True) if nulls_equal else no_null)
-        return joined.select(*[base[c] for c in base.columns], F.coalesce(flag, F.lit(False)).alias(flag_column))
-    w = Window.partitionBy(*[column(k) for k in names])
-    flag = (F.count(F.lit(1)).over(w) > 1) & (F.lit(True) if nulls_equal else no_null)
-    return base.select("*", F.coalesce(flag, F.lit(False)).alias(flag_column))
+    if not skew_safe:
+        w = Window.partitionBy(*[column(k) for k in names])
+        flag = (F.count(F.lit(1)).over(w) > 1) & (F.lit(True) if nulls_equal else no_null)
+        return base.select("*", F.coalesce(flag, F.lit(False)).alias(flag_column))
+    keyed = [f"_dup_k{i}" for i in range(len(names))]
+    counts = (base.groupBy(*[column(k).alias(a) for k, a in zip(names, keyed)])
+              .agg(F.count(F.lit(1)).alias("_dup_n")).filter(F.col("_dup_n") > 1))
+    cond = None
+    for k, a in zip(names, keyed):
+        eq = base[k].eqNullSafe(counts[a]) if nulls_equal else base[k] == counts[a]
+        cond = eq if cond is None else cond & eq
+    joined = base.join(counts, cond, "left")
+    return joined.select(*[base[c] for c in base.columns],
+                         F.col("_dup_n").isNotNull().alias(flag_column))
 
 
 def rows_bad_length(df: DataFrame, column_name: str, low_length: int, high_length: int,
@@ -231,24 +235,48 @@ def null_profile(df: DataFrame, column_name: str, reference_column: str | None =
 
 def column_profile(df: DataFrame, columns: Iterable[str] | None = None, approximate: bool = False,
                    rsd: float = 0.02) -> DataFrame:
-    """Per-column statistics as rows, in one aggregate over the table:
-    ``column_name, min_value, max_value, null_count, distinct_count|distinct_estimate,
-    avg_length, max_length``. Values are compared as text; lengths are in characters.
-
-    ``approximate`` uses HyperLogLog++ (``approx_count_distinct``), which keeps a
-    fixed-size sketch per column instead of shuffling every distinct value.
+    """Per-column statistics as rows: ``column_name, min_value, max_value, null_count,
+    distinct_count|distinct_estimate, avg_length, max_length``. Values are compared as
+    text; lengths are in characters.
+
+    The exact profile turns the table into ``(column, value)`` rows, counts each
+    distinct pair with a partially aggregated group-by (one shuffle of the distinct
+    values, so a very frequent value costs one row per task), then aggregates per
+    column. ``approximate`` instead makes one pass with a HyperLogLog++ sketch per
+    column (``approx_count_distinct``), shuffling only fixed-size partial results.
     """
     names = as_names(columns) if columns is not None else list(df.columns)
     _require(df, names, "column_profile")
+    if approximate:
+        return _approximate_profile(df, names, rsd)
+    spark = df.sparkSession
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), column(n).cast("string").alias("v")) for i, n in enumerate(names)])))
+    per_value = long.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    length = F.length("v")
+    stats = per_value.groupBy("i").agg(
+        F.min("v").alias("min_value"), F.max("v").alias("max_value"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n"))).alias("null_count"),
+        F.count("v").alias("distinct_count"),
+        F.try_divide(F.sum(length * F.col("n")), F.sum(F.when(F.col("v").isNotNull(), F.col("n"))))
+        .alias("avg_length"),
+        F.max(length).alias("max_length"))
+    catalog = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, column_name string")
+    out = catalog.join(F.broadcast(stats), "i", "left")
+    return out.orderBy("i").select(
+        "column_name", "min_value", "max_value", F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
+        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
+        F.col("avg_length").cast("double").alias("avg_length"), F.col("max_length").cast("int").alias("max_length"))
+
+
+def _approximate_profile(df: DataFrame, names: list[str], rsd: float) -> DataFrame:
     aggs = []
     for i, n in enumerate(names):
         c = column(n).cast("string")
-        distinct = (F.approx_count_distinct(c, rsd).cast("double") if approximate
-                    else F.count_distinct(c))
         aggs.append(F.struct(
             F.lit(n).alias("column_name"), F.min(c).alias("min_value"), F.max(c).alias("max_value"),
             F.count_if(c.isNull()).alias("null_count"),
-            distinct.alias("distinct_estimate" if approximate else "distinct_count"),
+            F.approx_count_distinct(c, rsd).cast("double").alias("distinct_estimate"),
             F.avg(F.length(c)).alias("avg_length"), F.max(F.length(c)).alias("max_length"),
         ).alias(f"p{i}"))
     stats = df.agg(*aggs)

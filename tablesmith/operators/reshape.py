@@ -1,8 +1,10 @@
 """Pivot (long to wide) and unpivot (wide to long).
 
-Pivots run as Spark's two-phase pivot aggregate: a partial aggregate on the
-map side, one shuffle on the grouping columns, then the final aggregate.
-Unpivot is a single ``Expand`` with no shuffle.
+A pivot over a short list of values with a simple aggregate runs as one
+aggregate with a conditional cell per value: partial aggregation on the map
+side, one shuffle on the grouping columns, then the final aggregate. Longer
+lists use Spark's two-phase pivot. Unpivot is a single ``Expand`` with no
+shuffle.
 """
 
 from __future__ import annotations
@@ -24,6 +26,15 @@ def _aggregate(fn: str | Callable[[Column], Column], value: Column) -> Column:
     return F.call_function(str(fn), value)
 
 
+# Aggregates whose value over the rows of one pivot cell equals their value over the
+# column masked to that cell; these pivots run as one conditional aggregate.
+_CELL_AGGREGATES = {"max", "min", "sum", "avg", "mean", "count"}
+
+# Up to this many pivot values use conditional aggregation; beyond it Spark's
+# two-phase pivot keeps the per-row work independent of the number of values.
+CONDITIONAL_PIVOT_MAX = 100
+
+
 def discover_values(df: DataFrame, key_column: str, cap: int = DISCOVERY_CAP) -> list:
     """Sorted distinct values of one column (NULL last), refusing more than ``cap``."""
     rows = df.select(column(key_column).alias("v")).distinct().limit(cap + 1).collect()
@@ -47,6 +58,16 @@ def pivot_listed(df: DataFrame, key_column: str = "key_column", value_column: st
     groups = as_names(group_by) if group_by is not None else [
         c for c in df.columns if c not in (key_column, value_column)]
     vals = list(values) if values is not None else discover_values(df, key_column)
+    if isinstance(fn, str) and fn.lower() in _CELL_AGGREGATES and len(vals) <= CONDITIONAL_PIVOT_MAX:
+        # One aggregate with a conditional cell per value: a single partially aggregated
+        # shuffle on the grouping columns. A cell with no rows is NULL, as in Spark's pivot.
+        key = column(key_column)
+        cells = []
+        for v in vals:
+            hit = key.eqNullSafe(F.lit(v))
+            cell = _aggregate(fn, F.when(hit, column(value_column)))
+            cells.append(F.when(F.count_if(hit) > 0, cell).alias("null" if v is None else str(v)))
+        return df.groupBy(*[column(g) for g in groups]).agg(*cells)
     return (df.groupBy(*[column(g) for g in groups])
             .pivot(quote(key_column), vals)
             .agg(_aggregate(fn, column(value_column))))
