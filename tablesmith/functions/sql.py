@@ -27,8 +27,10 @@ _FUNCTIONS = {
 }
 
 
-def register_sql_functions(spark: SparkSession) -> list[str]:
-    """Create (or replace) the temporary SQL functions; returns their names."""
+def register_sql_functions(spark: SparkSession, replace: bool = False) -> list[str]:
+    """Create the temporary SQL functions (those already defined in the session are
+    kept unless ``replace``); returns their names."""
     for name, body in _FUNCTIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{body}")
+        if replace or not spark.catalog.functionExists(name):
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{body}")
     return list(_FUNCTIONS)
