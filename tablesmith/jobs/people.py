@@ -145,11 +145,11 @@ def people_flatten_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_path(spark, "people_flatten_to_csv", data_dir)
     with case_sensitive(spark):
         flat = nested.flatten_all(people(spark, data_dir))
-        files.sink_csv(flat, out, escape='"', timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        files.sink_csv(flat, out, escape='"', timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", timeZone="UTC")
         # Scan under names unique without regard to case, then restore the written names,
         # so the result also runs in sessions that resolve names case-insensitively.
         back = files.scan_csv_typed(spark, out, distinct_case_schema(flat.schema), escape='"', multiLine=True,
-                                    timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+                                    timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", timeZone="UTC")
         return back.toDF(*flat.columns)
 
 
