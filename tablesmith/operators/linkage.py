@@ -12,7 +12,9 @@ only costs the current round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..errors import StepError
@@ -26,30 +28,44 @@ def connected_components(memberships: DataFrame, nodes: DataFrame | None = None,
     ``memberships`` holds ``(node, group)`` rows: nodes sharing a group are linked.
     ``nodes`` (one ``node`` column) adds nodes that may have no membership; they
     form components of their own. Returns ``(node, component)``.
+
+    Each round takes, per group, the smallest label of its members, gives each node
+    the smallest label offered by its groups (never larger than its own, since a
+    node's own label is among its groups' labels), then jumps each label to its
+    label's label. Labels only decrease, so a round that leaves their sum unchanged
+    has converged.
     """
     pairs = reliable_checkpoint(
         memberships.select(F.col(node).alias("n"), F.col(group).alias("g"))
         .filter(F.col("n").isNotNull() & F.col("g").isNotNull()).distinct())
-    all_nodes = pairs.select("n")
-    if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select(F.col(node).alias("n")))
-    labels = reliable_checkpoint(all_nodes.filter(F.col("n").isNotNull()).distinct()
-                                 .select("n", F.col("n").alias("label")))
+    labels, total = _materialise_with_sum(pairs.select("n").distinct().select("n", F.col("n").alias("label")))
     for _ in range(max_rounds):
-        group_min = (pairs.join(labels, "n").groupBy("g").agg(F.min("label").alias("glabel")))
-        offered = pairs.join(group_min, "g").groupBy("n").agg(F.min("glabel").alias("offer"))
-        step = (labels.join(offered, "n", "left")
-                .select("n", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")))
+        group_min = pairs.join(labels, "n").groupBy("g").agg(F.min("label").alias("glabel"))
+        step = pairs.join(group_min, "g").groupBy("n").agg(F.min("glabel").alias("label"))
         parent = step.select(F.col("n").alias("p"), F.col("label").alias("plabel"))
         jumped = (step.join(parent, step["label"] == parent["p"], "left")
-                  .select("n", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")))
-        jumped = reliable_checkpoint(jumped)
-        changed = (jumped.alias("a").join(labels.alias("b"), "n")
-                   .filter(F.col("a.label") != F.col("b.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise StepError("connected_components", f"no convergence after {max_rounds} rounds")
+                  .select("n", F.coalesce(F.col("plabel"), F.col("label")).alias("label")))
+        labels, new_total = _materialise_with_sum(jumped)
+        if new_total == total:
+            break
+        total = new_total
+    else:
+        raise StepError("connected_components", f"no convergence after {max_rounds} rounds")
+    out = labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    if nodes is not None:
+        lonely = (nodes.select(F.col(node).alias("n")).filter(F.col("n").isNotNull()).distinct()
+                  .join(labels, "n", "left_anti")
+                  .select(F.col("n").alias(node), F.col("n").alias("component")))
+        out = out.unionByName(lonely)
+    return out
+
+
+def _materialise_with_sum(labels: DataFrame):
+    """Write the labels to the checkpoint folder, observing the sum of labels on the
+    same pass (no extra job); returns the re-read labels and that sum."""
+    obs = Observation(f"labels_{uuid.uuid4().hex[:12]}")
+    written = reliable_checkpoint(labels.observe(obs, F.sum(F.col("label").cast("decimal(38,0)")).alias("s")))
+    return written, obs.get["s"]
 
 
 def link_by_shared_value(df: DataFrame, id_column: str, value_column: str) -> DataFrame:
