@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import combine, linkage, quality, reshape, values
+from ..operators import combine, conform, linkage, quality, reshape, values
 from ..plans.pipeline import run_spec
 from .common import read
 
@@ -99,6 +99,11 @@ def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("value")) for c in checks])))
 
 
+def catalog_conform_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source extracts conformed to the catalog's source domain (types, order)."""
+    return conform.conform(extracts(spark, data_dir), read(spark, data_dir, "attribute_catalog"), "source")
+
+
 def link_records_transitively(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of external ids linked, directly or through chains, by a shared id value."""
     return linkage.link_by_shared_value(extracts(spark, data_dir), "external_id", "id")
@@ -173,6 +178,7 @@ UNION ALL SELECT 'exact_repeat_rows', (SELECT count(*) FROM source_records)
 UNION ALL SELECT 'orphan_keys', (SELECT count(*) FROM (SELECT external_id FROM source_records
                                                        EXCEPT SELECT person_id FROM people))
 """
+CATALOG_CONFORM_SOURCES_SQL = "SELECT source_system, external_id, field_1, id, loaded_at FROM source_records"
 DEDUPE_LATEST_SOURCE_RECORDS_SQL = """
 SELECT source_system, external_id, field_1, id, loaded_at FROM (
   SELECT *, row_number() OVER (PARTITION BY source_system, external_id

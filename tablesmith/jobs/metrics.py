@@ -43,6 +43,18 @@ def pivot_listed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                                 ["cell_count", "viability_pct", "mean_area"])
 
 
+def pivot_view_metrics(spark: SparkSession, data_dir: str, view: str = "well_metrics_wide") -> DataFrame:
+    """Well metrics saved as a backing table and exposed as a permanent pivot view with
+    one row per plate well and one column per listed metric; returns the view."""
+    long = metrics(spark, data_dir).select("plate_id", "well_number", "key_column", "value")
+    return reshape.pivot_view(long, view, values=["cell_count", "viability_pct", "mean_area"], overwrite=True)
+
+
+def metric_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plate-well metrics recorded more than once with different values."""
+    return quality.conflicting_keys(metrics(spark, data_dir), ["plate_id", "well_number", "key_column"], "value")
+
+
 def derive_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well metrics with the UTC recording day and a normalised metric name appended."""
     return columns.derive_strict(metrics(spark, data_dir), {
@@ -99,4 +111,9 @@ SELECT *, CAST(recorded_at AT TIME ZONE 'UTC' AS DATE) AS recorded_day, lower(tr
 FROM well_metrics
 """
 TABLE_WRITE_READ_BACK_SQL = "SELECT * FROM well_metrics"
+PIVOT_VIEW_METRICS_SQL = PIVOT_LISTED_METRICS_SQL
+METRIC_VALUE_CONFLICTS_SQL = """
+SELECT plate_id, well_number, key_column, count(*) AS "rows", count(DISTINCT value) AS "values"
+FROM well_metrics GROUP BY plate_id, well_number, key_column HAVING count(DISTINCT value) > 1
+"""
 RENAME_DROP_SELECT_SPEC_SQL = "SELECT metric_id, key_column AS metric, value AS metric_value FROM well_metrics"

@@ -162,6 +162,12 @@ def explode_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested.flatten_arrays(plates(spark, data_dir).select("read_id", "plate_id", "replicates"))
 
 
+def flatten_map_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plate-read annotations spread into one column per key found in the data (keys
+    are case-sensitive); reads whose annotations are NULL or empty are dropped."""
+    return nested.flatten_maps(plates(spark, data_dir).select("read_id", "annotations"))
+
+
 def distinct_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (experiment, instrument code) pairs."""
     return quality.distinct_values(plates(spark, data_dir), ["experiment_id", "instrument_code"])
@@ -504,6 +510,12 @@ FROM (SELECT read_id, list_filter([
         CASE WHEN experiment_id IS NULL THEN 'no_experiment' END], lambda x: x IS NOT NULL) AS reasons
       FROM (SELECT DISTINCT ON (read_id) * FROM plate_reads))
 """
+FLATTEN_MAP_COLUMNS_SQL = """
+SELECT read_id, annotations['Lot'] AS "annotations__Lot", annotations['lid'] AS annotations__lid,
+       annotations['lot'] AS "annotations__lot_", annotations['seal'] AS annotations__seal,
+       annotations['shift'] AS annotations__shift, annotations['stacker slot'] AS "annotations__stacker slot"
+FROM plate_reads WHERE cardinality(annotations) > 0
+"""
 PLATE_STREAM_VALIDATE_SQL = f"""
 SELECT read_id, conc_nm, coalesce(regexp_full_match(conc_nm, '{_NUMERIC_TEXT_RE}'), false) AS is_valid_numeric,
        coalesce(try_strptime(read_time_text, '%Y-%m-%d %H:%M:%S'), try_strptime(read_time_text, '%Y-%m-%d'))

@@ -147,6 +147,20 @@ def duplicate_keys(df: DataFrame, keys: Iterable[str], count_column: str = "_cnt
             .filter(F.col(count_column) > 1))
 
 
+def conflicting_keys(df: DataFrame, keys: Iterable[str], value_column: str) -> DataFrame:
+    """Key values whose rows disagree on ``value_column``: ``(keys..., rows, values)`` with
+    ``values`` the number of distinct non-NULL values, kept when above one. Exact
+    repeats never conflict; this is the duplication a re-delivery cannot explain.
+    One partially aggregated group-by on (keys, value), then one on the keys."""
+    names = as_names(keys)
+    _require(df, names + [value_column], "conflicting_keys")
+    per_value = df.groupBy(*[column(k) for k in names], column(value_column).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return (per_value.groupBy(*[column(k) for k in names])
+            .agg(F.sum("_n").alias("rows"), F.count("_v").alias("values"))
+            .filter(F.col("values") > 1))
+
+
 def is_unique(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """One row ``is_unique``: true when no key value (NULL included) repeats."""
     dups = duplicate_keys(df, keys)
