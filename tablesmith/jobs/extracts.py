@@ -71,32 +71,36 @@ def join_any_key_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-pass data-quality report: one ``(check_name, value)`` row per check.
+    """Data-quality report over the extracts: one ``(check_name, value)`` row per check.
 
-    The row-level counts come from one aggregate over the extracts; duplicate keys
-    from one partially aggregated group-by on the key; exact repeats from one
-    distinct; orphan keys from one anti join against people.
+    Every check is an aggregate over rows collapsed to distinct rows with their
+    counts (partial aggregation, so exact repeats cost one row per task). Spark
+    prunes each check's scan to the columns it needs: distinct rows read every
+    column, duplicate keys only the key, orphans only the external id (anti-joined
+    against people before aggregating).
     """
     src = extracts(spark, data_dir)
     ppl = read(spark, data_dir, "people")
-    basic = src.agg(F.count(F.lit(1)).alias("rows"),
-                    F.count_if(F.col("source_system").isNull()).alias("null_source_system"),
-                    F.count_if(F.col("external_id").isNull()).alias("null_external_id"))
-    per_key = src.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+    per_row = src.groupBy(*[F.col(c) for c in src.columns]).agg(F.count(F.lit(1)).alias("n"))
+    basic = per_row.agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("source_system").isNull(), F.col("n"))).alias("null_source_system"),
+        F.sum(F.when(F.col("external_id").isNull(), F.col("n"))).alias("null_external_id"),
+        F.count(F.lit(1)).alias("distinct_rows"))
+    per_key = per_row.groupBy(*KEY).agg(F.sum("n").alias("kn"))
     dup = per_key.agg(
-        F.count_if(F.col("n") > 1).alias("duplicate_keys"),
-        F.coalesce(F.sum(F.when((F.col("n") > 1) & F.col("source_system").isNotNull()
-                                & F.col("external_id").isNotNull(), F.col("n"))), F.lit(0))
-        .cast("bigint").alias("rows_flagged_duplicate"))
-    distinct_rows = src.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    orphans = quality.orphan_keys(src, ["external_id"], ppl, ["person_id"]).agg(
+        F.count_if(F.col("kn") > 1).alias("duplicate_keys"),
+        F.sum(F.when((F.col("kn") > 1) & F.col("source_system").isNotNull() & F.col("external_id").isNotNull(),
+                     F.col("kn"))).alias("rows_flagged_duplicate"))
+    orphans = quality.orphan_keys(per_row, ["external_id"], ppl, ["person_id"]).agg(
         F.count(F.lit(1)).alias("orphan_keys"))
-    one = basic.crossJoin(dup).crossJoin(distinct_rows).crossJoin(orphans)
+    one = basic.crossJoin(dup).crossJoin(orphans).withColumn(
+        "exact_repeat_rows", F.coalesce(F.col("rows"), F.lit(0)) - F.col("distinct_rows"))
     checks = ["rows", "null_source_system", "null_external_id", "duplicate_keys", "rows_flagged_duplicate",
               "exact_repeat_rows", "orphan_keys"]
-    one = one.withColumn("exact_repeat_rows", F.col("rows") - F.col("distinct_rows"))
     return one.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("value")) for c in checks])))
+        F.struct(F.lit(c).alias("check_name"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("value"))
+        for c in checks])))
 
 
 def catalog_conform_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -306,10 +306,15 @@ def spec_custom_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_reads_by_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 distinct reads with the highest signal, via native ordering and limit steps."""
+    """The 100 distinct reads with the highest signal, via native ordering and limit steps.
+
+    Before the native de-duplication, each partition keeps only its own first 100
+    distinct rows in the final order (no shuffle), so the de-duplication and the
+    ordering see at most 100 rows per partition instead of every distinct read."""
     spec = [
         {"function": "filter", "params": {"condition": "signal_rfu IS NOT NULL AND NOT isnan(signal_rfu)"}},
         {"function": "selectExpr", "params": ["read_id", "plate_id", "well_number", "signal_rfu AS signal"]},
+        {"function": "keep_top_distinct", "params": {"k": 100, "order": [["signal", "desc"], ["read_id", "asc"]]}},
         {"function": "dropDuplicates"},
         {"function": "orderBy", "params": {"args": ["signal", "read_id"], "ascending": [False, True]}},
         {"function": "limit", "params": {"num": 100}},

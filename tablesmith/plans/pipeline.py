@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from ..errors import SpecError, StepError
 from ..functions.sql import register_sql_functions
-from ..operators import columns, combine, conform, filters, nested, quality, reshape, values, windows
+from ..operators import columns, combine, conform, filters, nested, ordering, quality, reshape, values, windows
 
 
 def noop(df: DataFrame) -> DataFrame:
@@ -84,8 +84,8 @@ DEFAULT_STEPS: dict[str, Callable] = {
     "strip_pattern": values.strip_pattern,
     "parse_timestamp": _check_rows(values.parse_timestamp),
     "flag_numeric_text": _check_rows(quality.flag_numeric_text),
-    # windows
-    "window_column": windows.window_column,
+    # windows and ordering
+    "window_column": windows.window_column, "keep_top_distinct": ordering.keep_top_distinct,
     # checks and profiles
     "rows_compared": quality.rows_compared, "rows_below": quality.rows_below,
     "rows_above": quality.rows_above, "rows_negative": quality.rows_negative,

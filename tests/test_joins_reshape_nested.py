@@ -195,3 +195,18 @@ def test_random_or_join_matches_brute_force(spark):
     for how in ("inner", "full", "anti"):
         got = combine.join_any_key(l_df, r_df, ["k1", "k2"], ["rk1", "rk2"], how)
         assert Counter(tuple(r) for r in got.collect()) == _brute_or_join(left, right, how)
+
+
+def test_keep_top_distinct_is_a_superset_of_the_answer(spark):
+    from tablesmith.operators.ordering import keep_top_distinct
+
+    rng = random.Random(5)
+    rows = [(rng.choice([None, float("nan"), 1.0, 2.0, 3.0, 2.5]), rng.randint(0, 9)) for _ in range(300)]
+    rows += rows[:100]  # copies
+    df = spark.createDataFrame(rows, "v double, k int").repartition(6)
+    order = [F.col("v").desc_nulls_last(), F.col("k").asc_nulls_first()]
+    want = [tuple(r) for r in df.dropDuplicates().orderBy(*order).limit(7).collect()]
+    kept = keep_top_distinct(df, 7, [("v", "desc"), "k"])
+    got = [tuple(r) for r in kept.dropDuplicates().orderBy(*order).limit(7).collect()]
+    assert [("NaN" if x != x else x) for r in got for x in r] == [("NaN" if x != x else x) for r in want for x in r]
+    assert kept.count() <= 7 * 6
