@@ -183,10 +183,15 @@ def infer_json_schema(df: DataFrame, column_name: str) -> str:
 
 def parse_json_inferred(df: DataFrame, column_name: str, new_column: str | None = None) -> DataFrame:
     """As :func:`parse_json`, with a schema inferred over every row (not a sample): a
-    key seen with conflicting types becomes text, whole numbers bigint, fractions double."""
+    key seen with conflicting types becomes text, whole numbers bigint, fractions double.
+
+    Every value fits the inferred schema, so the text is parsed once, into a variant,
+    and the variant is converted to the schema (malformed text gives NULL)."""
     if column_name not in df.columns:
         raise MissingColumnsError("parse_json_inferred", [column_name])
-    return parse_json(df, column_name, infer_json_schema(df, column_name), new_column)
+    ddl = infer_json_schema(df, column_name)
+    parsed = F.try_variant_get(F.try_parse_json(column(column_name)), "$", ddl)
+    return _replace_or_add(df, column_name, parsed, new_column)
 
 
 def flatten(df: DataFrame, mode: str = "full", delimiter: str = "__") -> DataFrame:
