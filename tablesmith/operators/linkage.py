@@ -12,9 +12,7 @@ only costs the current round.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..errors import StepError
@@ -61,11 +59,9 @@ def connected_components(memberships: DataFrame, nodes: DataFrame | None = None,
 
 
 def _materialise_with_sum(labels: DataFrame):
-    """Write the labels to the checkpoint folder, observing the sum of labels on the
-    same pass (no extra job); returns the re-read labels and that sum."""
-    obs = Observation(f"labels_{uuid.uuid4().hex[:12]}")
-    written = reliable_checkpoint(labels.observe(obs, F.sum(F.col("label").cast("decimal(38,0)")).alias("s")))
-    return written, obs.get["s"]
+    """Checkpoint the labels and sum them (a scan of the checkpointed rows)."""
+    written = reliable_checkpoint(labels)
+    return written, written.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
 
 
 def link_by_shared_value(df: DataFrame, id_column: str, value_column: str) -> DataFrame:

@@ -9,7 +9,6 @@ when set); checkpoints go to the folder the cluster names in
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,11 +41,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and return a
-    scan of it, which cuts the lineage: a lost executor never forces recomputation
-    from the start. Unlike ``Dataset.checkpoint`` this computes ``df`` once (one job
-    writes it) and later reads get column pruning and filter pushdown."""
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/tablesmith/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage, so a lost
+    executor never forces recomputation from the start. The rows are computed once,
+    by the checkpoint's own job."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
