@@ -21,8 +21,10 @@ from ..errors import MissingColumnsError, StepError, TooManyValuesError
 from ..functions.text import as_text
 from ..names import absent, case_sensitive, column, fresh_name, split_names
 
-# Largest dimension (in rows) that operators broadcast after checking its size.
+# Largest dimension that operators broadcast after checking its size: rows, and bytes of
+# its values (text measured, other values at their fixed width).
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 # Cap on values discovered on the driver to build a plan (lookup targets, keys, pivot values).
 DISCOVERY_CAP = 10_000
@@ -43,13 +45,34 @@ def join_kind(how: str) -> str:
     return kind
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+# Bytes of one fixed-width value, by Spark type (others count as 8).
+_FIXED_WIDTH = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8,
+                T.FloatType: 4, T.DoubleType: 8, T.DateType: 4, T.TimestampType: 8, T.TimestampNTZType: 8,
+                T.DecimalType: 16, T.NullType: 1}
 
-    The check reads at most ``max_rows + 1`` rows; beyond the bound the table is
-    returned unmarked and joins fall back to a shuffle.
+
+def _value_bytes(field: T.StructField) -> Column:
+    c = column(field.name)
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(c), F.lit(0))
+    if isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
+        return F.coalesce(F.octet_length(F.to_json(c)), F.lit(0))
+    return F.lit(_FIXED_WIDTH.get(type(field.dataType), 8))
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows whose
+    values take at most ``max_bytes``.
+
+    The check reads at most ``max_rows + 1`` rows in one small job; beyond either
+    bound the table is returned unmarked and joins fall back to a shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    width = F.lit(0)
+    for field in df.schema:
+        width = width + _value_bytes(field)
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
     return df
 

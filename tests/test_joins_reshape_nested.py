@@ -210,3 +210,14 @@ def test_keep_top_distinct_is_a_superset_of_the_answer(spark):
     got = [tuple(r) for r in kept.dropDuplicates().orderBy(*order).limit(7).collect()]
     assert [("NaN" if x != x else x) for r in got for x in r] == [("NaN" if x != x else x) for r in want for x in r]
     assert kept.count() <= 7 * 6
+
+
+def test_broadcast_only_within_checked_bounds(spark):
+    df = spark.range(10).selectExpr("id", "repeat('x', 1000) AS s")
+
+    def hinted(frame):
+        return "broadcast" in frame._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(combine.bounded_broadcast(df))
+    assert not hinted(combine.bounded_broadcast(df, max_bytes=5000))
+    assert not hinted(combine.bounded_broadcast(df, max_rows=5))
