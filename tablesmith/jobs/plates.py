@@ -327,19 +327,21 @@ def top_reads_by_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- loads -------------------------------------------------------------------------------------
 
-QUALITY_RULES = {
-    # rule name -> failing condition; reasons are listed in ascending rule-name order
-    "bad_conc": "conc_nm IS NULL OR NOT coalesce(conc_nm RLIKE '^[0-9, ]*\\\\.?[0-9, ]*\\\\z', false)",
-    "bad_signal": "signal_rfu IS NULL OR isnan(signal_rfu) OR signal_rfu < 0",
-    "bad_well": "well_number IS NULL OR well_number NOT BETWEEN 1 AND 384",
-    "no_experiment": "experiment_id IS NULL",
-}
+def quality_rules() -> dict:
+    """Rule name -> failing condition of a plate read; reasons list names in ascending order."""
+    conc, signal, well = F.col("conc_nm"), F.col("signal_rfu"), F.col("well_number")
+    return {
+        "bad_conc": conc.isNull() | ~is_numeric_text(conc),
+        "bad_signal": signal.isNull() | F.isnan(signal) | (signal < 0),
+        "bad_well": well.isNull() | ~well.between(1, 384),
+        "no_experiment": F.col("experiment_id").isNull(),
+    }
 
 
 def validate_reads(reads: DataFrame) -> DataFrame:
     """Distinct plate reads with ``status`` and ``reasons`` (failed rule names, ascending)."""
     distinct_reads = reads.dropDuplicates(["read_id"])  # rows equal in read_id are exact copies
-    checks = [F.when(F.expr(cond), F.lit(name)) for name, cond in sorted(QUALITY_RULES.items())]
+    checks = [F.when(cond, F.lit(name)) for name, cond in sorted(quality_rules().items())]
     reasons = F.filter(F.array(*checks), lambda r: r.isNotNull())
     return (distinct_reads.withColumn("reasons", reasons)
             .withColumn("status", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))))
