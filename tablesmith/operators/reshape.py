@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..errors import MissingColumnsError, StepError, TooManyValuesError
 from ..functions.text import as_text
 from ..names import absent, as_names, column, quote
+from ..sources.files import sink_table
 from .combine import DISCOVERY_CAP
 
 
@@ -112,7 +113,7 @@ def pivot_view(df: DataFrame, view_name: str, key_column: str = "key_column", va
     backing = view_name + "_"
     if spark.catalog.tableExists(backing) and not overwrite:
         raise StepError("pivot_view", f"table {backing!r} exists; pass overwrite=True to replace it")
-    df.write.mode("overwrite").saveAsTable(backing)
+    sink_table(df, backing)
     vals = list(values) if values is not None else discover_values(spark.table(backing), key_column)
     groups = [c for c in df.columns if c not in (key_column, value_column)]
     in_list = ", ".join(f"{_sql_literal(v)} AS {quote('null' if v is None else str(v))}" for v in vals)

@@ -7,6 +7,8 @@ published.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -68,10 +70,35 @@ def sink_csv(df: DataFrame, path: str, **options) -> None:
 
 
 def sink_table(df: DataFrame, name: str) -> None:
-    """Drop and rewrite a managed table."""
+    """Drop and rewrite a managed table.
+
+    If the catalog does not know the table but its managed folder still holds files
+    (left by a session whose catalog was not persistent), Spark refuses to create
+    the managed table there. Those files are left untouched and the table is
+    written as an external table in a new folder beside them, so the name always
+    reads the rows just written.
+    """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {_table_ident(name)}")
-    df.write.mode("overwrite").saveAsTable(name)
+    try:
+        df.write.mode("overwrite").saveAsTable(name)
+    except Exception as exc:
+        if _error_condition(exc) != "LOCATION_ALREADY_EXISTS":
+            raise
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/{name.replace('.', '_')}__{uuid.uuid4().hex[:12]}"
+        df.write.mode("overwrite").option("path", path).saveAsTable(name)
+
+
+def _error_condition(exc: Exception) -> str | None:
+    for attr in ("getCondition", "getErrorClass"):
+        fn = getattr(exc, attr, None)
+        if fn is not None:
+            try:
+                return fn()
+            except Exception:
+                return None
+    return None
 
 
 def _table_ident(name: str) -> str:
