@@ -277,20 +277,33 @@ def column_profile(df: DataFrame, columns: Iterable[str] | None = None, approxim
         F.max(length).alias("max_length"))
     catalog = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, column_name string")
     out = catalog.join(F.broadcast(stats), "i", "left")
-    return out.orderBy("i").select(
+    return out.select(
         "column_name", "min_value", "max_value", F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
         F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
         F.col("avg_length").cast("double").alias("avg_length"), F.col("max_length").cast("int").alias("max_length"))
 
 
+def _hll_lg_k(rsd: float) -> int:
+    """The HLL sketch size (log2 of buckets) whose relative standard error is at most
+    ``rsd`` (about 1.04 / sqrt(2^k)), within the sketch's range 4..21."""
+    k = 4
+    while k < 21 and 1.04 / (2 ** (k / 2)) > rsd:
+        k += 1
+    return k
+
+
 def _approximate_profile(df: DataFrame, names: list[str], rsd: float) -> DataFrame:
+    # One global aggregate: each task keeps one HLL sketch and a few counters per
+    # column, so only fixed-size partial results are shuffled.
+    k = _hll_lg_k(rsd)
     aggs = []
     for i, n in enumerate(names):
         c = column(n).cast("string")
         aggs.append(F.struct(
             F.lit(n).alias("column_name"), F.min(c).alias("min_value"), F.max(c).alias("max_value"),
             F.count_if(c.isNull()).alias("null_count"),
-            F.approx_count_distinct(c, rsd).cast("double").alias("distinct_estimate"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, k)), F.lit(0)).cast("double")
+            .alias("distinct_estimate"),
             F.avg(F.length(c)).alias("avg_length"), F.max(F.length(c)).alias("max_length"),
         ).alias(f"p{i}"))
     stats = df.agg(*aggs)
