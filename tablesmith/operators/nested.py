@@ -71,43 +71,51 @@ def _flatten(df: DataFrame, structs: bool, arrays: bool, maps: str | None, delim
 
 def _flatten_steps(df: DataFrame, structs: bool, arrays: bool, maps: str | None, delimiter: str,
                    map_keys: Mapping[str, list[str]] | None, id_column: str | None, step: str) -> DataFrame:
-    cur = df
+    # Columns are tracked as (name, expression, type) items; struct expansions only
+    # rewrite the items, and a projection is built when an array is exploded, a map
+    # needs its keys or the end is reached, so the plan has few projections.
     handled = tuple(t for t, on in ((T.StructType, structs), (T.ArrayType, arrays),
                                     (T.MapType, maps is not None)) if on)
+    cur = df
+    items = [(f.name, column(f.name), f.dataType) for f in df.schema]
+
+    def project(extra=()):
+        _check_unique([n for n, _, _ in items] + [n for n, _ in extra], step)
+        return cur.select(*[e.alias(n) for n, e, _ in items], *[e.alias(n) for n, e in extra])
+
     while True:
-        fields = cur.schema.fields
-        idx = next((i for i, f in enumerate(fields) if isinstance(f.dataType, handled)), None)
+        idx = next((i for i, (_, _, t) in enumerate(items) if isinstance(t, handled)), None)
         if idx is None:
             break
-        f = fields[idx]
-        others = [column(x.name) for i, x in enumerate(fields) if i != idx]
-        if isinstance(f.dataType, T.StructType):
-            items = [(x.name, column(x.name), x.dataType) for i, x in enumerate(fields) if i != idx]
-            items += [(f"{f.name}{delimiter}{c.name}", column(f.name).getField(c.name), c.dataType)
-                      for c in f.dataType.fields]
-            _check_unique([n for n, _, _ in items], step)
-            cur = cur.select(*[e.alias(n) for n, e, _ in items])
-        elif isinstance(f.dataType, T.ArrayType):
-            cur = cur.select(*others, F.explode_outer(column(f.name)).alias(f.name))
+        name, expr, dtype = items.pop(idx)
+        if isinstance(dtype, T.StructType):
+            items += [(f"{name}{delimiter}{c.name}", expr.getField(c.name), c.dataType) for c in dtype.fields]
+            continue
+        if isinstance(dtype, T.ArrayType):
+            cur = project([(name, F.explode_outer(expr))])
         elif maps == "columns":
-            keys = (map_keys or {}).get(f.name)
+            cur = project([(name, expr)])
+            keys = (map_keys or {}).get(name)
             if keys is None:
-                keys = discover_map_keys(cur, f.name)
-            names = [x.name for i, x in enumerate(fields) if i != idx] + [f"{f.name}{delimiter}{k}" for k in keys]
-            _check_unique(names, step)
-            cur = (cur.filter(F.size(column(f.name)) > 0)
-                   .select(*others, *[F.try_element_at(column(f.name), F.lit(k)).alias(f"{f.name}{delimiter}{k}")
-                                      for k in keys]))
+                keys = discover_map_keys(cur, name)
+            kept = [n for n, _, _ in items]
+            _check_unique(kept + [f"{name}{delimiter}{k}" for k in keys], step)
+            cur = (cur.filter(F.size(column(name)) > 0)
+                   .select(*[column(n) for n in kept],
+                           *[F.try_element_at(column(name), F.lit(k)).alias(f"{name}{delimiter}{k}")
+                             for k in keys]))
         else:  # maps == "rows"
-            if id_column is None or id_column not in cur.columns:
+            names = [n for n, _, _ in items]
+            if id_column is None or id_column not in names:
                 raise StepError(step, "map entries as rows need an id column naming each row", [id_column or ""])
-            more_maps = any(isinstance(x.dataType, T.MapType) for i, x in enumerate(fields) if i != idx)
-            keep = [column(x.name) for i, x in enumerate(fields)
-                    if i != idx and (more_maps or x.name != id_column)]
-            cur = cur.select(*keep, column(id_column).alias(f"{f.name}{delimiter}id"),
-                             F.explode(column(f.name)).alias(f"{f.name}{delimiter}key_column",
-                                                             f"{f.name}{delimiter}value"))
-    return cur
+            more_maps = any(isinstance(t, T.MapType) for _, _, t in items)
+            base = project([(name, expr)])
+            cur = base.select(*[column(n) for n in names if more_maps or n != id_column],
+                              column(id_column).alias(f"{name}{delimiter}id"),
+                              F.explode(column(name)).alias(f"{name}{delimiter}key_column",
+                                                            f"{name}{delimiter}value"))
+        items = [(f.name, column(f.name), f.dataType) for f in cur.schema]
+    return project()
 
 
 def flatten_all(df: DataFrame, delimiter: str = "__", map_keys: Mapping[str, list[str]] | None = None) -> DataFrame:
