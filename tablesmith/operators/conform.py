@@ -141,7 +141,7 @@ def column_inventory(df: DataFrame, table_name: str) -> DataFrame:
     """One row per top-level field: table name, position (from 1), name, Spark short
     type text, nullability, metadata as JSON and whether the type is numeric."""
     rows = [(table_name, i + 1, f.name, f.dataType.simpleString(), f.nullable,
-             json.dumps(f.metadata or {}, sort_keys=True), _is_numeric(f.dataType))
+             json.dumps(f.metadata or {}, sort_keys=True, separators=(",", ":")), _is_numeric(f.dataType))
             for i, f in enumerate(df.schema.fields)]
     return df.sparkSession.createDataFrame(rows, INVENTORY_SCHEMA)
 
