@@ -167,3 +167,15 @@ def test_drift_reports(spark):
     assert names == {("left", " .value"), ("right", "value")}
     fields = {(r.side, r.name, r.renamed_or_retyped) for r in conform.drift_fields(left, right).collect()}
     assert ("left", "k", True) in fields and ("right", "same", True) in fields and ("left", " .value", False) in fields
+
+
+def test_flagship_spec_rejects_unknown_steps_before_running(spark, small_dir, tmp_path):
+    from tablesmith.jobs import plates
+
+    spec = pipeline.load_spec(plates.PLATE_FLAGSHIP_SPEC_FILE)
+    bad = spec[:3] + [{"function": "no_such_step"}] + spec[3:]
+    with pytest.raises(SpecError, match="no_such_step"):
+        plates.plate_flagship(spark, small_dir, bad)
+    missing = spec[:-1] + [{"function": "select_strict", "params": ["plate_id", "Missing"]}]
+    with pytest.raises(StepError, match="Missing"):
+        plates.plate_flagship(spark, small_dir, missing)

@@ -136,3 +136,18 @@ def test_stream_resumes_without_loss_or_repeats(spark, tmp_path):
     final = run_incremental(spark, str(src), "*.parquet", double, out, ckpt)
     assert final.count() == 80 and final.select("id").distinct().count() == 80
     assert os.path.isdir(out)
+
+
+def test_hot_group_is_split_over_partitions(spark):
+    # one group holds a third of the rows
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 97).cast("string")).alias("g"),
+        (F.col("id") * 7 % 1000).cast("double").alias("v"))
+    counts = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("_cnt"))
+    tagged = windows._range_tagged(counts, [F.col("g").asc_nulls_first(), F.col("v").desc_nulls_last()], 8)
+    hot_parts = tagged.filter(F.col("g") == "hot").select("_pid").distinct().count()
+    assert hot_parts > 1
+    got = windows.rank_desc(df, ["g"], "v", "rk", partitions=8).filter("g = 'hot'")
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    want = df.filter("g = 'hot'").select("g", "v", F.rank().over(w).cast("int").alias("rk"))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
