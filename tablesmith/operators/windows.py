@@ -166,8 +166,29 @@ def previous_value(df: DataFrame, group_cols: list[str], order_cols: list[str],
     carries = summary.select("_pid", *groups, F.lag("_last").over(carry_w).alias("_carry"))
     joined = _attach(local, carries, ["_pid"] + groups, ["_carry"])
     first_prev = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_lag"))
-    copies = F.explode(F.sequence(F.lit(1), F.col("_cnt").cast("int")))
-    expanded = joined.select(*[column(k) for k in keys], first_prev.alias("_first_prev"), copies.alias("_copy"))
+    keyed = joined.select(*[column(k) for k in keys], first_prev.alias("_first_prev"),
+                          F.col("_cnt").cast("long").alias("_cnt"))
+    expanded = _expand_copies(keyed)
     return expanded.select(*[column(k) for k in keys],
                            F.when(F.col("_copy") == 1, F.col("_first_prev"))
                            .otherwise(column(value_col)).alias(out_col))
+
+
+# Most copies of one row expanded by a single task; larger groups of copies are cut into
+# chunks of this size that are spread over tasks before they are expanded.
+COPIES_PER_TASK = 1_000_000
+
+
+def _expand_copies(keyed: DataFrame, chunk: int = COPIES_PER_TASK) -> DataFrame:
+    """One row per copy (``_copy`` = 1.._cnt) of each row of ``keyed``. Rows with more
+    copies than ``chunk`` are first cut into chunk rows that are hash-distributed, so a
+    very large group of copies is expanded by many tasks."""
+    small = keyed.filter(F.col("_cnt") <= chunk).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_cnt"))))
+    big = keyed.filter(F.col("_cnt") > chunk)
+    chunks = big.withColumn("_chunk", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((F.col("_cnt") - 1) / chunk).cast("long"))))
+    spread = chunks.repartition(*[F.col(c) for c in keyed.columns if c != "_cnt"], F.col("_chunk"))
+    expanded = spread.withColumn("_copy", F.explode(F.sequence(
+        F.col("_chunk") * chunk + 1, F.least((F.col("_chunk") + 1) * chunk, F.col("_cnt"))))).drop("_chunk")
+    return small.unionByName(expanded)

@@ -151,3 +151,11 @@ def test_hot_group_is_split_over_partitions(spark):
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     want = df.filter("g = 'hot'").select("g", "v", F.rank().over(w).cast("int").alias("rk"))
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_large_groups_of_copies_expand_in_chunks(spark):
+    keyed = spark.createDataFrame([("a", 1.0, 7), ("b", 2.0, 1), ("c", None, 23)], "k string, v double, _cnt long")
+    out = windows._expand_copies(keyed, chunk=5)
+    got = Counter((r.k, r._copy) for r in out.collect())
+    want = Counter([("a", i) for i in range(1, 8)] + [("b", 1)] + [("c", i) for i in range(1, 24)])
+    assert got == want
