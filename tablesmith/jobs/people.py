@@ -207,7 +207,7 @@ FROM people
 """
 UNION_BY_NAME_SQL = """
 SELECT person_id, firstName, middleName, lastName, gender, CAST(age AS VARCHAR) AS age, location, salary, tax_ref,
-       address, phoneNumbers, attributes, updated_at, NULL::VARCHAR AS "Location_", NULL::VARCHAR AS email,
+       address, phoneNumbers, attributes, updated_at, NULL::VARCHAR AS "Location", NULL::VARCHAR AS email,
        NULL::TIMESTAMPTZ AS extracted_at
 FROM people
 UNION ALL

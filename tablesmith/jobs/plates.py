@@ -519,7 +519,7 @@ FROM (SELECT read_id, list_filter([
 """
 FLATTEN_MAP_COLUMNS_SQL = """
 SELECT read_id, annotations['Lot'] AS "annotations__Lot", annotations['lid'] AS annotations__lid,
-       annotations['lot'] AS "annotations__lot_", annotations['seal'] AS annotations__seal,
+       annotations['lot'] AS "annotations__lot", annotations['seal'] AS annotations__seal,
        annotations['shift'] AS annotations__shift, annotations['stacker slot'] AS "annotations__stacker slot"
 FROM plate_reads WHERE cardinality(annotations) > 0
 """

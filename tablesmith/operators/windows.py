@@ -77,9 +77,12 @@ def window_column(df: DataFrame, column_name: str, source_column: str | None, wi
 
 
 def _range_tagged(keys: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    # Without an explicit count adaptive execution may merge neighbouring ranges to a
+    # useful size; merged partitions stay contiguous and in order, so tags still
+    # follow the sort order.
     from ..sources.locations import reliable_checkpoint
-    n = partitions or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return reliable_checkpoint(keys.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
+    ranged = keys.repartitionByRange(partitions, *order) if partitions else keys.repartitionByRange(*order)
+    return reliable_checkpoint(ranged.withColumn("_pid", F.spark_partition_id()))
 
 
 def _attach(left: DataFrame, right: DataFrame, keys: list[str], take: list[str], how: str = "inner") -> DataFrame:
