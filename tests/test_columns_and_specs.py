@@ -179,3 +179,12 @@ def test_flagship_spec_rejects_unknown_steps_before_running(spark, small_dir, tm
     missing = spec[:-1] + [{"function": "select_strict", "params": ["plate_id", "Missing"]}]
     with pytest.raises(StepError, match="Missing"):
         plates.plate_flagship(spark, small_dir, missing)
+
+
+def test_reusable_projection_applies_to_any_table(awkward, spark):
+    project = columns.select_reusable(["K E   Y"])
+    assert awkward.transform(project).columns == ["K E   Y"]
+    lenient = columns.select_reusable(["K E   Y", "nope"], strict=False)
+    assert spark.createDataFrame([(1,)], ["K E   Y"]).transform(lenient).columns == ["K E   Y"]
+    with pytest.raises(MissingColumnsError):
+        spark.createDataFrame([(1,)], ["other"]).transform(project)
