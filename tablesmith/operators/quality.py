@@ -256,8 +256,9 @@ def column_profile(df: DataFrame, columns: Iterable[str] | None = None, approxim
     The exact profile turns the table into ``(column, value)`` rows, counts each
     distinct pair with a partially aggregated group-by (one shuffle of the distinct
     values, so a very frequent value costs one row per task), then aggregates per
-    column. ``approximate`` instead makes one pass with a HyperLogLog++ sketch per
-    column (``approx_count_distinct``), shuffling only fixed-size partial results.
+    column. ``approximate`` instead makes one pass with a HyperLogLog sketch per
+    column (``hll_sketch_agg``, relative standard error about ``rsd``), shuffling
+    only fixed-size partial results.
     """
     names = as_names(columns) if columns is not None else list(df.columns)
     _require(df, names, "column_profile")
