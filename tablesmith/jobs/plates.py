@@ -168,6 +168,20 @@ def flatten_map_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested.flatten_maps(plates(spark, data_dir).select("read_id", "annotations"))
 
 
+def plate_ingestion_lag(spark: SparkSession, data_dir: str, late_after_hours: float = 24.0) -> DataFrame:
+    """Timeliness per instrument: reads, reads with a read time, reads that arrived more
+    than ``late_after_hours`` after they were read, their percent of timed reads and
+    the longest delay in hours. One partially aggregated group-by."""
+    reads = plates(spark, data_dir)
+    lag_hours = (F.unix_micros("ingested_at") - F.unix_micros("read_at")) / F.lit(3_600_000_000.0)
+    late = lag_hours > F.lit(late_after_hours)
+    return reads.groupBy("instrument_code").agg(
+        F.count(F.lit(1)).alias("reads"), F.count("read_at").alias("timed_reads"),
+        F.count_if(late).alias("late_reads"),
+        F.try_divide(F.count_if(late) * F.lit(100.0), F.count("read_at")).alias("percent_late"),
+        F.max(lag_hours).alias("max_lag_hours"))
+
+
 def distinct_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (experiment, instrument code) pairs."""
     return quality.distinct_values(plates(spark, data_dir), ["experiment_id", "instrument_code"])
@@ -523,6 +537,15 @@ SELECT read_id, annotations['Lot'] AS "annotations__Lot", annotations['lid'] AS
        annotations['shift'] AS annotations__shift, annotations['stacker slot'] AS "annotations__stacker slot"
 FROM plate_reads WHERE cardinality(annotations) > 0
 """
+PLATE_INGESTION_LAG_SQL = """
+SELECT instrument_code, count(*) AS reads, count(read_at) AS timed_reads,
+       count(*) FILTER (WHERE (epoch_us(ingested_at) - epoch_us(read_at)) / 3600000000.0 > 24.0) AS late_reads,
+       CASE WHEN count(read_at) > 0 THEN 100.0 * count(*) FILTER (
+            WHERE (epoch_us(ingested_at) - epoch_us(read_at)) / 3600000000.0 > 24.0) / count(read_at) END
+         AS percent_late,
+       max((epoch_us(ingested_at) - epoch_us(read_at)) / 3600000000.0) AS max_lag_hours
+FROM plate_reads GROUP BY instrument_code
+"""
 PLATE_STREAM_VALIDATE_SQL = f"""
 SELECT read_id, conc_nm, coalesce(regexp_full_match(conc_nm, '{_NUMERIC_TEXT_RE}'), false) AS is_valid_numeric,
        coalesce(try_strptime(read_time_text, '%Y-%m-%d %H:%M:%S'), try_strptime(read_time_text, '%Y-%m-%d'))
