@@ -188,3 +188,21 @@ def test_reusable_projection_applies_to_any_table(awkward, spark):
     assert spark.createDataFrame([(1,)], ["K E   Y"]).transform(lenient).columns == ["K E   Y"]
     with pytest.raises(MissingColumnsError):
         spark.createDataFrame([(1,)], ["other"]).transform(project)
+
+
+def test_command_line_runs_a_spec_file(spark, small_dir, tmp_path):
+    from tablesmith.plans import cli
+
+    spec = tmp_path / "spec.json"
+    spec.write_text(json.dumps([
+        {"function": "filter_any", "params": ["c_mktsegment = 'BUILDING'", "c_acctbal < 0"]},
+        {"function": "translate_values", "params": {"translation": "nation", "source_column": "c_nationkey",
+                                                    "lookup_column": "n_nationkey",
+                                                    "translation_column": "n_name"}},
+        {"function": "select_strict", "params": ["c_custkey", "c_nationkey"]}]))
+    out = tmp_path / "out"
+    assert cli.main(["--spec", str(spec), "--input", f"customer={small_dir}/customer.parquet",
+                     "--table", f"nation={small_dir}/nation.parquet", "--output", str(out)]) == 0
+    result = spark.read.parquet(str(out))
+    assert result.columns == ["c_custkey", "c_nationkey"] and result.count() > 0
+    assert dict(result.dtypes)["c_nationkey"] == "string"
