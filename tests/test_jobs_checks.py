@@ -86,3 +86,17 @@ def test_schema_drift_report(spark, small_dir):
     assert rows[("left", "age")] == ("bigint", True) and rows[("right", "age")] == ("string", True)
     assert rows[("left", "location")][1] is False and rows[("right", "Location")][1] is False
     assert ("left", "person_id") not in rows
+
+
+def test_streaming_jobs_resume_without_repeats(spark, small_dir):
+    from tablesmith.jobs import filings as filing_jobs
+
+    reads = plates.plates(spark, small_dir).count()
+    first = plates.plate_stream_validate(spark, small_dir).count()
+    again = plates.plate_stream_validate(spark, small_dir).count()
+    assert first == again == reads
+    lines = filing_jobs.filings(spark, small_dir).count()
+    out = filing_jobs.filing_stream_unpivot(spark, small_dir)
+    filing_jobs.filing_stream_unpivot(spark, small_dir)
+    assert out.count() == 4 * lines
+    assert out.groupBy("line_id", "key_column").count().filter("count > 1").count() == 0
