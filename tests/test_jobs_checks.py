@@ -89,14 +89,12 @@ def test_schema_drift_report(spark, small_dir):
 
 
 def test_streaming_jobs_resume_without_repeats(spark, small_dir):
-    from tablesmith.jobs import filings as filing_jobs
-
     reads = plates.plates(spark, small_dir).count()
     first = plates.plate_stream_validate(spark, small_dir).count()
     again = plates.plate_stream_validate(spark, small_dir).count()
     assert first == again == reads
-    lines = filing_jobs.filings(spark, small_dir).count()
-    out = filing_jobs.filing_stream_unpivot(spark, small_dir)
-    filing_jobs.filing_stream_unpivot(spark, small_dir)
+    lines = filings.filings(spark, small_dir).count()
+    out = filings.filing_stream_unpivot(spark, small_dir)
+    filings.filing_stream_unpivot(spark, small_dir)
     assert out.count() == 4 * lines
     assert out.groupBy("line_id", "key_column").count().filter("count > 1").count() == 0
