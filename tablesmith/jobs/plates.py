@@ -253,6 +253,16 @@ def window_previous_signal(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("read_id", "plate_id", "read_at", F.col("signal_rfu").alias("signal"), "prev_signal"))
 
 
+def signal_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average signal over each read and the two reads before it on the same plate, in
+    read-time (NULL first) then read-id order; a bounded row frame evaluated without
+    putting a whole plate into one task."""
+    reads = plates(spark, data_dir).select("read_id", "plate_id", "read_at", "signal_rfu")
+    return (windows.window_column(reads, "signal_avg_3", "signal_rfu", "avg", ["plate_id"],
+                                  ["read_at", "read_id"], frame=("rows", -2, 0), skew_safe=True)
+            .select("read_id", "plate_id", "read_at", F.col("signal_rfu").alias("signal"), "signal_avg_3"))
+
+
 def window_signal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each read by signal within its experiment (highest first, NaN top, NULL last)."""
     return (windows.rank_desc(plates(spark, data_dir), ["experiment_id"], "signal_rfu", "signal_rank")
@@ -499,6 +509,12 @@ SELECT read_id, experiment_id, signal_rfu AS signal,
        CAST(rank() OVER (PARTITION BY experiment_id ORDER BY signal_rfu DESC NULLS LAST) AS INTEGER) AS signal_rank
 FROM plate_reads
 """
+SIGNAL_MOVING_AVERAGE_SQL = """
+SELECT read_id, plate_id, read_at, signal_rfu AS signal,
+       avg(signal_rfu) OVER (PARTITION BY plate_id ORDER BY read_at ASC NULLS FIRST, read_id
+                             ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS signal_avg_3
+FROM plate_reads
+"""
 PLATE_FLAGSHIP_SQL = """
 WITH crossed AS (
   SELECT p.plate_id, p.well_number, p.experiment_id, p.conc_nm, p.signal_rfu, p.od_600, s.address.city AS city

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..errors import MissingColumnsError, StepError
 from ..functions.text import is_numeric_text, number_from_text
-from ..names import absent, as_names, column
+from ..names import absent, as_names, column, quote
 
 _COMPARISONS = {
     "<": op.lt, "<=": op.le, ">": op.gt, ">=": op.ge, "=": op.eq, "==": op.eq,
@@ -194,10 +194,10 @@ def flag_duplicates(df: DataFrame, keys: Iterable[str], flag_column: str = "dup_
               .agg(F.count(F.lit(1)).alias("_dup_n")).filter(F.col("_dup_n") > 1))
     cond = None
     for k, a in zip(names, keyed):
-        eq = base[k].eqNullSafe(counts[a]) if nulls_equal else base[k] == counts[a]
+        eq = base[quote(k)].eqNullSafe(counts[a]) if nulls_equal else base[quote(k)] == counts[a]
         cond = eq if cond is None else cond & eq
     joined = base.join(counts, cond, "left")
-    return joined.select(*[base[c] for c in base.columns],
+    return joined.select(*[base[quote(c)] for c in base.columns],
                          F.col("_dup_n").isNotNull().alias(flag_column))
 
 

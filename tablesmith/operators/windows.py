@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..errors import MissingColumnsError, StepError
-from ..names import as_names, column
+from ..names import as_names, column, quote
 
 
 def _sort_items(items) -> list[Column]:
@@ -36,13 +36,29 @@ def _sort_items(items) -> list[Column]:
 
 def window_column(df: DataFrame, column_name: str, source_column: str | None, window_function: str,
                   partition_by: Iterable | None = None, order_by: Iterable | None = None,
-                  extra_args: Iterable = (), frame: tuple[str, int, int] | None = None) -> DataFrame:
+                  extra_args: Iterable = (), frame: tuple[str, int, int] | None = None,
+                  skew_safe: bool = False) -> DataFrame:
     """Add ``column_name = window_function(source_column, *extra_args) OVER (...)``.
 
     With an ORDER BY and no frame, aggregates are running values that include ties
     (Spark's default RANGE frame). ``source_column=None`` suits ranking functions.
     ``frame`` is ``("rows"|"range", start, end)``.
+
+    ``skew_safe=True`` computes ``lag``/``lead`` and aggregates over a bounded ROWS
+    frame with :func:`window_rows`, which spreads a very large partition over many
+    tasks.
     """
+    if skew_safe:
+        args = list(extra_args)
+        if window_function in ("lag", "lead"):
+            k = int(args[0]) if args else 1
+            k = -k if window_function == "lag" else k
+            return window_rows(df, column_name, source_column, "first", as_names(partition_by),
+                               order_by or [], k, k)
+        if frame is None or frame[0] != "rows":
+            raise StepError("window_column", "skew_safe needs lag, lead or a bounded rows frame")
+        return window_rows(df, column_name, source_column, window_function, as_names(partition_by),
+                           order_by or [], int(frame[1]), int(frame[2]))
     parts = [p if isinstance(p, Column) else column(p) for p in (partition_by or [])]
     w = Window.partitionBy(*parts)
     orders = _sort_items(order_by)
@@ -92,9 +108,9 @@ def _attach(left: DataFrame, right: DataFrame, keys: list[str], take: list[str],
     r = right.select(*[column(k).alias(f"_rk{i}") for i, k in enumerate(keys)], *[column(t) for t in take])
     cond = None
     for i, k in enumerate(keys):
-        eq = left[k].eqNullSafe(r[f"_rk{i}"])
+        eq = left[quote(k)].eqNullSafe(r[f"_rk{i}"])
         cond = eq if cond is None else cond & eq
-    return left.join(r, cond, how).select(*[left[c] for c in left.columns], *[r[t] for t in take])
+    return left.join(r, cond, how).select(*[left[quote(c)] for c in left.columns], *[r[quote(t)] for t in take])
 
 
 def rank_desc(df: DataFrame, group_cols: list[str], value_col: str, rank_col: str = "rank",
@@ -195,3 +211,61 @@ def _expand_copies(keyed: DataFrame, chunk: int = COPIES_PER_TASK) -> DataFrame:
     expanded = spread.withColumn("_copy", F.explode(F.sequence(
         F.col("_chunk") * chunk + 1, F.least((F.col("_chunk") + 1) * chunk, F.col("_cnt"))))).drop("_chunk")
     return small.unionByName(expanded)
+
+
+# Aggregates a bounded ROWS frame can compute (lag/lead are one-row frames with "first").
+_FRAME_FUNCTIONS = {"sum", "avg", "mean", "min", "max", "count", "first", "last"}
+
+
+def window_rows(df: DataFrame, out_col: str, value_col: str, fn: str, group_cols: list[str],
+                order: Iterable, start: int, end: int, partitions: int | None = None) -> DataFrame:
+    """``fn(value_col) OVER (PARTITION BY groups ORDER BY order ROWS BETWEEN start AND end)``
+    for a bounded frame, without putting a whole group into one task.
+
+    Rows are range-partitioned on (group, order) and numbered across partitions with
+    a small carry table. Each partition then receives, as a halo, the few rows of
+    neighbouring partitions that its frames reach (at most ``-start`` before and
+    ``end`` after per group), evaluates the window locally and drops the halo.
+    ``lag(v, k)`` is ``fn="first"`` over ``(-k, -k)``; ``lead(v, k)`` over ``(k, k)``.
+    Rows tied in the order are numbered in an unspecified order, as in Spark.
+    """
+    if fn not in _FRAME_FUNCTIONS:
+        raise StepError("window_rows", f"unsupported frame function {fn!r}")
+    if start > end:
+        raise StepError("window_rows", "frame start must not follow its end")
+    groups = list(group_cols)
+    missing = [c for c in groups + [value_col] if c not in df.columns]
+    if missing:
+        raise MissingColumnsError("window_rows", missing)
+    sort = _sort_items(order)
+    before, after = max(0, -start), max(0, end)
+    tagged = _range_tagged(df, [column(g).asc_nulls_first() for g in groups] + sort, partitions)
+    local_w = Window.partitionBy("_pid", *[column(g) for g in groups])
+    numbered = tagged.select("*", F.row_number().over(local_w.orderBy(*sort)).alias("_pos"),
+                             F.count(F.lit(1)).over(local_w).alias("_n"))
+    summary = numbered.select("_pid", *groups, "_n").distinct()
+    offset_w = Window.partitionBy(*[column(g) for g in groups]).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    spans = summary.select("_pid", *groups, F.coalesce(F.sum("_n").over(offset_w), F.lit(0)).alias("_off"),
+                           "_n")
+    placed = _attach(numbered, spans, ["_pid"] + groups, ["_off"]).withColumn("_gpos", F.col("_off") + F.col("_pos"))
+    # Rows a neighbouring partition's frames can reach: the first `after` and the last
+    # `before` rows of each group in each partition.
+    edge = placed.filter((F.col("_pos") <= after) | (F.col("_pos") > F.col("_n") - before))
+    bounds = spans.select(F.col("_pid").alias("_target"), *[column(g).alias(f"_tg{i}") for i, g in enumerate(groups)],
+                          (F.col("_off") + 1).alias("_first"), (F.col("_off") + F.col("_n")).alias("_last"))
+    same_group = None
+    for i, g in enumerate(groups):
+        eq = edge[quote(g)].eqNullSafe(bounds[f"_tg{i}"])
+        same_group = eq if same_group is None else same_group & eq
+    reach = (((F.col("_gpos") >= F.col("_first") - before) & (F.col("_gpos") < F.col("_first")))
+             | ((F.col("_gpos") > F.col("_last")) & (F.col("_gpos") <= F.col("_last") + after)))
+    halo = (edge.join(bounds, same_group & reach & (edge["_pid"] != bounds["_target"]))
+            .select(*[edge[quote(c)] for c in df.columns], F.col("_target").alias("_pid"), edge["_gpos"],
+                    F.lit(True).alias("_halo")))
+    own = placed.select(*[column(c) for c in df.columns], "_pid", "_gpos", F.lit(False).alias("_halo"))
+    frame_w = (Window.partitionBy("_pid", *[column(g) for g in groups]).orderBy("_gpos")
+               .rowsBetween(start, end))
+    value = F.call_function(fn, column(value_col))
+    evaluated = own.unionByName(halo).select("*", value.over(frame_w).alias(out_col))
+    return evaluated.filter(~F.col("_halo")).select(*[column(c) for c in df.columns], column(out_col))

@@ -159,3 +159,24 @@ def test_large_groups_of_copies_expand_in_chunks(spark):
     got = Counter((r.k, r._copy) for r in out.collect())
     want = Counter([("a", i) for i in range(1, 8)] + [("b", 1)] + [("c", i) for i in range(1, 24)])
     assert got == want
+
+
+@pytest.mark.parametrize("fn,start,end", [("avg", -2, 0), ("sum", -1, 1), ("first", -1, -1), ("first", 2, 2),
+                                           ("max", 0, 3), ("count", -3, -1)])
+def test_bounded_row_frames_match_spark_windows(skewed, fn, start, end):
+    data = skewed.dropDuplicates(["id"])  # a unique order, so frames are well defined
+    got = windows.window_rows(data, "w", "v", fn, ["g"], ["t", "id"], start, end, partitions=7)
+    w = Window.partitionBy("g").orderBy(F.col("t").asc_nulls_first(), "id").rowsBetween(start, end)
+    want = data.select("*", F.call_function(fn, F.col("v")).over(w).alias("w"))
+
+    def rounded(rows):
+        return _norm([(r.id, None if r.w is None else (r.w if r.w != r.w else round(r.w, 6))) for r in rows])
+    assert rounded(got.collect()) == rounded(want.collect())
+    assert got.columns == data.columns + ["w"]
+
+
+def test_window_column_skew_safe_lag_matches_plain_lag(skewed):
+    data = skewed.dropDuplicates(["id"])
+    got = windows.window_column(data, "p", "v", "lag", ["g"], ["t", "id"], extra_args=[2], skew_safe=True)
+    plain = windows.window_column(data, "p", "v", "lag", ["g"], ["t", "id"], extra_args=[2])
+    assert _norm(got.select("id", "p").collect()) == _norm(plain.select("id", "p").collect())
