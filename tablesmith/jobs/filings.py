@@ -30,6 +30,17 @@ def parse_json_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested.parse_json(filings(spark, data_dir).select("line_id", "payload"), "payload", FILING_SCHEMA)
 
 
+def filing_payload_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each top-level key of a filing's ``data`` object as a key/value row per line id, for
+    auditing which optional fields arrive; nested values are kept as compact JSON text.
+    Lines whose payload is malformed, NULL or lacks ``data`` give no row."""
+    lines = filings(spark, data_dir)
+    parsed = nested.parse_json(lines.select("line_id", "payload"), "payload",
+                               "STRUCT<data: MAP<STRING, STRING>>")
+    entries = parsed.select("line_id", F.col("payload.data").alias("data"))
+    return nested.flatten_map_rows(entries, "line_id")
+
+
 def flatten_filings(lines: DataFrame) -> DataFrame:
     """Payloads parsed with a schema inferred over every row, structs and arrays flattened,
     names made Parquet-safe."""
@@ -63,6 +74,14 @@ def filing_stream_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB dialect) stating what the jobs above return ----------------------
 
+FILING_PAYLOAD_ENTRIES_SQL = """
+SELECT line_id AS data__id, k AS data__key_column,
+       CASE WHEN json_type(payload, '$.data.' || k) = 'VARCHAR' THEN payload->>('$.data.' || k)
+            WHEN json_type(payload, '$.data.' || k) = 'NULL' THEN NULL
+            ELSE CAST(json(payload->('$.data.' || k)) AS VARCHAR) END AS data__value
+FROM (SELECT line_id, payload, unnest(json_keys(payload, '$.data')) AS k FROM filing_lines
+      WHERE json_valid(payload) AND json_type(payload, '$.data') = 'OBJECT')
+"""
 FILING_STREAM_UNPIVOT_SQL = """
 WITH p AS (SELECT line_id, received_at, CASE WHEN json_valid(payload) THEN payload END AS j FROM filing_lines)
 SELECT line_id, received_at, j->>'$.company_number' AS company_number, k AS key_column,
