@@ -71,31 +71,30 @@ def join_any_key_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data-quality report over the extracts: one ``(check_name, value)`` row per check.
+    """One-pass data-quality report over the extracts: one ``(check_name, value)`` row per
+    check.
 
-    Every check is an aggregate over rows collapsed to distinct rows with their
-    counts (partial aggregation, so exact repeats cost one row per task). Spark
-    prunes each check's scan to the columns it needs: distinct rows read every
-    column, duplicate keys only the key, orphans only the external id (anti-joined
-    against people before aggregating).
+    The extracts are scanned once and collapsed to distinct rows with their counts,
+    then to keys with their row and distinct-row counts (both partially aggregated,
+    so exact repeats and hot keys cost one row per task). Keys are matched to people
+    by external id, and one final aggregate yields every check.
     """
     src = extracts(spark, data_dir)
-    ppl = read(spark, data_dir, "people")
+    person_ids = read(spark, data_dir, "people").select(F.col("person_id").alias("_pid")).distinct()
     per_row = src.groupBy(*[F.col(c) for c in src.columns]).agg(F.count(F.lit(1)).alias("n"))
-    basic = per_row.agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(F.col("source_system").isNull(), F.col("n"))).alias("null_source_system"),
-        F.sum(F.when(F.col("external_id").isNull(), F.col("n"))).alias("null_external_id"),
-        F.count(F.lit(1)).alias("distinct_rows"))
-    per_key = per_row.groupBy(*KEY).agg(F.sum("n").alias("kn"))
-    dup = per_key.agg(
+    per_key = per_row.groupBy(*KEY).agg(F.sum("n").alias("kn"), F.count(F.lit(1)).alias("drows"))
+    keyed = per_key.join(person_ids, F.col("external_id") == F.col("_pid"), "left")
+    orphan_id = F.when(F.col("_pid").isNull(), F.col("external_id"))
+    no_null = F.col("source_system").isNotNull() & F.col("external_id").isNotNull()
+    one = keyed.agg(
+        F.sum("kn").alias("rows"),
+        F.sum(F.when(F.col("source_system").isNull(), F.col("kn"))).alias("null_source_system"),
+        F.sum(F.when(F.col("external_id").isNull(), F.col("kn"))).alias("null_external_id"),
         F.count_if(F.col("kn") > 1).alias("duplicate_keys"),
-        F.sum(F.when((F.col("kn") > 1) & F.col("source_system").isNotNull() & F.col("external_id").isNotNull(),
-                     F.col("kn"))).alias("rows_flagged_duplicate"))
-    orphans = quality.orphan_keys(per_row, ["external_id"], ppl, ["person_id"]).agg(
-        F.count(F.lit(1)).alias("orphan_keys"))
-    one = basic.crossJoin(dup).crossJoin(orphans).withColumn(
-        "exact_repeat_rows", F.coalesce(F.col("rows"), F.lit(0)) - F.col("distinct_rows"))
+        F.sum(F.when((F.col("kn") > 1) & no_null, F.col("kn"))).alias("rows_flagged_duplicate"),
+        (F.sum("kn") - F.sum("drows")).alias("exact_repeat_rows"),
+        (F.count_distinct(orphan_id)
+         + F.max(F.when(F.col("external_id").isNull(), F.lit(1)).otherwise(F.lit(0)))).alias("orphan_keys"))
     checks = ["rows", "null_source_system", "null_external_id", "duplicate_keys", "rows_flagged_duplicate",
               "exact_repeat_rows", "orphan_keys"]
     return one.select(F.inline(F.array(*[
