@@ -54,3 +54,8 @@ def test_hostile_names_and_quoted_pivot_values(spark):
                                         F.col("`v.al`").cast("string").alias("value")),
                               "hostile_pivot_view", values=["it's", "a,b"], overwrite=True)
     assert sorted(tuple(r) for r in view.collect()) == [(1, "5", "6"), (2, "7", None)]
+
+
+def test_quality_report_scans_the_extracts_once(spark, small_dir):
+    plan = _plan(extracts.source_quality_report(spark, small_dir))
+    assert plan.count("source_records.parquet") == 1
