@@ -227,7 +227,8 @@ def window_rows(df: DataFrame, out_col: str, value_col: str, fn: str, group_cols
     neighbouring partitions that its frames reach (at most ``-start`` before and
     ``end`` after per group), evaluates the window locally and drops the halo.
     ``lag(v, k)`` is ``fn="first"`` over ``(-k, -k)``; ``lead(v, k)`` over ``(k, k)``.
-    Rows tied in the order are numbered in an unspecified order, as in Spark.
+    Rows tied in the order are numbered in an unspecified order, as in Spark, so even
+    a very large tie is spread over tasks.
     """
     if fn not in _FRAME_FUNCTIONS:
         raise StepError("window_rows", f"unsupported frame function {fn!r}")
@@ -237,9 +238,13 @@ def window_rows(df: DataFrame, out_col: str, value_col: str, fn: str, group_cols
     missing = [c for c in groups + [value_col] if c not in df.columns]
     if missing:
         raise MissingColumnsError("window_rows", missing)
-    sort = _sort_items(order)
+    # Rows tied in the order (exact copies included) get a random tiebreak, so a large
+    # tie can also be split across partitions; the tagged rows are checkpointed, so
+    # every later use sees the same tiebreak.
+    sort = _sort_items(order) + [F.col("_tie").asc()]
     before, after = max(0, -start), max(0, end)
-    tagged = _range_tagged(df, [column(g).asc_nulls_first() for g in groups] + sort, partitions)
+    tagged = _range_tagged(df.withColumn("_tie", F.rand(17)),
+                           [column(g).asc_nulls_first() for g in groups] + sort, partitions)
     local_w = Window.partitionBy("_pid", *[column(g) for g in groups])
     numbered = tagged.select("*", F.row_number().over(local_w.orderBy(*sort)).alias("_pos"),
                              F.count(F.lit(1)).over(local_w).alias("_n"))

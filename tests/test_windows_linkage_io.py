@@ -180,3 +180,12 @@ def test_window_column_skew_safe_lag_matches_plain_lag(skewed):
     got = windows.window_column(data, "p", "v", "lag", ["g"], ["t", "id"], extra_args=[2], skew_safe=True)
     plain = windows.window_column(data, "p", "v", "lag", ["g"], ["t", "id"], extra_args=[2])
     assert _norm(got.select("id", "p").collect()) == _norm(plain.select("id", "p").collect())
+
+
+def test_bounded_row_frames_over_a_large_tie(spark):
+    rows = [("hot", 1, 5.0)] * 300 + [("hot", 2, 1.0), ("cold", 1, 2.0), ("cold", 1, 3.0)]
+    df = spark.createDataFrame(rows, "g string, t int, v double")
+    got = windows.window_rows(df, "c", "v", "count", ["g"], ["t"], -2, 0, partitions=4)
+    w = Window.partitionBy("g").orderBy("t").rowsBetween(-2, 0)
+    want = df.select("*", F.count("v").over(w).alias("c"))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
