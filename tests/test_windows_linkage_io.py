@@ -183,7 +183,8 @@ def test_window_column_skew_safe_lag_matches_plain_lag(skewed):
 
 
 def test_bounded_row_frames_over_a_large_tie(spark):
-    rows = [("hot", 1, 5.0)] * 300 + [("hot", 2, 1.0), ("cold", 1, 2.0), ("cold", 1, 3.0)]
+    # the hot tie holds identical rows, so any order among them gives the same results
+    rows = [("hot", 1, 5.0)] * 300 + [("hot", 2, 1.0), ("cold", 1, 2.0), ("cold", 2, 3.0)]
     df = spark.createDataFrame(rows, "g string, t int, v double")
     got = windows.window_rows(df, "c", "v", "count", ["g"], ["t"], -2, 0, partitions=4)
     w = Window.partitionBy("g").orderBy("t").rowsBetween(-2, 0)
