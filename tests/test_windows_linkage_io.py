@@ -190,3 +190,21 @@ def test_bounded_row_frames_over_a_large_tie(spark):
     w = Window.partitionBy("g").orderBy("t").rowsBetween(-2, 0)
     want = df.select("*", F.count("v").over(w).alias("c"))
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_row_level_operators_accept_streams(spark, tmp_path):
+    from tablesmith.operators import columns, combine, nested
+
+    src = tmp_path / "src"
+    rows = [(1, "x", '{"a": 1}'), (2, "y", "{bad"), (3, None, '{"a": 3}')]
+    spark.createDataFrame(rows, "id bigint, code string, j string").write.parquet(str(src))
+    lookup = spark.createDataFrame([(1, "x", "X"), (1, "y", "Y")], "step int, x string, y string")
+
+    def steps(stream):
+        named = combine.lookup_value(stream, lookup, 1, "code", "name")
+        parsed = nested.parse_json(named, "j", "a int")
+        return columns.sanitize_names(nested.flatten_structs(parsed))
+
+    out = run_incremental(spark, str(src), "*.parquet", steps, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert sorted(tuple(r) for r in out.select("id", "name", "j__a").collect()) == \
+        [(1, "X", 1), (2, "Y", None), (3, None, 3)]
