@@ -220,6 +220,12 @@ def run_spec(df: DataFrame, spec: Sequence[Mapping], tables: Mapping[str, DataFr
             if on_error == "report":
                 return error_report(spark, name, str(exc))
             raise StepError(name, f"step {i + 1} failed: {exc}", getattr(exc, "columns", [])) from exc
+        except Exception as exc:
+            # Spark's own errors (for example an unresolved column in a SQL expression).
+            if on_error == "report":
+                return error_report(spark, name, f"step {i + 1} failed: {exc}")
+            exc.add_note(f"while running step {i + 1} ({name!r}) of the spec")
+            raise
     return current
 
 

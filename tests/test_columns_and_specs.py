@@ -206,3 +206,11 @@ def test_command_line_runs_a_spec_file(spark, small_dir, tmp_path):
     result = spark.read.parquet(str(out))
     assert result.columns == ["c_custkey", "c_nationkey"] and result.count() > 0
     assert dict(result.dtypes)["c_nationkey"] == "string"
+
+
+def test_report_mode_also_reports_spark_errors(numeric_text):
+    spec = [{"function": "derive_columns", "params": {"new_columns": {"x": "no_such_column + 1"}}}]
+    out = pipeline.run_spec(numeric_text, spec, on_error="report").collect()
+    assert out[0].function_called == "derive_columns" and "no_such_column" in out[0].error_message
+    with pytest.raises(Exception, match="no_such_column"):
+        pipeline.run_spec(numeric_text, spec)
