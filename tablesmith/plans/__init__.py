@@ -1,0 +1 @@
+"""Declarative specs: validation, the step registry, the runner and a command line."""

@@ -1,0 +1 @@
+"""Incremental file streams appended to folders with exactly-once progress."""
