@@ -98,3 +98,22 @@ def test_streaming_jobs_resume_without_repeats(spark, small_dir):
     filings.filing_stream_unpivot(spark, small_dir)
     assert out.count() == 4 * lines
     assert out.groupBy("line_id", "key_column").count().filter("count > 1").count() == 0
+
+
+def test_skew_safe_windows_equal_plain_windows_on_plate_reads(spark, small_dir):
+    from tablesmith.operators import windows
+
+    reads = plates.plates(spark, small_dir)
+
+    def rows(df, cols):
+        return sorted((tuple("NaN" if isinstance(x, float) and x != x else x for x in r)
+                       for r in df.select(*cols).collect()), key=repr)
+
+    ranked = [windows.rank_desc(reads, ["experiment_id"], "signal_rfu", "r", skew_threshold=t) for t in (0, None)]
+    assert rows(ranked[0], ["read_id", "r"]) == rows(ranked[1], ["read_id", "r"])
+    totals = [windows.running_total(reads, ["plate_id"], "read_at", "od_600", "s", skew_threshold=t)
+              .select("read_id", F.round("s", 6).alias("s")) for t in (0, None)]
+    assert rows(totals[0], ["read_id", "s"]) == rows(totals[1], ["read_id", "s"])
+    prev = [windows.previous_value(reads, ["plate_id"], ["read_at", "read_id"], "signal_rfu", "p",
+                                   skew_threshold=t) for t in (0, None)]
+    assert rows(prev[0], ["read_id", "p"]) == rows(prev[1], ["read_id", "p"])
