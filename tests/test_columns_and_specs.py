@@ -214,3 +214,10 @@ def test_report_mode_also_reports_spark_errors(numeric_text):
     assert out[0].function_called == "derive_columns" and "no_such_column" in out[0].error_message
     with pytest.raises(Exception, match="no_such_column"):
         pipeline.run_spec(numeric_text, spec)
+
+
+def test_spec_must_be_a_list_of_steps(numeric_text):
+    with pytest.raises(SpecError):
+        pipeline.run_spec(numeric_text, {"function": "noop"})
+    with pytest.raises(SpecError):
+        pipeline.run_spec(numeric_text, [{"params": []}])

@@ -221,3 +221,21 @@ def test_broadcast_only_within_checked_bounds(spark):
     assert hinted(combine.bounded_broadcast(df))
     assert not hinted(combine.bounded_broadcast(df, max_bytes=5000))
     assert not hinted(combine.bounded_broadcast(df, max_rows=5))
+
+
+def test_guards_on_views_keys_and_lookup_kinds(spark, tmp_path):
+    from tablesmith.errors import StepError
+
+    df = spark.createDataFrame([(1, "a", "x")], "g int, key_column string, value string")
+    reshape.pivot_view(df, "guarded_pivot_view", overwrite=True)
+    with pytest.raises(StepError, match="overwrite"):
+        reshape.pivot_view(df, "guarded_pivot_view")
+    left = spark.createDataFrame([(1, 2)], "a int, b int")
+    with pytest.raises(StepError, match="equal length"):
+        combine.join_all_keys(left, left, ["a", "b"], ["a"])
+    lookup_csv = tmp_path / "lookup"
+    spark.createDataFrame([(1, "a", "A")], "step int, x string, y string").write.csv(str(lookup_csv), header=True)
+    with pytest.raises(StepError, match="unknown lookup type"):
+        combine.lookup_many(df, {"new": [str(lookup_csv), 1, "key_column", "sideways"]})
+    enriched = combine.lookup_many(df, {"new": [str(lookup_csv), 1, "key_column"]})
+    assert enriched.collect()[0].new == "A"
