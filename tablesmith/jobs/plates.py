@@ -431,6 +431,11 @@ ROWS_BELOW_BOUND_SQL = "SELECT read_id, od_600 FROM plate_reads WHERE od_600 < 3
 ROWS_ABOVE_BOUND_SQL = "SELECT read_id, temp_c FROM plate_reads WHERE temp_c > 36.0"
 BOUND_VIOLATIONS_SQL = "SELECT read_id, od_600 FROM plate_reads WHERE od_600 IS NOT NULL AND NOT od_600 < 3.0"
 ROWS_NEGATIVE_SQL = "SELECT read_id, signal_rfu AS signal FROM plate_reads WHERE signal_rfu < 0"
+_PLATE_COLUMNS = ["read_id", "experiment_id", "plate_id", "well", "well_number", "instrument_code", "assay_type",
+                  "read_at", "ingested_at", "read_time_text", "signal_rfu", "od_600", "temp_c", "conc_nm",
+                  "dose_um", "replicates", "annotations", "operator_note"]
+ALL_NULL_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name FROM plate_reads HAVING count({c}) = 0" for c in _PLATE_COLUMNS)
 IS_UNIQUE_SQL = """
 SELECT NOT EXISTS (SELECT 1 FROM plate_reads GROUP BY read_id HAVING count(*) > 1) AS is_unique
 """

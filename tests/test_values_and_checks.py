@@ -159,3 +159,10 @@ def test_nested_hash_leaves_out_null_fields(spark):
     df = spark.createDataFrame([((None, "b"),), (None,)], "a struct<x:string,y:string>")
     rows = values.hash_nested(df, "a").collect()
     assert rows[0]._hashValue == hashlib.md5(b'{"y":"b"}').hexdigest() and rows[1]._hashValue is None
+
+
+def test_all_null_columns_on_an_empty_plate_table(spark, small_dir):
+    from tablesmith.jobs.common import read
+
+    empty = read(spark, small_dir, "plate_reads").limit(0)
+    assert len(quality.all_null_columns(empty).collect()) == len(empty.columns)
