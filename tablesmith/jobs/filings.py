@@ -74,6 +74,23 @@ def filing_stream_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB dialect) stating what the jobs above return ----------------------
 
+_TEXT = "CASE json_type(payload, '{p}') WHEN 'VARCHAR' THEN payload->>'{p}' WHEN 'NULL' THEN NULL " \
+        "ELSE CAST(json(payload->'{p}') AS VARCHAR) END"
+_INT = "CASE WHEN json_type(payload, '{p}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(payload->>'{p}' AS INTEGER) END"
+PARSE_JSON_DECLARED_SQL = f"""
+SELECT line_id,
+  CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN struct_pack(
+    company_number := {_TEXT.format(p='$.company_number')},
+    data := CASE WHEN json_type(payload, '$.data') = 'OBJECT' THEN struct_pack(
+      kind := {_TEXT.format(p='$.data.kind')},
+      name := {_TEXT.format(p='$.data.name')},
+      date_of_birth := CASE WHEN json_type(payload, '$.data.date_of_birth') = 'OBJECT' THEN struct_pack(
+        month := {_INT.format(p='$.data.date_of_birth.month')},
+        year := {_INT.format(p='$.data.date_of_birth.year')}) END,
+      natures_of_control := CASE WHEN json_type(payload, '$.data.natures_of_control') = 'ARRAY'
+        THEN from_json(payload->'$.data.natures_of_control', '["VARCHAR"]') END) END) END AS payload
+FROM filing_lines
+"""
 FILING_PAYLOAD_ENTRIES_SQL = """
 SELECT line_id AS data__id, k AS data__key_column,
        CASE WHEN json_type(payload, '$.data.' || k) = 'VARCHAR' THEN payload->>('$.data.' || k)
