@@ -221,3 +221,15 @@ def test_spec_must_be_a_list_of_steps(numeric_text):
         pipeline.run_spec(numeric_text, {"function": "noop"})
     with pytest.raises(SpecError):
         pipeline.run_spec(numeric_text, [{"params": []}])
+
+
+def test_command_line_writes_the_error_table_in_report_mode(spark, small_dir, tmp_path):
+    from tablesmith.plans import cli
+
+    spec = tmp_path / "spec.json"
+    spec.write_text(json.dumps([{"function": "select_strict", "params": ["c_custkey", "C_CUSTKEY"]}]))
+    out = tmp_path / "errors"
+    assert cli.main(["--spec", str(spec), "--input", f"customer={small_dir}/customer.parquet",
+                     "--output", str(out), "--report-errors"]) == 0
+    row = spark.read.parquet(str(out)).first()
+    assert row.function_called == "select_strict" and "C_CUSTKEY" in row.error_message
