@@ -132,3 +132,32 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     np.add.at(depth, starts, 1)
     np.add.at(depth, ends, -1)
     return np.cumsum(depth[:-1]) > 0
+
+
+def text_shingles(words: Words, length: int) -> list[np.ndarray]:
+    """The sorted different fingerprints of all runs of ``length`` words of each text. A text of
+    fewer words is one run; a text without words has none."""
+    size = np.diff(words.first)
+    runs = np.maximum(size - length + 1, np.minimum(size, 1))
+    ends = np.cumsum(runs)
+    start = np.arange(ends[-1] if len(ends) else 0) + np.repeat(words.first[:-1] - ends + runs, runs)
+    values = spans_hash(words.hash, start, np.minimum(start + length, np.repeat(words.first[1:], runs)), seed=1)
+    return [np.unique(values[end - n:end]) for end, n in zip(ends, runs)]
+
+
+def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each run of equal whole-number keys, also where a run spans batches."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            keys = batch.column(key).to_numpy()
+            cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
+            if held and held[-1].column(key)[0].as_py() != keys[0]:
+                yield pa.Table.from_batches(held)
+                held = []
+            for a, b in zip(cuts, cuts[1:-1]):
+                yield pa.Table.from_batches([*held, batch.slice(a, b - a)])
+                held = []
+            held.append(batch.slice(cuts[-2]))
+    if held:
+        yield pa.Table.from_batches(held)
