@@ -41,7 +41,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=32)
 def _powers(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
     base = 2 * int(mix(np.array([seed + 1], np.uint64))[0] >> np.uint64(2)) + 1
@@ -53,7 +53,7 @@ def _powers(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=32)
 def _byte_values(seed: int, lower: bool) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(2 * seed + 0x9E3779B97F4A7C15))
     if lower:

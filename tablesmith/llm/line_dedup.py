@@ -133,10 +133,22 @@ def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def keep_lines(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_lines, n_dropped, text)`` per row of ``docs``, with the lines its bitmap keeps."""
     whole = rows.documents(docs, id_col, text_col).select("doc", rows.text_key(), "text")
+    return _kept(whole, bitmaps, "doc long").select(rows.outer_id(), "n_lines", "n_dropped", "text")
+
+
+def replace_text(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with all their columns, and in ``text_col`` the lines its bitmap keeps."""
+    others = [c for c in docs.columns if c != text_col]
+    row = F.struct(F.lit(0).alias("_"), *[docs[c].alias(f"c{i}") for i, c in enumerate(others)]).alias("row")
+    whole = (docs.select(F.coalesce(docs[id_col].cast("long"), F.lit(rows.NULL_ID)).alias("doc"),
+                         F.coalesce(docs[text_col], F.lit("")).alias("text"), row).select("doc", rows.text_key(), "text", "row"))
+    kept = _kept(whole, bitmaps, f"row {whole.schema['row'].dataType.simpleString()}")
+    return kept.select(*[F.col("text" if c == text_col else f"row.c{others.index(c)}").alias(c) for c in docs.columns])
+
+
+def _kept(whole: DataFrame, bitmaps: DataFrame, carried: str) -> DataFrame:
     return (whole.join(bitmaps.select("doc", "text_key", "keep"), ["doc", "text_key"], "left")
-            .select("doc", "text", "keep")
-            .mapInArrow(_apply, "doc long, n_lines long, n_dropped long, text string")
-            .select(rows.outer_id(), "n_lines", "n_dropped", "text"))
+            .select(carried.split()[0], "text", "keep").mapInArrow(_apply, f"{carried}, n_lines long, n_dropped long, text string"))
 
 
 def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,8 +164,8 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 dropped.append(0)
             sizes.append(size)
             texts.append(text)
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64()),
-                                          pa.array(texts, pa.string())], ["doc", "n_lines", "n_dropped", "text"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64()),
+                                          pa.array(texts, pa.string())], [batch.schema.names[0], "n_lines", "n_dropped", "text"])
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

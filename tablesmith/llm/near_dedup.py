@@ -28,6 +28,7 @@ from ..operators.linkage import connected_components
 from ..sources.locations import reliable_checkpoint
 from . import rows
 from .arrays import find_words, groups, mix, slices, text_shingles
+from .maps import key_map, may_hold
 
 WORDS = 5
 #: Linked documents share at least so many hundredths of their shingles.
@@ -41,8 +42,6 @@ FIRST_ORDERS = (0, 5, 10, 15)
 AGREEING = 33
 #: Members of a region that one task compares with the documents outside its main component.
 BLOCK_MEMBERS = 4096
-#: Bits of the map that tells a scan which documents to send on; its size does not grow.
-MAP_BITS = 1 << 27
 
 
 def signatures(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -153,21 +152,15 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of documents whose full shingle sets are similar enough. Only texts of
     documents in a pair are shuffled, apart from those that share a bit of the map with one."""
     pairs = reliable_checkpoint(pairs)
-    place = lambda c: F.pmod(F.xxhash64(c), F.lit(MAP_BITS)) + 1
-    bits = (pairs.select(F.explode(F.array("a", "b")).alias("doc")).select(place("doc").alias("bit"))
-            .groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
-    known = {r.bucket: bytes(r.bits) for r in bits.collect()}
-    shared = pairs.sparkSession.sparkContext.broadcast(known)
+    place = lambda c: F.xxhash64(c).alias("place")
+    shared = key_map(pairs.select(F.explode(F.array("a", "b")).alias("doc")), place("doc"))
 
     def wanted(batches):
         for batch in batches:
-            at = batch.column("place").to_numpy()
-            keep = [(k := shared.value.get(int(bucket))) is not None and bool(k[bit >> 3] >> (bit & 7) & 1)
-                    for bucket, bit in zip((at - 1) // 32768 + 1, ((at - 1) % 32768).tolist())]
-            yield batch.select(["doc", "text"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["doc", "text"]).filter(pa.array(may_hold(shared, batch.column("place").to_numpy()), pa.bool_()))
 
-    chosen = texts.withColumn("place", place("doc")).mapInArrow(wanted, "doc long, text string")
-    return (pairs.join(chosen.withColumnsRenamed({"doc": "a", "text": "text"}), "a")
+    chosen = texts.select("doc", "text", place("doc")).mapInArrow(wanted, "doc long, text string")
+    return (pairs.join(chosen.withColumnRenamed("doc", "a"), "a")
             .join(chosen.withColumnsRenamed({"doc": "b", "text": "other"}), "b")
             .select("a", "b", "text", "other").mapInArrow(_confirmed, "a long, b long").distinct())
 

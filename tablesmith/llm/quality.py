@@ -102,6 +102,11 @@ def passes(rules: tuple[Rule, ...] = RULES) -> Column:
     return reduce(lambda a, b: a & b, tests, F.lit(True))
 
 
+def base_failed() -> Column:
+    """True for texts of under 50 words or with more than half of their words in repeated windows."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id``, the measures, ``base_failed`` and ``kept`` for each row of ``docs``.
 
@@ -110,10 +115,18 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules
     holds. An empty or NULL text has zero measures and fails.
     """
     texts = docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = base_failed()
     return (with_measures(texts, "text")
-            .select("doc_id", *[F.col(name).cast("long") for name in MEASURES], base_failed.alias("base_failed"),
-                    (~base_failed & passes(rules)).alias("kept")))
+            .select("doc_id", *[F.col(name).cast("long") for name in MEASURES], failed.alias("base_failed"),
+                    (~failed & passes(rules)).alias("kept")))
+
+
+def good_documents(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` would keep, with all their columns. The verdict decides whether
+    a row is expanded; as a filter, Spark would move it below the measures and compute them over again."""
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
+    good = F.when(~base_failed() & passes(rules), F.array("row"))
+    return with_measures(whole, "text").select(F.explode(good).alias("row")).select("row.*")
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
