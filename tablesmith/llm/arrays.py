@@ -17,7 +17,7 @@ import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
 #: Texts are processed in slices of about this many bytes, which bounds the working memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def byte_class(exclude) -> np.ndarray:
@@ -41,16 +41,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=32)
+_known_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse modulo 2**64."""
-    base = 2 * int(mix(np.array([seed + 1], np.uint64))[0] >> np.uint64(2)) + 1
-    out = []
-    for b in (base, pow(base, -1, 2**64)):
-        p = np.full(size, b, np.uint64)
-        p[0] = 1
-        out.append(np.cumprod(p, dtype=np.uint64))
-    return out[0], out[1]
+    """At least ``size`` powers of an odd number and of its inverse modulo 2**64."""
+    if seed not in _known_powers or len(_known_powers[seed][0]) < size:
+        base = 2 * int(mix(np.array([seed + 1], np.uint64))[0] >> np.uint64(2)) + 1
+        powers = [np.full(size, b, np.uint64) for b in (base, pow(base, -1, 2**64))]
+        for p in powers:
+            p[0] = 1
+            np.cumprod(p, out=p)
+        _known_powers[seed] = powers[0], powers[1]
+    return _known_powers[seed]
 
 
 @lru_cache(maxsize=32)
@@ -63,8 +66,7 @@ def _byte_values(seed: int, lower: bool) -> np.ndarray:
 
 def spans_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     """Fingerprints of ``values[start:end]`` for each pair of bounds."""
-    size = 1 << max(12, int(len(values)).bit_length())
-    power, inverse = _powers(size, seed)
+    power, inverse = _powers(1 << int(len(values)).bit_length(), seed)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[:len(values)], out=total[1:])
     return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))

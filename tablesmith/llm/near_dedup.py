@@ -40,8 +40,8 @@ VALUES = DEPTH * TREES
 FIRST_ORDERS = (0, 5, 10, 15)
 #: Signatures of linked documents agree in at least so many values, but for a chance of 1 in 20,000.
 AGREEING = 33
-#: Members of a region that one task compares with the documents outside its main component.
-BLOCK_MEMBERS = 4096
+#: Members of a region or a component that one task holds to compare others with them.
+BLOCK_MEMBERS = 2048
 
 
 def signatures(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -81,7 +81,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = reliable_checkpoint(signed.filter("n > 0").groupBy("same").agg(F.min("doc").alias("node"), F.first("signature").alias("signature")))
     links = reliable_checkpoint(confirm(_neighbours(nodes), texts))
     found = components(nodes, links)
-    more = confirm(_across_components(nodes, found), texts)
+    more = _across_components(nodes, found, texts)
     found = components(nodes, reliable_checkpoint(links.union(more)))
     of_set = nodes.join(found, "node").select("same", "component")
     component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc"))
@@ -117,10 +117,22 @@ def _neighbours(nodes: DataFrame) -> DataFrame:
     return orders.mapInArrow(run, "a long, b long").distinct()
 
 
-def _across_components(nodes: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of similar signatures in one region but in different components."""
-    region = F.explode(F.array(*[F.xxhash64(F.lit(t), F.expr(f"substring(signature, {4 * DEPTH * t + 1}, {4 * DEPTH})")) for t in range(TREES)]))
-    members = nodes.join(found, "node").select("node", "component", region.alias("region"))
+def _across_components(nodes: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the components that a region still holds.
+
+    Signatures pick the partners of each document outside the main component. Partners live in homes of
+    bounded size; similar documents mostly share one, as it follows from their first MinHash value. Each
+    text goes once to its own home and once to every home with partners of it, so the texts moved do
+    not grow with the number of pairs.
+    """
+    placed = found.join(nodes, "node").select("node", "component", F.expr("substring(signature, 1, 4)").alias("value"))
+    parts = placed.groupBy("value").agg(F.ceil(F.count("node") / BLOCK_MEMBERS).alias("parts"))
+    homes = reliable_checkpoint(placed.join(parts, "value").select(
+        "node", "component", F.xxhash64("value", F.pmod(F.xxhash64("node"), "parts")).alias("home")))
+    region = [F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), F.expr(f"substring(signature, {4 * DEPTH * t + 1}, {4 * DEPTH})")).alias("region"))
+              for t in range(TREES)]
+    members = (nodes.join(homes, "node").select("node", "component", "home", F.explode(F.array(*region)).alias("r"))
+               .select("node", "component", "home", "r.tree", "r.region"))
     open_regions = (members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("region"))
     members = reliable_checkpoint(members.join(open_regions, "region"))
     main = (members.groupBy("region", "component").count().groupBy("region")
@@ -129,37 +141,86 @@ def _across_components(nodes: DataFrame, found: DataFrame) -> DataFrame:
     everywhere = placed.filter("probe").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     once = placed.withColumn("probe", F.lit(False)).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     dealt = (once.unionByName(everywhere).join(nodes.select("node", "signature"), "node")
-             .select(F.xxhash64("region", "block").alias("part"), "region", "node", "component", "probe", "signature")
+             .select(F.xxhash64("region", "block").alias("part"), "tree", "node", "component", "home", "probe", "signature")
              .repartition("part").sortWithinPartitions("part"))
-    return dealt.mapInArrow(_similar, "a long, b long").distinct()
+    visits = reliable_checkpoint(dealt.mapInArrow(_similar, "doc long, home long, partners array<long>")
+                                 .groupBy("doc", "home").agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")))
+    hosts = (homes.join(visits.select("home").distinct(), "home")
+             .select(F.col("node").alias("doc"), "home", F.lit(None).cast("array<long>").alias("partners"), "component"))
+    everyone = reliable_checkpoint(hosts.unionByName(visits, allowMissingColumns=True))
+    return (_texts_of(everyone, texts).join(everyone, "doc").select("home", F.col("partners").isNotNull().alias("guest"), "doc", "partners", "component", "text")
+            .repartition("home").sortWithinPartitions("home", "guest").mapInArrow(_visit, "a long, b long"))
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each probe, the documents of other components with a similar signature, the most similar first,
+    by home. Two documents that share several regions meet in the first of them."""
     for part in groups(batches, "part"):
-        node, component, probe = (part.column(c).to_numpy() for c in ("node", "component", "probe"))
+        node, component, home, probe = (part.column(c).to_numpy() for c in ("node", "component", "home", "probe"))
         values = np.frombuffer(b"".join(part.column("signature").to_pylist()), ">u4").reshape(-1, VALUES)
-        base, pairs = np.flatnonzero(~probe), []
+        base, tree, out = np.flatnonzero(~probe), part.column("tree")[0].as_py(), []
         for i in np.flatnonzero(probe):
             other = base[component[base] != component[i]]
-            near = other[(values[other] == values[i]).sum(1) >= AGREEING]
-            pairs.append(np.stack([np.minimum(node[near], node[i]), np.maximum(node[near], node[i])]))
-        if pairs:
-            a, b = np.unique(np.concatenate(pairs, 1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            same = values[other] == values[i]
+            score = same.sum(1)
+            near = np.flatnonzero(score >= AGREEING)
+            near = near[same[near].reshape(-1, TREES, DEPTH).all(2).argmax(1) == tree]
+            near = other[near[np.argsort(-score[near], kind="stable")]]
+            out += [(int(node[i]), int(h), node[near[home[near] == h]]) for h in np.unique(home[near])]
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.int64()),
+                                              pa.array([o[2] for o in out], pa.list_(pa.int64()))], ["doc", "home", "partners"])
+
+
+def _visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compares each guest with its partners in a home, up to the first link to each component."""
+    home, hosts = None, {}
+    for batch in batches:
+        for part in slices(batch):
+            links = []
+            sets = text_shingles(find_words(part.column("text")), WORDS)
+            for at, guest, doc, partners, component, own in zip(
+                    *(part.column(c).to_pylist() for c in ("home", "guest", "doc", "partners", "component")), sets):
+                if at != home:
+                    home, hosts = at, {}
+                if not guest:
+                    hosts[doc] = component, own
+                    continue
+                linked = set()
+                for partner in partners:
+                    group, other = hosts[partner]
+                    if group not in linked and _alike(other, own):
+                        linked.add(group)
+                        links.append((doc, partner))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
+def _alike(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sorted sets are similar enough."""
+    if 100 * min(len(x), len(y)) < PERCENT * max(len(x), len(y)) or not len(x):
+        return False
+    both = np.sort(np.concatenate([x, y]))
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= PERCENT * (len(both) - common)
+
+
+def _texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(doc, text)`` of at least the documents in ``wanted``, and of few others."""
+    place = F.xxhash64("doc").alias("place")
+    shared = key_map(wanted, place)
+
+    def pick(batches):
+        for batch in batches:
+            yield batch.select(["doc", "text"]).filter(pa.array(may_hold(shared, batch.column("place").to_numpy()), pa.bool_()))
+
+    return texts.select("doc", "text", place).mapInArrow(pick, "doc long, text string")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of documents whose full shingle sets are similar enough. Only texts of
     documents in a pair are shuffled, apart from those that share a bit of the map with one."""
     pairs = reliable_checkpoint(pairs)
-    place = lambda c: F.xxhash64(c).alias("place")
-    shared = key_map(pairs.select(F.explode(F.array("a", "b")).alias("doc")), place("doc"))
-
-    def wanted(batches):
-        for batch in batches:
-            yield batch.select(["doc", "text"]).filter(pa.array(may_hold(shared, batch.column("place").to_numpy()), pa.bool_()))
-
-    chosen = texts.select("doc", "text", place("doc")).mapInArrow(wanted, "doc long, text string")
+    chosen = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc")), texts)
     return (pairs.join(chosen.withColumnRenamed("doc", "a"), "a")
             .join(chosen.withColumnsRenamed({"doc": "b", "text": "other"}), "b")
             .select("a", "b", "text", "other").mapInArrow(_confirmed, "a long, b long").distinct())
@@ -169,11 +230,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             left, right = (text_shingles(find_words(part.column(c)), WORDS) for c in ("text", "other"))
-            keep = []
-            for x, y in zip(left, right):
-                both = np.sort(np.concatenate([x, y]))
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(common > 0 and 100 * common >= PERCENT * (len(both) - common))
+            keep = [_alike(x, y) for x, y in zip(left, right)]
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 

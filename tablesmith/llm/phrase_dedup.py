@@ -57,15 +57,21 @@ def recurring_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _occurrences(shard: list, window: int) -> pa.RecordBatch:
     """Where the recurring passages of a shard occur in its segments. All windows of a segment
-    contain its anchor, so the first and the last occurrence bound everything that recurs."""
+    contain its anchor, so the first and the last that recur bound everything that does; only such
+    bounds become words of the automaton."""
     words = find_words(pa.array([row[5] for row in shard], pa.binary()), lower=False)
     letters = np.unique(words.hash, return_inverse=True)[1].astype("<u4") + 1
     letters[letters >= 0xD800] += 0x800
     text = letters.tobytes().decode("utf-32-le")
-    starts, _ = window_starts(words.first, window)
-    _, example, n = np.unique(spans_hash(words.hash, starts, starts + window, seed=3), return_index=True, return_counts=True)
+    starts, owner = window_starts(words.first, window)
+    _, which, n = np.unique(spans_hash(words.hash, starts, starts + window, seed=3), return_inverse=True, return_counts=True)
+    recurs = n[which] > 1
+    starts, owner, which = starts[recurs], owner[recurs], which[recurs]
+    edge = np.ones(len(owner) + 1, bool)
+    edge[1:-1] = owner[1:] != owner[:-1]
+    bounds = np.flatnonzero(edge[:-1] | edge[1:])
     passages = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for at in starts[example[n > 1]].tolist():
+    for at in starts[bounds[np.unique(which[bounds], return_index=True)[1]]].tolist():
         passages.add_word(text[at:at + window])
     found = []
     if len(passages):

@@ -93,19 +93,18 @@ def without_spans(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str,
     spans = spans.groupBy("doc", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     shared = key_map(spans, F.xxhash64("doc", "text_key"))
 
-    def pick(wanted: bool) -> DataFrame:
-        def run(batches):
-            for batch in batches:
-                yield batch.filter(pa.array(may_hold(shared, batch.column("place").to_numpy()) == wanted, pa.bool_()))
-        return texts.mapInArrow(run, "doc long, text_key long, text string, place long").drop("place")
-
     def apply(batches):
         for batch in batches:
             for part in slices(batch):
                 lists = [np.array([(s["first"], s["last"]) for s in x or ()], np.int64).reshape(-1, 2) for x in part.column("spans").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc"), *remove(part.column("text"), lists)], [f.split()[0] for f in schema.split(", ")])
 
-    whole = pick(False).withColumn("spans", F.lit(None).cast("array<struct<first int, last int>>"))
-    met = pick(True).join(spans, ["doc", "text_key"], "left")
-    columns = ["doc", "text", "spans"]
-    return whole.select(columns).mapInArrow(apply, schema).union(met.select(columns).mapInArrow(apply, schema))
+    def pick(batches, wanted):
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(shared, batch.column("place").to_numpy()) == wanted, pa.bool_()))
+
+    columns = "doc long, text_key long, text string, place long"
+    met = texts.mapInArrow(lambda batches: pick(batches, True), columns).join(spans, ["doc", "text_key"], "left")
+    whole = texts.withColumn("spans", F.lit(None).cast("array<struct<first int, last int>>"))
+    return (whole.mapInArrow(lambda batches: apply(pick(batches, False)), schema)
+            .union(met.select("doc", "text", "spans").mapInArrow(apply, schema)))
