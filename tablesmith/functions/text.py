@@ -35,7 +35,8 @@ def integer_from_text(c: Column, spark_type: str = "bigint") -> Column:
 
 def utc_wall_clock(c: Column) -> Column:
     """A timestamp as a zone-free wall-clock value in UTC, whatever the session zone."""
-    return F.convert_timezone(None, F.lit("UTC"), c)
+    seconds = F.unix_micros(c).cast("decimal(20, 0)") / F.lit(1_000_000).cast("decimal(7, 0)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18, 6)"))
 
 
 def as_text(c: Column, dtype: T.DataType) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import columns, combine, conform, filters, nested, quality, reshape, values
 from ..sources import files
 from ..sources.locations import output_path
-from ..names import case_sensitive, distinct_case_schema
+from ..names import case_sensitive, distinct_case_schema, keep_case
 from .common import read
 
 
@@ -140,8 +140,9 @@ def people_flatten_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """People flattened completely (structs, phone rows, attribute columns), overwriting a
     headed CSV folder; returns what was written, read back with the flat schema.
 
-    Attribute keys differ only in case (``team``, ``Team``), so names are resolved
-    case-sensitively while writing and reading."""
+    Attribute keys differ only in case (``team``, ``Team``), so the session resolves names
+    case-sensitively from here on."""
+    keep_case(spark)
     out = output_path(spark, "people_flatten_to_csv", data_dir)
     with case_sensitive(spark):
         flat = nested.flatten_all(people(spark, data_dir))
@@ -207,12 +208,11 @@ FROM people
 """
 UNION_BY_NAME_SQL = """
 SELECT person_id, firstName, middleName, lastName, gender, CAST(age AS VARCHAR) AS age, location, salary, tax_ref,
-       address, phoneNumbers, attributes, updated_at, NULL::VARCHAR AS "Location", NULL::VARCHAR AS email,
-       NULL::TIMESTAMPTZ AS extracted_at
+       address, phoneNumbers, attributes, updated_at, NULL::VARCHAR AS email, NULL::TIMESTAMPTZ AS extracted_at
 FROM people
 UNION ALL
-SELECT person_id, firstName, NULL, lastName, gender, age, NULL, salary, tax_ref, address, phoneNumbers, NULL,
-       NULL, Location, email, extracted_at
+SELECT person_id, firstName, NULL, lastName, gender, age, Location, salary, tax_ref, address, phoneNumbers, NULL,
+       NULL, email, extracted_at
 FROM people_updates
 """
 DROP_LISTED_COLUMNS_SQL = "SELECT * EXCLUDE (middleName, attributes) FROM people"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import is_numeric_text, parse_utc_timestamp_any
+from ..names import keep_case
 from ..operators import columns, combine, conform, filters, nested, quality, values, windows
 from ..plans.pipeline import StepRegistry, load_spec, run_spec
 from ..sources import files
@@ -164,7 +165,9 @@ def explode_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_map_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plate-read annotations spread into one column per key found in the data (keys
-    are case-sensitive); reads whose annotations are NULL or empty are dropped."""
+    are case-sensitive, and so is the session from here on); reads whose annotations are NULL
+    or empty are dropped."""
+    keep_case(spark)
     return nested.flatten_maps(plates(spark, data_dir).select("read_id", "annotations"))
 
 

@@ -87,6 +87,12 @@ def case_sensitive(spark, enabled: bool = True):
         spark.conf.set(key, before)
 
 
+def keep_case(spark) -> None:
+    """Resolve column names case-sensitively from now on. A result whose names differ only in
+    case can be written or selected from only in such a session."""
+    spark.conf.set("spark.sql.caseSensitive", "true")
+
+
 def distinct_case_schema(schema):
     """A copy of a struct schema whose top-level names are unique without regard to case
     (later case variants get a numeric suffix); types and order are kept."""

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..errors import MissingColumnsError, StepError, TooManyValuesError
 from ..functions.text import as_text
-from ..names import absent, case_sensitive, column, fresh_name, split_names
+from ..names import absent, case_sensitive, column, fresh_name, has_case_variants, split_names
 
 # Largest dimension that operators broadcast after checking its size: rows, and bytes of
 # its values (text measured, other values at their fixed width).
@@ -268,35 +268,36 @@ def join_cross(df: DataFrame, other: DataFrame) -> DataFrame:
 
 
 def union_tables(tables: Iterable[DataFrame], seed: DataFrame | None = None) -> DataFrame:
-    """UNION ALL by exact (case-sensitive) column name, padding missing columns with
-    NULL, columns in first-seen order. A column that is text in one table and not in
-    another is rendered as text everywhere, so no value is lost to a failing cast;
-    other type differences are widened by Spark's union coercion."""
+    """UNION ALL by column name, padding missing columns with NULL, columns in first-seen order.
+    Names match without regard to case and keep the form first seen, unless one table has
+    names that differ only in case; then all names match exactly. A column that is text in one table
+    and not in another is rendered as text everywhere, so no value is lost to a failing
+    cast; other type differences are widened by Spark's union coercion."""
     frames = ([seed] if seed is not None else []) + list(tables)
     if not frames:
         raise StepError("union_tables", "nothing to union")
-    order: list[str] = []
+    exact = any(has_case_variants(f.columns) for f in frames)
+    key = str if exact else str.lower
+    names: dict[str, str] = {}
     types: dict[str, list] = {}
     for f in frames:
         for field in f.schema:
-            if field.name not in types:
-                order.append(field.name)
-                types[field.name] = []
-            types[field.name].append(field.dataType)
+            names.setdefault(key(field.name), field.name)
+            types.setdefault(key(field.name), []).append(field.dataType)
     to_text = {n for n, ts in types.items()
                if any(isinstance(t, T.StringType) for t in ts) and not all(isinstance(t, T.StringType) for t in ts)}
 
     def conformed(f: DataFrame) -> DataFrame:
-        have = {x.name: x.dataType for x in f.schema}
+        have = {key(x.name): x for x in f.schema}
         cols = []
-        for n in order:
+        for n, name in names.items():
             if n not in have:
-                cols.append(F.lit(None).cast(T.StringType() if n in to_text else types[n][0]).alias(n))
+                cols.append(F.lit(None).cast(T.StringType() if n in to_text else types[n][0]).alias(name))
             elif n in to_text:
-                cols.append(as_text(column(n), have[n]).alias(n))
+                cols.append(as_text(column(have[n].name), have[n].dataType).alias(name))
             else:
-                cols.append(column(n))
+                cols.append(column(have[n].name).alias(name))
         return f.select(*cols)
 
-    with case_sensitive(frames[0].sparkSession):
+    with case_sensitive(frames[0].sparkSession, exact):
         return reduce(DataFrame.unionAll, [conformed(f) for f in frames])

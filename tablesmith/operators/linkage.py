@@ -15,12 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..errors import StepError
 from ..sources.locations import reliable_checkpoint
 
 
 def connected_components(memberships: DataFrame, nodes: DataFrame | None = None,
-                         node: str = "node", group: str = "group", max_rounds: int = 60) -> DataFrame:
+                         node: str = "node", group: str = "group") -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``memberships`` holds ``(node, group)`` rows: nodes sharing a group are linked.
@@ -37,7 +36,7 @@ def connected_components(memberships: DataFrame, nodes: DataFrame | None = None,
         memberships.select(F.col(node).alias("n"), F.col(group).alias("g"))
         .filter(F.col("n").isNotNull() & F.col("g").isNotNull()).distinct())
     labels, total = _materialise_with_sum(pairs.select("n").distinct().select("n", F.col("n").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         group_min = pairs.join(labels, "n").groupBy("g").agg(F.min("label").alias("glabel"))
         step = pairs.join(group_min, "g").groupBy("n").agg(F.min("glabel").alias("label"))
         parent = step.select(F.col("n").alias("p"), F.col("label").alias("plabel"))
@@ -47,8 +46,6 @@ def connected_components(memberships: DataFrame, nodes: DataFrame | None = None,
         if new_total == total:
             break
         total = new_total
-    else:
-        raise StepError("connected_components", f"no convergence after {max_rounds} rounds")
     out = labels.select(F.col("n").alias(node), F.col("label").alias("component"))
     if nodes is not None:
         lonely = (nodes.select(F.col(node).alias("n")).filter(F.col("n").isNotNull()).distinct()

@@ -323,7 +323,7 @@ def orphan_keys(df: DataFrame, columns: Iterable[str], lookup: DataFrame,
     missing = absent(lookup, dst)
     if missing:
         raise MissingColumnsError("orphan_keys", missing)
-    keys = df.select(*[column(c) for c in src])
+    keys = df.select(*[column(c) for c in src]).distinct()
     ref = lookup.select(*[column(d).alias(s) for s, d in zip(src, dst)])
     return keys.subtract(ref)
 

@@ -80,9 +80,8 @@ def window_column(df: DataFrame, column_name: str, source_column: str | None, wi
 
 # --- skew-safe ordered computations -----------------------------------------------------------
 #
-# A window over ``partitionBy(group)`` runs each group in one task. The functions below first
-# count the rows of the largest group (one partially aggregated pass); when it is small they
-# use a plain window, otherwise they give the same results without a group-sized task:
+# A window over ``partitionBy(group)`` runs each group in one task. The functions below give
+# the same results without a group-sized task, by one plan whatever the size of the groups:
 #
 # 1. rows are first collapsed to distinct ordering keys with a partially aggregated group-by
 #    (so repeated keys and exact copies cost one row each);
@@ -93,22 +92,6 @@ def window_column(df: DataFrame, column_name: str, source_column: str | None, wi
 #    (one row per partition and group) carries totals across partition boundaries.
 
 
-# Groups up to this many rows are evaluated with a plain window (one shuffle, each
-# group sorted inside one task); a table with a larger group takes the skew-safe plan.
-HOT_GROUP_ROWS = 1_000_000
-
-
-def _has_hot_group(df: DataFrame, groups: list[str], threshold: int | None) -> bool:
-    """Whether some group holds more than ``threshold`` rows (one partially aggregated
-    count per group; ``threshold=0`` always answers yes)."""
-    limit = HOT_GROUP_ROWS if threshold is None else threshold
-    if limit <= 0:
-        return True
-    largest = (df.groupBy(*[column(g) for g in groups]).agg(F.count(F.lit(1)).alias("n"))
-               .agg(F.max("n")).first()[0])
-    return largest is not None and largest > limit
-
-
 def _range_tagged(keys: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     # Without an explicit count adaptive execution may merge neighbouring ranges to a
     # useful size; merged partitions stay contiguous and in order, so tags still
@@ -131,15 +114,11 @@ def _attach(left: DataFrame, right: DataFrame, keys: list[str], take: list[str],
 
 
 def rank_desc(df: DataFrame, group_cols: list[str], value_col: str, rank_col: str = "rank",
-              partitions: int | None = None, skew_threshold: int | None = None) -> DataFrame:
+              partitions: int | None = None) -> DataFrame:
     """``rank()`` of ``value_col`` descending within each group (NaN above every number,
     NULL last; equal values share a rank; repeated rows count), without putting a
-    whole group into one task when a group holds more than ``skew_threshold`` rows
-    (default :data:`HOT_GROUP_ROWS`)."""
+    whole group into one task."""
     groups = list(group_cols)
-    if not _has_hot_group(df, groups, skew_threshold):
-        w = Window.partitionBy(*[column(g) for g in groups]).orderBy(column(value_col).desc_nulls_last())
-        return df.select("*", F.rank().over(w).cast("int").alias(rank_col))
     counts = df.groupBy(*[column(g) for g in groups], column(value_col)).agg(F.count(F.lit(1)).alias("_cnt"))
     tagged = _range_tagged(counts, [column(g).asc_nulls_first() for g in groups]
                            + [column(value_col).desc_nulls_last()], partitions)
@@ -159,16 +138,12 @@ def rank_desc(df: DataFrame, group_cols: list[str], value_col: str, rank_col: st
 
 
 def running_total(df: DataFrame, group_cols: list[str], order_col: str, value_col: str,
-                  out_col: str, partitions: int | None = None, skew_threshold: int | None = None) -> DataFrame:
+                  out_col: str, partitions: int | None = None) -> DataFrame:
     """Running ``sum(value_col)`` per group in ascending ``order_col`` (NULL first), rows with
     equal order values sharing the total that covers all of them (a RANGE frame); NULL
-    values add nothing and a total over only NULLs is NULL. Skew-safe when a group
-    holds more than ``skew_threshold`` rows."""
+    values add nothing and a total over only NULLs is NULL. The total has the type of
+    Spark's ``sum``."""
     groups = list(group_cols)
-    if not _has_hot_group(df, groups, skew_threshold):
-        w = (Window.partitionBy(*[column(g) for g in groups]).orderBy(column(order_col).asc_nulls_first())
-             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        return df.select("*", F.sum(column(value_col)).over(w).alias(out_col))
     sums = df.groupBy(*[column(g) for g in groups], column(order_col)).agg(
         F.sum(column(value_col)).alias("_s"), F.count(column(value_col)).alias("_c"))
     tagged = _range_tagged(sums, [column(g).asc_nulls_first() for g in groups]
@@ -184,23 +159,19 @@ def running_total(df: DataFrame, group_cols: list[str], order_col: str, value_co
                              F.coalesce(F.sum("_tot_c").over(offset_w), F.lit(0)).alias("_off_c"))
     joined = _attach(local, offsets, ["_pid"] + groups, ["_off_s", "_off_c"])
     count = F.col("_off_c") + F.col("_cum_c")
-    total = F.coalesce(F.col("_off_s"), F.lit(0.0)) + F.coalesce(F.col("_cum_s"), F.lit(0.0))
+    total = F.coalesce(F.col("_off_s") + F.col("_cum_s"), F.col("_off_s"), F.col("_cum_s")).cast(sums.schema["_s"].dataType)
     totals = joined.select(*groups, order_col, F.when(count > 0, total).alias(out_col))
     return _attach(df, totals, groups + [order_col], [out_col])
 
 
 def previous_value(df: DataFrame, group_cols: list[str], order_cols: list[str], value_col: str,
-                   out_col: str, partitions: int | None = None, skew_threshold: int | None = None) -> DataFrame:
+                   out_col: str, partitions: int | None = None) -> DataFrame:
     """``lag(value_col)`` per group in ascending ``order_cols`` (NULL first), NULL for a
     group's first row. Rows equal in group, order and value are exact copies and are
     adjacent: the first copy takes the preceding value, later copies their twin's.
-    Skew-safe when a group holds more than ``skew_threshold`` rows; returns the
-    group, order and value columns plus ``out_col``."""
+    Returns the group, order and value columns plus ``out_col``."""
     groups, orders = list(group_cols), list(order_cols)
     keys = groups + orders + [value_col]
-    if not _has_hot_group(df, groups, skew_threshold):
-        w = Window.partitionBy(*[column(g) for g in groups]).orderBy(*[column(o).asc_nulls_first() for o in orders])
-        return df.select(*[column(k) for k in keys], F.lag(column(value_col)).over(w).alias(out_col))
     counts = df.groupBy(*[column(k) for k in keys]).agg(F.count(F.lit(1)).alias("_cnt"))
     sort = [column(o).asc_nulls_first() for o in orders]
     tagged = _range_tagged(counts, [column(g).asc_nulls_first() for g in groups] + sort, partitions)
@@ -248,13 +219,11 @@ _FRAME_FUNCTIONS = {"sum", "avg", "mean", "min", "max", "count", "first", "last"
 
 
 def window_rows(df: DataFrame, out_col: str, value_col: str, fn: str, group_cols: list[str],
-                order: Iterable, start: int, end: int, partitions: int | None = None,
-                skew_threshold: int | None = None) -> DataFrame:
+                order: Iterable, start: int, end: int, partitions: int | None = None) -> DataFrame:
     """``fn(value_col) OVER (PARTITION BY groups ORDER BY order ROWS BETWEEN start AND end)``
     for a bounded frame, without putting a whole group into one task.
 
-    When some group holds more than ``skew_threshold`` rows (default
-    :data:`HOT_GROUP_ROWS`), rows are range-partitioned on (group, order) and numbered
+    Rows are range-partitioned on (group, order) and numbered
     across partitions with a small carry table. Each partition then receives, as a halo, the few rows of
     neighbouring partitions that its frames reach (at most ``-start`` before and
     ``end`` after per group), evaluates the window locally and drops the halo.
@@ -273,9 +242,6 @@ def window_rows(df: DataFrame, out_col: str, value_col: str, fn: str, group_cols
     # Rows tied in the order (exact copies included) get a random tiebreak, so a large
     # tie can also be split across partitions; the tagged rows are checkpointed, so
     # every later use sees the same tiebreak.
-    if not _has_hot_group(df, groups, skew_threshold):
-        w = Window.partitionBy(*[column(g) for g in groups]).orderBy(*_sort_items(order)).rowsBetween(start, end)
-        return df.select("*", F.call_function(fn, column(value_col)).over(w).alias(out_col))
     sort = _sort_items(order) + [F.col("_tie").asc()]
     before, after = max(0, -start), max(0, end)
     tagged = _range_tagged(df.withColumn("_tie", F.rand(17)),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import duckdb
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablesmith.jobs import extracts, filings, people, plates
@@ -109,11 +110,15 @@ def test_skew_safe_windows_equal_plain_windows_on_plate_reads(spark, small_dir):
         return sorted((tuple("NaN" if isinstance(x, float) and x != x else x for x in r)
                        for r in df.select(*cols).collect()), key=repr)
 
-    ranked = [windows.rank_desc(reads, ["experiment_id"], "signal_rfu", "r", skew_threshold=t) for t in (0, None)]
-    assert rows(ranked[0], ["read_id", "r"]) == rows(ranked[1], ["read_id", "r"])
-    totals = [windows.running_total(reads, ["plate_id"], "read_at", "od_600", "s", skew_threshold=t)
-              .select("read_id", F.round("s", 6).alias("s")) for t in (0, None)]
-    assert rows(totals[0], ["read_id", "s"]) == rows(totals[1], ["read_id", "s"])
-    prev = [windows.previous_value(reads, ["plate_id"], ["read_at", "read_id"], "signal_rfu", "p",
-                                   skew_threshold=t) for t in (0, None)]
-    assert rows(prev[0], ["read_id", "p"]) == rows(prev[1], ["read_id", "p"])
+    def over(group, *order):
+        return Window.partitionBy(group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+
+    ranked = windows.rank_desc(reads, ["experiment_id"], "signal_rfu", "r")
+    by_signal = Window.partitionBy("experiment_id").orderBy(F.col("signal_rfu").desc_nulls_last())
+    assert rows(ranked, ["read_id", "r"]) == rows(reads.withColumn("r", F.rank().over(by_signal)), ["read_id", "r"])
+    totals = windows.running_total(reads, ["plate_id"], "read_at", "od_600", "s")
+    plain = reads.withColumn("s", F.sum("od_600").over(over("plate_id", "read_at")))
+    assert rows(totals.withColumn("s", F.round("s", 6)), ["read_id", "s"]) == rows(plain.withColumn("s", F.round("s", 6)), ["read_id", "s"])
+    prev = windows.previous_value(reads, ["plate_id"], ["read_at", "read_id"], "signal_rfu", "p")
+    plain = reads.withColumn("p", F.lag("signal_rfu").over(over("plate_id", "read_at", "read_id")))
+    assert rows(prev, ["read_id", "p"]) == rows(plain, ["read_id", "p"])

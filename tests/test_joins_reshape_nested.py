@@ -91,6 +91,13 @@ def test_union_by_exact_name(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, "10", None), (2, " 41", "x")]
 
 
+def test_union_matches_names_without_regard_to_case(spark):
+    a = spark.createDataFrame([(1, "x")], "id bigint, place string")
+    b = spark.createDataFrame([("y", 2)], "Place string, id bigint")
+    out = combine.union_tables([a, b])
+    assert out.columns == ["id", "place"] and sorted(tuple(r) for r in out.collect()) == [(1, "x"), (2, "y")]
+
+
 def test_unpivot_then_pivot_round_trip(spark):
     wide = spark.createDataFrame([(i, f"n{i}", i * 10, None if i % 2 else i) for i in range(5)],
                                  "id bigint, name string, score bigint, extra bigint")

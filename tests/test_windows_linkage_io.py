@@ -35,18 +35,16 @@ def _norm(rows):
     return Counter(tuple(one(x) for x in r) for r in rows)
 
 
-@pytest.mark.parametrize("threshold", [0, None])
-def test_rank_matches_window_rank(skewed, threshold):
-    got = windows.rank_desc(skewed, ["g"], "v", "rk", partitions=7, skew_threshold=threshold).select(
+def test_rank_matches_window_rank(skewed):
+    got = windows.rank_desc(skewed, ["g"], "v", "rk", partitions=7).select(
         "id", "g", "v", "rk")
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     want = skewed.select("id", "g", "v", F.rank().over(w).cast("int").alias("rk"))
     assert _norm(got.collect()) == _norm(want.collect())
 
 
-@pytest.mark.parametrize("threshold", [0, None])
-def test_running_total_matches_range_window(skewed, threshold):
-    got = windows.running_total(skewed, ["g"], "t", "v", "run", partitions=5, skew_threshold=threshold).select(
+def test_running_total_matches_range_window(skewed):
+    got = windows.running_total(skewed, ["g"], "t", "v", "run", partitions=5).select(
         "id", "g", "t", "run")
     w = Window.partitionBy("g").orderBy(F.col("t").asc_nulls_first()).rangeBetween(Window.unboundedPreceding, 0)
     want = skewed.select("id", "g", "t", F.sum("v").over(w).alias("run"))
@@ -57,9 +55,8 @@ def test_running_total_matches_range_window(skewed, threshold):
     assert rounded(got.collect()) == rounded(want.collect())
 
 
-@pytest.mark.parametrize("threshold", [0, None])
-def test_previous_value_matches_lag(skewed, threshold):
-    got = windows.previous_value(skewed, ["g"], ["t", "id"], "v", "prev", partitions=6, skew_threshold=threshold)
+def test_previous_value_matches_lag(skewed):
+    got = windows.previous_value(skewed, ["g"], ["t", "id"], "v", "prev", partitions=6)
     w = Window.partitionBy("g").orderBy(F.col("t").asc_nulls_first(), "id")
     want = skewed.select("g", "t", "id", "v", F.lag("v").over(w).alias("prev"))
     assert _norm(got.select("g", "t", "id", "v", "prev").collect()) == _norm(want.collect())
@@ -152,7 +149,7 @@ def test_hot_group_is_split_over_partitions(spark):
     tagged = windows._range_tagged(counts, [F.col("g").asc_nulls_first(), F.col("v").desc_nulls_last()], 8)
     hot_parts = tagged.filter(F.col("g") == "hot").select("_pid").distinct().count()
     assert hot_parts > 1
-    got = windows.rank_desc(df, ["g"], "v", "rk", partitions=8, skew_threshold=0).filter("g = 'hot'")
+    got = windows.rank_desc(df, ["g"], "v", "rk", partitions=8).filter("g = 'hot'")
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     want = df.filter("g = 'hot'").select("g", "v", F.rank().over(w).cast("int").alias("rk"))
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
@@ -170,7 +167,7 @@ def test_large_groups_of_copies_expand_in_chunks(spark):
                                            ("max", 0, 3), ("count", -3, -1)])
 def test_bounded_row_frames_match_spark_windows(skewed, fn, start, end):
     data = skewed.dropDuplicates(["id"])  # a unique order, so frames are well defined
-    got = windows.window_rows(data, "w", "v", fn, ["g"], ["t", "id"], start, end, partitions=7, skew_threshold=0)
+    got = windows.window_rows(data, "w", "v", fn, ["g"], ["t", "id"], start, end, partitions=7)
     w = Window.partitionBy("g").orderBy(F.col("t").asc_nulls_first(), "id").rowsBetween(start, end)
     want = data.select("*", F.call_function(fn, F.col("v")).over(w).alias("w"))
 
@@ -191,7 +188,7 @@ def test_bounded_row_frames_over_a_large_tie(spark):
     # the hot tie holds identical rows, so any order among them gives the same results
     rows = [("hot", 1, 5.0)] * 300 + [("hot", 2, 1.0), ("cold", 1, 2.0), ("cold", 2, 3.0)]
     df = spark.createDataFrame(rows, "g string, t int, v double")
-    got = windows.window_rows(df, "c", "v", "count", ["g"], ["t"], -2, 0, partitions=4, skew_threshold=0)
+    got = windows.window_rows(df, "c", "v", "count", ["g"], ["t"], -2, 0, partitions=4)
     w = Window.partitionBy("g").orderBy("t").rowsBetween(-2, 0)
     want = df.select("*", F.count("v").over(w).alias("c"))
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
@@ -213,3 +210,10 @@ def test_row_level_operators_accept_streams(spark, tmp_path):
     out = run_incremental(spark, str(src), "*.parquet", steps, str(tmp_path / "out"), str(tmp_path / "ckpt"))
     assert sorted(tuple(r) for r in out.select("id", "name", "j__a").collect()) == \
         [(1, "X", 1), (2, "Y", None), (3, None, 3)]
+
+
+def test_running_total_keeps_large_integers_exact(spark):
+    df = spark.createDataFrame([("a", 1, 9007199254740993), ("a", 2, 1)], "g string, t int, v bigint")
+    out = windows.running_total(df, ["g"], "t", "v", "s")
+    assert dict(out.dtypes)["s"] == "bigint"
+    assert sorted(r.s for r in out.collect()) == [9007199254740993, 9007199254740994]
