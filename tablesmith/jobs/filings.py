@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import columns, nested
 from ..sources import files
 from ..sources.locations import output_path
-from ..streaming.files import run_incremental
+from ..streaming.files import append_new, stream_table
 from .common import read
 
 # Declared payload schema for parsing filings in place.
@@ -69,7 +69,7 @@ def filing_stream_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream filing lines into an append-only folder of key/value rows with exactly-once
     progress; returns the folder's committed rows."""
     base = output_path(spark, "filing_stream_unpivot", data_dir)
-    return run_incremental(spark, data_dir, "filing_lines*.parquet", unpivot_filing_fields, f"{base}/data", f"{base}/checkpoint")
+    return append_new(unpivot_filing_fields(stream_table(spark, f"{data_dir}/filing_lines.parquet")), f"{base}/data", f"{base}/checkpoint")
 
 
 # --- reference SQL (DuckDB dialect) stating what the jobs above return ----------------------

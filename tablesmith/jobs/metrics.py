@@ -22,13 +22,13 @@ def well_metrics_numeric_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plate well, the mean numeric value of each normalised metric, one column per metric.
 
     Exact repeats collapse first (rows equal in metric_id are copies, so the key is
-    metric_id). The pivot is Spark's two-phase pivot aggregate: partial averages per
-    partition, then one shuffle on the well key.
+    metric_id). Metric names come from the raw column, so the repeats are removed only once.
     """
-    wm = metrics(spark, data_dir).dropDuplicates(["metric_id"])
-    long = wm.select(*WELL, F.lower(F.trim(F.col("key_column"))).alias("metric"),
+    wm, name = metrics(spark, data_dir), F.lower(F.trim(F.col("key_column"))).alias("metric")
+    names = reshape.discover_values(wm.select(name), "metric")
+    long = wm.dropDuplicates(["metric_id"]).select(*WELL, name,
                      number_from_text(F.col("value")).alias("number"))
-    return reshape.pivot_listed(long, "metric", "number", "avg", group_by=WELL)
+    return reshape.pivot_listed(long, "metric", "number", "avg", names, group_by=WELL)
 
 
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

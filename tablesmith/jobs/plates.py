@@ -17,8 +17,8 @@ from ..names import keep_case
 from ..operators import columns, combine, conform, filters, nested, quality, values, windows
 from ..plans.pipeline import StepRegistry, load_spec, run_spec
 from ..sources import files
-from ..sources.locations import output_path, reliable_checkpoint
-from ..streaming.files import run_incremental
+from ..sources.locations import output_path
+from ..streaming.files import append_new, stream_table
 from .common import read
 
 SPEC_DIR = os.path.join(os.path.dirname(__file__), "specs")
@@ -332,6 +332,26 @@ def spec_custom_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_spec(plates(spark, data_dir), spec, registry=registry)
 
 
+# One projection for every table that names plate wells.
+PLATE_WELL = columns.select_reusable(["plate_id", "well_number"])
+
+
+def _metric_wells(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {"metric_wells": read(spark, data_dir, "well_metrics").transform(PLATE_WELL)}
+
+
+def wells_in_any_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plate wells that reads or image metrics know, by a spec that unions a named table."""
+    spec = [{"function": "union_tables", "params": {"tables": ["metric_wells"]}}, {"function": "distinct"}]
+    return run_spec(plates(spark, data_dir).transform(PLATE_WELL), spec, tables=_metric_wells(spark, data_dir))
+
+
+def wells_without_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plate wells that were read but have no image metrics, by a spec that subtracts a named table."""
+    spec = [{"function": "subtract", "params": {"other": "metric_wells"}}]
+    return run_spec(plates(spark, data_dir).transform(PLATE_WELL), spec, tables=_metric_wells(spark, data_dir))
+
+
 def top_reads_by_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 distinct reads with the highest signal, via native ordering and limit steps.
 
@@ -377,10 +397,12 @@ def validate_reads(reads: DataFrame) -> DataFrame:
 def plate_quality_gate(spark: SparkSession, data_dir: str, clean_table: str = "plate_reads_clean",
                        quarantine_table: str = "plate_reads_quarantine") -> DataFrame:
     """Validate distinct plate reads; clean rows go to one table, quarantined rows (with
-    reasons) to another. The validated rows are checkpointed once and both writes
-    read the checkpoint."""
+    reasons) to another. The validated rows are staged once as Parquet; both writes and the
+    result read the stage."""
     reads = plates(spark, data_dir)
-    checked = reliable_checkpoint(validate_reads(reads))
+    stage = output_path(spark, "plate_quality_gate", data_dir)
+    files.sink_parquet(validate_reads(reads), stage)
+    checked = spark.read.parquet(stage)
     input_cols = [F.col(c) for c in reads.columns]
     files.sink_table(checked.filter(F.col("status") == "clean").select(*input_cols), clean_table)
     files.sink_table(checked.filter(F.col("status") == "quarantined").select(*input_cols, "reasons"),
@@ -399,7 +421,7 @@ def plate_stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream plate reads into an append-only folder with exactly-once progress; returns
     the folder's committed rows."""
     base = output_path(spark, "plate_stream_validate", data_dir)
-    return run_incremental(spark, data_dir, "plate_reads*.parquet", stream_validate_reads, f"{base}/data", f"{base}/checkpoint")
+    return append_new(stream_validate_reads(stream_table(spark, f"{data_dir}/plate_reads.parquet")), f"{base}/data", f"{base}/checkpoint")
 
 
 # --- reference SQL (DuckDB dialect) stating what the jobs above return ----------------------
@@ -570,6 +592,8 @@ SELECT instrument_code, count(*) AS reads, count(read_at) AS timed_reads,
        max((epoch_us(ingested_at) - epoch_us(read_at)) / 3600000000.0) AS max_lag_hours
 FROM plate_reads GROUP BY instrument_code
 """
+WELLS_IN_ANY_SOURCE_SQL = "SELECT plate_id, well_number FROM plate_reads UNION SELECT plate_id, well_number FROM well_metrics"
+WELLS_WITHOUT_METRICS_SQL = "SELECT plate_id, well_number FROM plate_reads EXCEPT SELECT plate_id, well_number FROM well_metrics"
 PLATE_STREAM_VALIDATE_SQL = f"""
 SELECT read_id, conc_nm, coalesce(regexp_full_match(conc_nm, '{_NUMERIC_TEXT_RE}'), false) AS is_valid_numeric,
        coalesce(try_strptime(read_time_text, '%Y-%m-%d %H:%M:%S'), try_strptime(read_time_text, '%Y-%m-%d'))

@@ -20,13 +20,15 @@ from pyspark.sql import types as T
 from ..errors import MissingColumnsError, StepError, TooManyValuesError
 from ..functions.text import as_text
 from ..names import absent, case_sensitive, column, fresh_name, has_case_variants, split_names
+from ..tracing import reads_data, tracing
 
 # Largest dimension that operators broadcast after checking its size: rows, and bytes of
 # its values (text measured, other values at their fixed width).
 BROADCAST_MAX_ROWS = 200_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
-# Cap on values discovered on the driver to build a plan (lookup targets, keys, pivot values).
+# Default cap on values discovered on the driver to build a plan (lookup targets, keys, pivot
+# values). Operators take another one as an argument, and raise beyond it.
 DISCOVERY_CAP = 10_000
 
 _JOIN_TYPES = {
@@ -68,6 +70,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     The check reads at most ``max_rows + 1`` rows in one small job; beyond either
     bound the table is returned unmarked and joins fall back to a shuffle.
     """
+    if tracing():
+        return df
     width = F.lit(0)
     for field in df.schema:
         width = width + _value_bytes(field)
@@ -188,21 +192,23 @@ def _common_type(types: Sequence[T.DataType]) -> T.DataType:
 
 
 def lookup_cell(df: DataFrame, lookup: DataFrame, ref_index, reference_column: str,
-                new_column: str, key_column: str = "x", result_column: str = "y") -> DataFrame:
+                new_column: str, key_column: str = "x", result_column: str = "y",
+                max_targets: int = DISCOVERY_CAP) -> DataFrame:
     """Indirect lookup: the lookup result names a column, and ``new_column`` is this
     row's value in that column. A miss or a NULL cell gives NULL.
 
-    Candidate columns are discovered from the (small) mapping, capped; an unknown
+    Candidate columns are discovered from the (small) mapping, at most ``max_targets``; an unknown
     target column raises. Candidates are cast to a shared type: their own when they
     agree, double when all are numeric, else string.
     """
     if reference_column not in df.columns:
         raise MissingColumnsError("lookup_cell", [reference_column])
+    reads_data()
     rows = _lookup_rows(lookup, ref_index)
     targets = [r[0] for r in rows.select(column(result_column)).distinct()
-               .limit(DISCOVERY_CAP + 1).collect() if r[0] is not None]
-    if len(targets) > DISCOVERY_CAP:
-        raise TooManyValuesError("lookup_cell", f"more than {DISCOVERY_CAP} target columns")
+               .limit(max_targets + 1).collect() if r[0] is not None]
+    if len(targets) > max_targets:
+        raise TooManyValuesError("lookup_cell", f"more than {max_targets} target columns")
     targets.sort()
     missing = absent(df, targets)
     if missing:
@@ -227,6 +233,7 @@ def lookup_many(df: DataFrame, mapping: Mapping[str, Sequence], reader=None) ->
     ``"value"`` (default) or ``"cells"``. Each distinct path is read once, with type
     inference, by ``reader`` (default: ``spark.read.csv(path, header=True, inferSchema=True)``).
     """
+    reads_data()
     spark = df.sparkSession
     read = reader or (lambda p: spark.read.csv(p, header=True, inferSchema=True))
     tables: dict[str, DataFrame] = {}

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ..errors import StepError
 from ..functions.text import as_text, integer_from_text, number_from_text, parse_utc_timestamp_any
 from ..names import as_names, column
+from ..tracing import reads_data
 
 # Catalog type names and the Spark types they stand for.
 CATALOG_TYPES = {
@@ -44,6 +45,7 @@ INVENTORY_SCHEMA = T.StructType([
 
 def catalog_entries(catalog: DataFrame, domain: str) -> list[tuple[int, str, str]]:
     """``(sequence, variable_name, datatype)`` of one domain, by sequence (copies collapse)."""
+    reads_data()
     rows = (catalog.filter(F.col("domain_prefix") == F.lit(domain))
             .select("sequence", "variable_name", "datatype").distinct()
             .limit(CATALOG_MAX_ROWS + 1).collect())
@@ -66,6 +68,12 @@ def catalog_type(name: str, datatype: str | None) -> str:
     return spark_type
 
 
+def read_schema(catalog: DataFrame, domain: str) -> T.StructType:
+    """The domain's columns by sequence with their catalog types, as the schema of a typed read."""
+    return T.StructType([T.StructField(name, T._parse_datatype_string(catalog_type(name, dt)))
+                         for _, name, dt in catalog_entries(catalog, domain)])
+
+
 def convert(c: Column, source: T.DataType, target: str) -> Column:
     """Convert a column to a catalog type; values that do not convert become NULL.
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..errors import MissingColumnsError, StepError, TooManyValuesError
 from ..names import case_sensitive, column, has_case_variants
+from ..tracing import reads_data
 from .combine import DISCOVERY_CAP
 
 _NESTED = (T.StructType, T.ArrayType, T.MapType)
@@ -52,6 +53,7 @@ def flatten_structs(df: DataFrame, delimiter: str = "__") -> DataFrame:
 
 def discover_map_keys(df: DataFrame, map_column: str, cap: int = DISCOVERY_CAP) -> list[str]:
     """Sorted distinct keys of a map column, refusing more than ``cap``."""
+    reads_data()
     rows = (df.select(F.explode(F.map_keys(column(map_column))).alias("k"))
             .distinct().limit(cap + 1).collect())
     if len(rows) > cap:
@@ -60,17 +62,19 @@ def discover_map_keys(df: DataFrame, map_column: str, cap: int = DISCOVERY_CAP)
 
 
 def _flatten(df: DataFrame, structs: bool, arrays: bool, maps: str | None, delimiter: str,
-             map_keys: Mapping[str, list[str]] | None, id_column: str | None, step: str) -> DataFrame:
+             map_keys: Mapping[str, list[str]] | None, id_column: str | None, step: str,
+             max_keys: int = DISCOVERY_CAP) -> DataFrame:
     """Repeatedly expand the first nested column, moving its output to the end.
 
     Generated names may differ only in case (map keys ``team`` and ``Team``), so the
     plan is built with case-sensitive name resolution."""
     with case_sensitive(df.sparkSession):
-        return _flatten_steps(df, structs, arrays, maps, delimiter, map_keys, id_column, step)
+        return _flatten_steps(df, structs, arrays, maps, delimiter, map_keys, id_column, step, max_keys)
 
 
 def _flatten_steps(df: DataFrame, structs: bool, arrays: bool, maps: str | None, delimiter: str,
-                   map_keys: Mapping[str, list[str]] | None, id_column: str | None, step: str) -> DataFrame:
+                   map_keys: Mapping[str, list[str]] | None, id_column: str | None, step: str,
+             max_keys: int = DISCOVERY_CAP) -> DataFrame:
     # Columns are tracked as (name, expression, type) items; struct expansions only
     # rewrite the items, and a projection is built when an array is exploded, a map
     # needs its keys or the end is reached, so the plan has few projections.
@@ -97,7 +101,8 @@ def _flatten_steps(df: DataFrame, structs: bool, arrays: bool, maps: str | None,
             cur = project([(name, expr)])
             keys = (map_keys or {}).get(name)
             if keys is None:
-                keys = discover_map_keys(cur, name)
+                own = name in df.columns and isinstance(df.schema[name].dataType, T.MapType)
+                keys = discover_map_keys(df if own else cur, name, max_keys)
             kept = [n for n, _, _ in items]
             _check_unique(kept + [f"{name}{delimiter}{k}" for k in keys], step)
             cur = (cur.filter(F.size(column(name)) > 0)
@@ -118,12 +123,14 @@ def _flatten_steps(df: DataFrame, structs: bool, arrays: bool, maps: str | None,
     return project()
 
 
-def flatten_all(df: DataFrame, delimiter: str = "__", map_keys: Mapping[str, list[str]] | None = None) -> DataFrame:
+def flatten_all(df: DataFrame, delimiter: str = "__", map_keys: Mapping[str, list[str]] | None = None,
+                max_keys: int = DISCOVERY_CAP) -> DataFrame:
     """Flatten completely: structs to ``parent__child`` columns, arrays to one row per
     element (a NULL or empty array keeps one row; sibling arrays multiply), maps to
     one column per key. Rows whose map is NULL or empty are dropped. Map keys are
-    discovered unless given in ``map_keys``."""
-    return _flatten(df, True, True, "columns", delimiter, map_keys, None, "flatten_all")
+    discovered (at most ``max_keys``, before arrays multiply the rows) unless ``map_keys``
+    lists those wanted per map; an empty list gives no column."""
+    return _flatten(df, True, True, "columns", delimiter, map_keys, None, "flatten_all", max_keys)
 
 
 def flatten_arrays(df: DataFrame, delimiter: str = "__") -> DataFrame:
@@ -131,10 +138,11 @@ def flatten_arrays(df: DataFrame, delimiter: str = "__") -> DataFrame:
     return _flatten(df, True, True, None, delimiter, None, None, "flatten_arrays")
 
 
-def flatten_maps(df: DataFrame, delimiter: str = "__", map_keys: Mapping[str, list[str]] | None = None) -> DataFrame:
+def flatten_maps(df: DataFrame, delimiter: str = "__", map_keys: Mapping[str, list[str]] | None = None,
+                 max_keys: int = DISCOVERY_CAP) -> DataFrame:
     """Structs, plus one column ``<map>__<key>`` per key in the data (absent key: NULL).
     Rows whose map is NULL or empty are dropped; arrays stay."""
-    return _flatten(df, True, False, "columns", delimiter, map_keys, None, "flatten_maps")
+    return _flatten(df, True, False, "columns", delimiter, map_keys, None, "flatten_maps", max_keys)
 
 
 def flatten_map_rows(df: DataFrame, id_column: str, delimiter: str = "__") -> DataFrame:
@@ -185,6 +193,7 @@ def variant_schema_to_ddl(text: str | None) -> str:
 
 def infer_json_schema(df: DataFrame, column_name: str) -> str:
     """A DDL schema covering the JSON text of every row, computed by one JVM aggregate."""
+    reads_data()
     text = df.select(F.schema_of_variant_agg(F.try_parse_json(column(column_name)))).first()[0]
     return variant_schema_to_ddl(text)
 

@@ -9,7 +9,6 @@ check needs an extra scan of the data. Empty input gives NULL percentages.
 from __future__ import annotations
 
 import operator as op
-import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -33,7 +32,8 @@ class CheckResult:
 
     ``rows`` carries an observation: after any action on ``rows`` (count, write,
     collect), :meth:`metrics` returns the metric values without another scan.
-    ``metrics_frame`` is the same metrics as a lazy one-row DataFrame.
+    ``metrics_frame`` is the same metrics as a lazy one-row DataFrame. The observation is
+    named ``<check>:<column>``, so a query listener finds it by name too.
     """
 
     rows: DataFrame
@@ -44,8 +44,8 @@ class CheckResult:
         return dict(self.observation.get)
 
 
-def _observed(df: DataFrame, rows_of, metric_exprs: dict[str, Column]) -> CheckResult:
-    obs = Observation(f"check_{uuid.uuid4().hex[:12]}")
+def _observed(df: DataFrame, name: str, rows_of, metric_exprs: dict[str, Column]) -> CheckResult:
+    obs = Observation(name)
     watched = df.observe(obs, *[e.alias(n) for n, e in metric_exprs.items()])
     return CheckResult(rows_of(watched), obs, df.agg(*[e.alias(n) for n, e in metric_exprs.items()]))
 
@@ -104,14 +104,16 @@ def rows_in_range(df: DataFrame, column_name: str, low_value, high_value) -> Che
     _require(df, [column_name], "rows_in_range")
     c = column(column_name)
     cond = (c > F.lit(low_value)) & (c < F.lit(high_value))
-    return _observed(df, lambda d: d.filter(cond), {"matched": F.count_if(cond), "percent": percent_of_rows(cond)})
+    return _observed(df, f"rows_in_range:{column_name}", lambda d: d.filter(cond),
+                     {"matched": F.count_if(cond), "percent": percent_of_rows(cond)})
 
 
 def rows_null(df: DataFrame, column_name: str) -> CheckResult:
     """Rows where the column is NULL, with ``percent`` of all rows."""
     _require(df, [column_name], "rows_null")
     cond = column(column_name).isNull()
-    return _observed(df, lambda d: d.filter(cond), {"null_rows": F.count_if(cond), "percent": percent_of_rows(cond)})
+    return _observed(df, f"rows_null:{column_name}", lambda d: d.filter(cond),
+                     {"null_rows": F.count_if(cond), "percent": percent_of_rows(cond)})
 
 
 def null_indicators(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -324,7 +326,7 @@ def orphan_keys(df: DataFrame, columns: Iterable[str], lookup: DataFrame,
     if missing:
         raise MissingColumnsError("orphan_keys", missing)
     keys = df.select(*[column(c) for c in src]).distinct()
-    ref = lookup.select(*[column(d).alias(s) for s, d in zip(src, dst)])
+    ref = lookup.select(*[column(d).alias(s) for s, d in zip(src, dst)]).distinct()
     return keys.subtract(ref)
 
 
@@ -333,5 +335,5 @@ def flag_numeric_text(df: DataFrame, column_name: str, flag_column: str = "is_va
     with ``failed`` count and ``percent_failed`` (0 to 100) of all rows."""
     _require(df, [column_name], "flag_numeric_text")
     flag = is_numeric_text(column(column_name))
-    return _observed(df, lambda d: d.withColumn(flag_column, flag),
+    return _observed(df, f"flag_numeric_text:{column_name}", lambda d: d.withColumn(flag_column, flag),
                      {"failed": F.count_if(~flag), "percent_failed": percent_of_rows(~flag)})

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ..errors import MissingColumnsError, StepError, TooManyValuesError
 from ..functions.text import as_text
 from ..names import absent, as_names, column, quote
-from ..sources.files import sink_table
+from ..sources.files import sink_table, table_ident
+from ..tracing import reads_data
 from .combine import DISCOVERY_CAP
 
 
@@ -38,6 +39,7 @@ CONDITIONAL_PIVOT_MAX = 100
 
 def discover_values(df: DataFrame, key_column: str, cap: int = DISCOVERY_CAP) -> list:
     """Sorted distinct values of one column (NULL last), refusing more than ``cap``."""
+    reads_data()
     rows = df.select(column(key_column).alias("v")).distinct().limit(cap + 1).collect()
     if len(rows) > cap:
         raise TooManyValuesError("pivot", f"{key_column!r} has more than {cap} distinct values; list them")
@@ -47,31 +49,34 @@ def discover_values(df: DataFrame, key_column: str, cap: int = DISCOVERY_CAP) ->
 
 def pivot_listed(df: DataFrame, key_column: str = "key_column", value_column: str = "value",
                  fn: str | Callable[[Column], Column] = "max", values: Iterable | None = None,
-                 group_by: Iterable[str] | None = None) -> DataFrame:
+                 group_by: Iterable[str] | None = None, max_values: int = DISCOVERY_CAP) -> DataFrame:
     """Long to wide: group by every other column (or ``group_by``) and give one column
     per listed value holding ``fn(value)``; an empty cell is NULL.
 
-    With no values listed they are discovered from the data (sorted, capped).
+    With no values listed they are discovered from the data (sorted, at most
+    ``max_values``). A column is named by ``str`` of its value, NULL by ``null``.
     """
     missing = absent(df, [key_column, value_column])
     if missing:
         raise MissingColumnsError("pivot", missing)
     groups = as_names(group_by) if group_by is not None else [
         c for c in df.columns if c not in (key_column, value_column)]
-    vals = list(values) if values is not None else discover_values(df, key_column)
+    vals = list(values) if values is not None else discover_values(df, key_column, max_values)
+    names = ["null" if v is None else str(v) for v in vals]
     if isinstance(fn, str) and fn.lower() in _CELL_AGGREGATES and len(vals) <= CONDITIONAL_PIVOT_MAX:
         # One aggregate with a conditional cell per value: a single partially aggregated
         # shuffle on the grouping columns. A cell with no rows is NULL, as in Spark's pivot.
         key = column(key_column)
         cells = []
-        for v in vals:
+        for v, name in zip(vals, names):
             hit = key.eqNullSafe(F.lit(v))
             cell = _aggregate(fn, F.when(hit, column(value_column)))
-            cells.append(F.when(F.count_if(hit) > 0, cell).alias("null" if v is None else str(v)))
+            cells.append(F.when(F.count_if(hit) > 0, cell).alias(name))
         return df.groupBy(*[column(g) for g in groups]).agg(*cells)
     return (df.groupBy(*[column(g) for g in groups])
             .pivot(quote(key_column), vals)
-            .agg(_aggregate(fn, column(value_column))))
+            .agg(_aggregate(fn, column(value_column)))
+            .toDF(*groups, *names))
 
 
 def pivot_discovered(df: DataFrame, key_column: str = "key_column", value_column: str = "value",
@@ -118,9 +123,9 @@ def pivot_view(df: DataFrame, view_name: str, key_column: str = "key_column", va
     groups = [c for c in df.columns if c not in (key_column, value_column)]
     in_list = ", ".join(f"{_sql_literal(v)} AS {quote('null' if v is None else str(v))}" for v in vals)
     spark.sql(
-        f"CREATE OR REPLACE VIEW {quote(view_name)} AS "
+        f"CREATE OR REPLACE VIEW {table_ident(view_name)} AS "
         f"SELECT * FROM (SELECT {', '.join(quote(c) for c in groups + [key_column, value_column])} "
-        f"FROM {quote(backing)}) PIVOT ({fn}({quote(value_column)}) FOR {quote(key_column)} IN ({in_list}))")
+        f"FROM {table_ident(backing)}) PIVOT ({fn}({quote(value_column)}) FOR {quote(key_column)} IN ({in_list}))")
     return spark.table(view_name)
 
 

@@ -71,5 +71,5 @@ def parse_timestamp(df: DataFrame, column_name: str, time_format: str | None = N
         parsed = F.try_to_timestamp(c, F.lit(time_format))
     ts_name = f"{column_name}_ts"
     fails = F.count_if(parsed.isNull()) - F.count_if(c.isNull())
-    return _observed(df, lambda d: derive_columns(d, {ts_name: parsed}),
+    return _observed(df, f"parse_timestamp:{column_name}", lambda d: derive_columns(d, {ts_name: parsed}),
                      {"fail_fraction": F.try_divide(fails.cast("double"), F.count(F.lit(1)))})

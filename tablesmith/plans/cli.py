@@ -4,8 +4,9 @@
         --table lab_sites=/data/lab_sites.parquet --output /out/result --format parquet
 
 The first ``--input`` is the table the spec starts from; further ``--table``
-entries are available to steps by name. Inputs are read by their extension
-(``.parquet``, ``.csv`` with a header, ``.json`` as JSON lines) or by ``--read-format``.
+entries are available to steps by name. Each input is read by its own extension
+(``.parquet``, ``.csv`` with a header, ``.json`` as JSON lines; the last two also compressed, as in
+``.csv.gz``), by a format before its path (``reads=csv:/data/reads``), or else by ``--read-format``.
 The result overwrites ``--output`` (Parquet, CSV with a header, or JSON lines).
 """
 
@@ -20,8 +21,17 @@ from ..sources import files
 from .pipeline import load_spec, run_spec
 
 
+FORMATS = ("parquet", "csv", "json")
+COMPRESSIONS = ("gz", "bz2", "zst", "snappy", "lz4", "deflate")
+
+
 def _read(spark: SparkSession, path: str, fmt: str | None) -> DataFrame:
-    kind = fmt or path.rstrip("/").rsplit(".", 1)[-1].lower()
+    prefix, _, rest = path.partition(":")
+    if prefix in FORMATS:
+        kind, path = prefix, rest
+    else:
+        endings = [e for e in path.rstrip("/").rsplit("/", 1)[-1].lower().split(".") if e not in COMPRESSIONS]
+        kind = endings[-1] if endings and endings[-1] in FORMATS else fmt
     if kind == "csv":
         return files.scan_csv(spark, path, infer_schema=True)
     if kind == "json":
@@ -43,8 +53,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--table", action="append", default=[], type=_named,
                         help="NAME=PATH of a further table steps may name (repeatable)")
     parser.add_argument("--output", required=True, help="folder the result overwrites")
-    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
-    parser.add_argument("--read-format", default=None, choices=["parquet", "csv", "json"])
+    parser.add_argument("--format", default="parquet", choices=FORMATS)
+    parser.add_argument("--read-format", default=None, choices=FORMATS,
+                        help="format of inputs that neither their name nor a prefix tells")
     parser.add_argument("--report-errors", action="store_true",
                         help="write the error table instead of failing when a step fails")
     args = parser.parse_args(argv)

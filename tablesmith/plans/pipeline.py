@@ -15,11 +15,13 @@ Steps are our operators (see :data:`DEFAULT_STEPS`), functions registered with
 :meth:`StepRegistry.register`, or native DataFrame / grouped-data methods such as
 ``orderBy``, ``limit``, ``dropDuplicates``, ``selectExpr``, ``groupBy`` and ``agg``.
 Parameters that expect a table may name one: the name is looked up in the
-``tables`` passed to :func:`run_spec`, else read with ``spark.table``.
+``tables`` passed to :func:`run_spec`, else read with ``spark.table``. That holds for native
+steps such as ``unionByName``, ``exceptAll`` and ``join`` too, and for lists of tables.
 
-The whole spec is validated (known functions, parameters that bind) before any
-step runs. Strict steps check column names while the plan is built, before any
-row is read. With ``on_error="report"`` a failing step stops the run and a
+The whole spec is checked before any Spark job runs: first functions and parameters,
+then columns, by building the plan of all steps without reading data. A step whose columns
+depend on data (a pivot or map keys to be discovered) or that is not known to only build a plan (a
+registered function, an action) ends that check; columns of later steps are checked when they are reached. With ``on_error="report"`` a failing step stops the run and a
 one-row table ``(function_called, error_message)`` is returned instead.
 """
 
@@ -27,7 +29,7 @@ from __future__ import annotations
 
 import inspect
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -36,6 +38,7 @@ from pyspark.sql import types as T
 from ..errors import SpecError, StepError
 from ..functions.sql import register_sql_functions
 from ..operators import columns, combine, conform, filters, nested, ordering, quality, reshape, values, windows
+from ..tracing import NeedsData, no_jobs
 
 
 def noop(df: DataFrame) -> DataFrame:
@@ -43,6 +46,11 @@ def noop(df: DataFrame) -> DataFrame:
     return df
 
 
+def union_tables(df: DataFrame, tables: Iterable[DataFrame]) -> DataFrame:
+    """The table followed by the rows of ``tables``, matched by column name."""
+    return combine.union_tables(tables, seed=df)
+
+
 def _check_rows(fn):
     def step(df, *args, **kwargs):
         return fn(df, *args, **kwargs).rows
@@ -67,7 +75,7 @@ DEFAULT_STEPS: dict[str, Callable] = {
     "join_all_keys": combine.join_all_keys, "join_any_key": combine.join_any_key,
     "lookup_value": combine.lookup_value, "lookup_cell": combine.lookup_cell,
     "lookup_many": combine.lookup_many, "translate_values": combine.translate_values,
-    "join_cross": combine.join_cross,
+    "join_cross": combine.join_cross, "union_tables": union_tables,
     # reshaping
     "pivot": reshape.pivot, "pivot_listed": reshape.pivot_listed,
     "pivot_discovered": reshape.pivot_discovered, "pivot_view": reshape.pivot_view,
@@ -154,13 +162,36 @@ def _is_native(name: str) -> bool:
     return not name.startswith("_") and (hasattr(DataFrame, name) or hasattr(GroupedData, name))
 
 
-def _table_params(fn: Callable) -> set[str]:
-    try:
-        sig = inspect.signature(fn)
-    except (TypeError, ValueError):
-        return set()
-    return {p.name for i, p in enumerate(sig.parameters.values())
-            if i > 0 and "DataFrame" in str(p.annotation)}
+#: Native methods of a DataFrame that only build a plan.
+LAZY_METHODS = {
+    "agg", "alias", "coalesce", "crossJoin", "distinct", "drop", "dropDuplicates", "dropna", "exceptAll", "fillna", "filter",
+    "groupBy", "intersect", "intersectAll", "join", "limit", "offset", "orderBy", "repartition", "replace", "select",
+    "selectExpr", "sort", "subtract", "toDF", "union", "unionAll", "unionByName", "unpivot", "where", "withColumnRenamed",
+    "withColumnsRenamed",
+}
+
+
+def _only_plans(current: Any, name: str, fn: Callable | None) -> bool:
+    """Whether a step is known to start no job, or to say so when it must."""
+    if fn is not None:
+        return fn is DEFAULT_STEPS.get(name)
+    return name in LAZY_METHODS if isinstance(current, DataFrame) else isinstance(current, GroupedData) and name != "pivot"
+
+
+def _with_tables(fn: Callable, args: tuple, kwargs: dict, table: Callable[[str], DataFrame]) -> tuple[tuple, dict]:
+    """The arguments with names replaced by tables where ``fn`` takes a table or a list of them."""
+    names = list(inspect.signature(fn).parameters.values())[1:]
+    wanted = {p.name for p in names if "DataFrame" in str(p.annotation)}
+
+    def look(name: str, value: Any) -> Any:
+        if name not in wanted:
+            return value
+        if isinstance(value, list):
+            return [look(name, v) for v in value]
+        return table(value) if isinstance(value, str) else value
+
+    placed = [p.name for p in names] + [""] * len(args)
+    return tuple(look(n, a) for n, a in zip(placed, args)), {n: look(n, a) for n, a in kwargs.items()}
 
 
 def validate_spec(spec: Sequence[Mapping], registry: StepRegistry | None = None) -> None:
@@ -204,28 +235,31 @@ def run_spec(df: DataFrame, spec: Sequence[Mapping], tables: Mapping[str, DataFr
     register_sql_functions(spark)
     named = dict(tables or {})
     current: Any = df
-    for i, step in enumerate(spec):
-        name = step["function"]
-        args, kwargs = _call_args(step.get("params"))
-        fn = reg.get(name)
-        try:
-            if fn is None:
-                current = getattr(current, name)(*args, **kwargs)
-                continue
-            for p in _table_params(fn):
-                if isinstance(kwargs.get(p), str):
-                    kwargs[p] = named[kwargs[p]] if kwargs[p] in named else spark.table(kwargs[p])
-            current = fn(current, *args, **kwargs)
-        except StepError as exc:
-            if on_error == "report":
-                return error_report(spark, name, str(exc))
-            raise StepError(name, f"step {i + 1} failed: {exc}", getattr(exc, "columns", [])) from exc
-        except Exception as exc:
-            # Spark's own errors (for example an unresolved column in a SQL expression).
-            if on_error == "report":
-                return error_report(spark, name, f"step {i + 1} failed: {exc}")
-            exc.add_note(f"while running step {i + 1} ({name!r}) of the spec")
-            raise
+    for check_only in (True, False):
+        current = df
+        for i, step in enumerate(spec):
+            name = step["function"]
+            fn = reg.get(name)
+            if check_only and not _only_plans(current, name, fn):
+                break
+            try:
+                with no_jobs(check_only):
+                    call = fn or getattr(type(current), name)
+                    args, kwargs = _with_tables(call, *_call_args(step.get("params")),
+                                                lambda t: named[t] if t in named else spark.table(t))
+                    current = call(current, *args, **kwargs)
+            except NeedsData:
+                break
+            except StepError as exc:
+                if on_error == "report":
+                    return error_report(spark, name, str(exc))
+                raise StepError(name, f"step {i + 1} failed: {exc}", getattr(exc, "columns", [])) from exc
+            except Exception as exc:
+                # Spark's own errors (for example an unresolved column in a SQL expression).
+                if on_error == "report":
+                    return error_report(spark, name, f"step {i + 1} failed: {exc}")
+                exc.add_note(f"while running step {i + 1} ({name!r}) of the spec")
+                raise
     return current
 
 

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..tracing import reads_data
 
 # Read options that keep an unquoted empty field (NULL) apart from a quoted empty field
 # (empty text), as Spark's CSV writer produces them: the NULL marker is set to a
@@ -62,11 +63,14 @@ def sink_parquet(df: DataFrame, path: str) -> None:
 # unless told not to.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# A CSV file with line breaks inside fields is read back by one task, so files are kept small.
+CSV_ROWS_PER_FILE = 1_000_000
+
 
 def sink_csv(df: DataFrame, path: str, **options) -> None:
     """Overwrite a CSV folder with a header line; NULL is written as an unquoted empty
     field, empty text as a quoted one, and surrounding spaces are kept."""
-    df.write.mode("overwrite").options(**{**KEEP_SPACES, **options}).csv(path, header=True)
+    df.write.mode("overwrite").options(**{**KEEP_SPACES, "maxRecordsPerFile": CSV_ROWS_PER_FILE, **options}).csv(path, header=True)
 
 
 def sink_table(df: DataFrame, name: str) -> None:
@@ -78,8 +82,9 @@ def sink_table(df: DataFrame, name: str) -> None:
     written as an external table in a new folder beside them, so the name always
     reads the rows just written.
     """
+    reads_data()
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {_table_ident(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {table_ident(name)}")
     try:
         df.write.mode("overwrite").saveAsTable(name)
     except Exception as exc:
@@ -101,5 +106,6 @@ def _error_condition(exc: Exception) -> str | None:
     return None
 
 
-def _table_ident(name: str) -> str:
+def table_ident(name: str) -> str:
+    """A table or view name for SQL text; dots separate the catalog, schema and table."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))

@@ -12,6 +12,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..tracing import reads_data
+
 OUTPUT_DIR_CONF = "tablesmith.output.dir"
 
 
@@ -44,5 +46,6 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage, so a lost
     executor never forces recomputation from the start. The rows are computed once,
     by the checkpoint's own job."""
+    reads_data()
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -36,6 +36,13 @@ def stream_files(spark: SparkSession, folder: str, pattern: str | None = None,
     return reader.load(folder)
 
 
+def stream_table(spark: SparkSession, path: str) -> DataFrame:
+    """A streaming DataFrame over one Parquet table, which is a file or a folder of part files."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    # Braces make the path a pattern that only this table matches; a stream takes a file only as a pattern.
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{folder}/{{{name}}}")
+
+
 def append_to_folder(stream: DataFrame, output_path: str, checkpoint_path: str, fmt: str = "parquet",
                      until_caught_up: bool = True, query_name: str | None = None) -> StreamingQuery:
     """Append the stream's rows to ``output_path`` with exactly-once commits.
@@ -61,6 +68,11 @@ def run_incremental(spark: SparkSession, folder: str, pattern: str | None,
                     schema: T.StructType | None = None) -> DataFrame:
     """Stream the matching files of ``folder`` through ``transform`` into ``output_path``
     until caught up, then return the committed output as a batch DataFrame."""
-    stream = transform(stream_files(spark, folder, pattern, schema))
+    return append_new(transform(stream_files(spark, folder, pattern, schema)), output_path, checkpoint_path)
+
+
+def append_new(stream: DataFrame, output_path: str, checkpoint_path: str) -> DataFrame:
+    """Append what the stream has not yet delivered to ``output_path``, then return all committed
+    output as a batch DataFrame."""
     append_to_folder(stream, output_path, checkpoint_path)
-    return spark.read.parquet(output_path)
+    return stream.sparkSession.read.parquet(output_path)

@@ -15,36 +15,36 @@ from tablesmith.plans import pipeline
 
 @pytest.fixture
 def awkward(spark):
-    return spark.createDataFrame([("a", 1, 10), ("b", 2, 20), ("c", 3, 30)],
-                                 ["K E   Y", "cols with   sp  aces", " .value"])
+    return spark.createDataFrame([("r-7", 40, 3), ("r-8", 80, 5), ("r-9", 120, 8)],
+                                 ["run  no", "dose in  mg", "t.max "])
 
 
 @pytest.fixture
 def numeric_text(spark):
-    rows = [("A", "0", 1, 1.0), ("B", "1", 2, 2.0), ("C", "a,b", 3, 3.0),
-            ("D", "2.1.1", 4, 4.0), ("D", "1.", 5, 5.0), ("D", ".1", 6, 6.0)]
+    rows = [("P", "12", 1, 0.5), ("Q", "3,400", 2, 0.25), ("R", "5 kg", 3, 8.0),
+            ("S", "10.4.2", 4, 2.0), ("T", "7.", 5, 1.5), ("U", ".75", 6, 4.0)]
     return spark.createDataFrame(rows, "key string, string_value string, int_value bigint, float_value double")
 
 
 def test_select_exclude_and_drop_keep_rows_and_order(awkward):
-    assert columns.select_strict(awkward, ["K E   Y"]).columns == ["K E   Y"]
-    assert columns.select_except(awkward, ["K E   Y", "nope"]).columns == ["cols with   sp  aces", " .value"]
-    dropped = columns.drop_present(awkward, [" .value", "missing"])
-    assert dropped.columns == ["K E   Y", "cols with   sp  aces"] and dropped.count() == 3
+    assert columns.select_strict(awkward, ["run  no"]).columns == ["run  no"]
+    assert columns.select_except(awkward, ["run  no", "nope"]).columns == ["dose in  mg", "t.max "]
+    dropped = columns.drop_present(awkward, ["t.max ", "missing"])
+    assert dropped.columns == ["run  no", "dose in  mg"] and dropped.count() == 3
 
 
 def test_select_strict_names_the_missing_column(awkward):
     with pytest.raises(MissingColumnsError, match="nope"):
-        columns.select_strict(awkward, ["K E   Y", "nope"])
+        columns.select_strict(awkward, ["run  no", "nope"])
 
 
 def test_select_present_is_case_sensitive(awkward):
-    assert columns.select_present(awkward, [" .value", "k e   y", "K E   Y"]).columns == [" .value", "K E   Y"]
+    assert columns.select_present(awkward, ["t.max ", "Run  No", "run  no"]).columns == ["t.max ", "run  no"]
 
 
 def test_rename_awkward_names_and_swap(awkward, spark):
-    out = columns.rename_strict(awkward, {"K E   Y": "key", "cols with   sp  aces": "col1", " .value": "val"})
-    assert out.columns == ["key", "col1", "val"]
+    out = columns.rename_strict(awkward, {"run  no": "run", "dose in  mg": "dose", "t.max ": "peak"})
+    assert out.columns == ["run", "dose", "peak"]
     swapped = columns.rename_strict(spark.createDataFrame([(1, "x")], "a int, b string"), {"a": "b", "b": "a"})
     assert swapped.columns == ["b", "a"] and swapped.first() == Row(b=1, a="x")
     with pytest.raises(MissingColumnsError):
@@ -54,9 +54,9 @@ def test_rename_awkward_names_and_swap(awkward, spark):
 
 
 def test_sanitize_names(awkward, spark):
-    assert columns.sanitize_names(awkward).columns == ["KEY", "colswithspaces", "__value"]
-    odd = spark.createDataFrame([(1, 2)], ["not-a-parquet(),{name}", "a=b/c;d\te"])
-    assert columns.sanitize_names(odd).columns == ["not__a__parquet________name__", "a__b__c__d__e"]
+    assert columns.sanitize_names(awkward).columns == ["runno", "doseinmg", "t__max"]
+    odd = spark.createDataFrame([(1, 2)], ["od-600 (raw),{x}", "gain=x/y;z\tw"])
+    assert columns.sanitize_names(odd).columns == ["od__600__raw______x__", "gain__x__y__z__w"]
     with pytest.raises(StepError):
         columns.sanitize_names(spark.createDataFrame([(1, 2)], ["a.b", "a-b"]))
 
@@ -65,7 +65,7 @@ def test_derive_skips_existing_and_strict_raises(numeric_text):
     out = columns.derive_columns(numeric_text, {"key": "lower(key)", "double_int": "int_value * 2",
                                                 "joined": "key || '|' || string_value"})
     assert out.columns[-2:] == ["double_int", "joined"]
-    assert out.filter("key = 'A'").first()["joined"] == "A|0"
+    assert out.filter("key = 'P'").first()["joined"] == "P|12"
     with pytest.raises(ExistingColumnsError, match="key"):
         columns.derive_strict(numeric_text, {"key": "1"})
 
@@ -127,7 +127,7 @@ def test_pipeline_native_and_custom_steps(numeric_text):
 
 def test_pipeline_from_json_file(numeric_text, tmp_path):
     path = tmp_path / "spec.json"
-    path.write_text(json.dumps([{"function": "filter_any", "params": ["key = 'A'", "key = 'B'"]},
+    path.write_text(json.dumps([{"function": "filter_any", "params": ["key = 'P'", "key = 'Q'"]},
                                 {"function": "noop"}]))
     assert pipeline.run_spec_file(numeric_text, str(path)).count() == 2
 
@@ -161,12 +161,12 @@ def test_conform_to_catalog(spark):
 
 
 def test_drift_reports(spark):
-    left = spark.createDataFrame([(1, 2, "a")], "k int, ` .value` int, same string")
+    left = spark.createDataFrame([(1, 2, "a")], "k int, `t.max ` int, same string")
     right = spark.createDataFrame([(1, 2, 3)], "k bigint, value int, same int")
     names = {(r.side, r.name) for r in conform.drift_names(left, right).collect()}
-    assert names == {("left", " .value"), ("right", "value")}
+    assert names == {("left", "t.max "), ("right", "value")}
     fields = {(r.side, r.name, r.renamed_or_retyped) for r in conform.drift_fields(left, right).collect()}
-    assert ("left", "k", True) in fields and ("right", "same", True) in fields and ("left", " .value", False) in fields
+    assert ("left", "k", True) in fields and ("right", "same", True) in fields and ("left", "t.max ", False) in fields
 
 
 def test_flagship_spec_rejects_unknown_steps_before_running(spark, small_dir, tmp_path):
@@ -182,10 +182,10 @@ def test_flagship_spec_rejects_unknown_steps_before_running(spark, small_dir, tm
 
 
 def test_reusable_projection_applies_to_any_table(awkward, spark):
-    project = columns.select_reusable(["K E   Y"])
-    assert awkward.transform(project).columns == ["K E   Y"]
-    lenient = columns.select_reusable(["K E   Y", "nope"], strict=False)
-    assert spark.createDataFrame([(1,)], ["K E   Y"]).transform(lenient).columns == ["K E   Y"]
+    project = columns.select_reusable(["run  no"])
+    assert awkward.transform(project).columns == ["run  no"]
+    lenient = columns.select_reusable(["run  no", "nope"], strict=False)
+    assert spark.createDataFrame([(1,)], ["run  no"]).transform(lenient).columns == ["run  no"]
     with pytest.raises(MissingColumnsError):
         spark.createDataFrame([(1,)], ["other"]).transform(project)
 
@@ -233,3 +233,55 @@ def test_command_line_writes_the_error_table_in_report_mode(spark, small_dir, tm
                      "--output", str(out), "--report-errors"]) == 0
     row = spark.read.parquet(str(out)).first()
     assert row.function_called == "select_strict" and "C_CUSTKEY" in row.error_message
+
+
+def test_a_missing_column_is_found_before_any_job(spark, small_dir):
+    from tablesmith.jobs import plates
+    from tablesmith.jobs.common import read
+
+    reads, tables = plates.plates(spark, small_dir), {"lab_sites": read(spark, small_dir, "lab_sites")}
+    spec = pipeline.load_spec(plates.PLATE_FLAGSHIP_SPEC_FILE) + [{"function": "select_strict", "params": ["plate_id", "Missing"]}]
+    spark.sparkContext.setJobGroup("whole spec", "")
+    with pytest.raises(StepError, match="Missing"):
+        pipeline.run_spec(reads, spec, tables=tables)
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("whole spec")) == []
+
+
+def test_columns_that_depend_on_data_are_checked_when_reached(spark):
+    df = spark.createDataFrame([(1, "a", 5), (1, "b", 6)], "id int, k string, v int")
+    spec = [{"function": "pivot_discovered", "params": {"key_column": "k", "value_column": "v"}},
+            {"function": "select_strict", "params": ["id", "b"]}]
+    assert [tuple(r) for r in pipeline.run_spec(df, spec).collect()] == [(1, 6)]
+    with pytest.raises(StepError, match="zz"):
+        pipeline.run_spec(df, [spec[0], {"function": "select_strict", "params": ["zz"]}])
+
+
+def test_set_steps_take_tables_by_name(spark):
+    one, two = spark.createDataFrame([(1,), (2,)], "a int"), spark.createDataFrame([(2, "x")], "a int, b string")
+    tables = {"one": one, "two": two}
+    union = pipeline.run_spec(one, [{"function": "union_tables", "params": {"tables": ["one", "two"]}}], tables=tables)
+    assert union.columns == ["a", "b"] and union.count() == 5
+    by_name = pipeline.run_spec(one, [{"function": "unionByName", "params": {"other": "two", "allowMissingColumns": True}},
+                                      {"function": "drop", "params": "b"}, {"function": "exceptAll", "params": "one"}], tables=tables)
+    assert [r.a for r in by_name.collect()] == [2]
+
+
+def test_command_line_reads_gzipped_csv_and_formats_by_prefix(spark, tmp_path):
+    import gzip
+
+    from tablesmith.plans import cli
+
+    with gzip.open(tmp_path / "doses.csv.gz", "wt") as f:
+        f.write("id,dose\n1,2.5\n2,4.0\n")
+    (tmp_path / "names").write_text('{"id": 1, "name": "x"}\n')
+    spec = tmp_path / "spec.json"
+    spec.write_text(json.dumps([{"function": "join", "params": {"other": "names", "on": "id"}}]))
+    assert cli.main(["--spec", str(spec), "--input", f"doses={tmp_path}/doses.csv.gz", "--table", f"names=json:{tmp_path}/names",
+                     "--output", str(tmp_path / "out")]) == 0
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [(1, 2.5, "x")]
+
+
+def test_catalog_gives_the_schema_of_a_typed_read(spark):
+    catalog = spark.createDataFrame([("d", 2, "when", "Datetime"), ("d", 1, "n", "Int"), ("e", 1, "other", "Num")],
+                                    "domain_prefix string, sequence int, variable_name string, datatype string")
+    assert conform.read_schema(catalog, "d").simpleString() == "struct<n:bigint,when:timestamp>"

@@ -14,7 +14,7 @@ from tablesmith.operators import quality, values
 
 @pytest.fixture
 def numeric_text(spark):
-    rows = [("A", "0"), ("B", "1"), ("C", "a,b"), ("D", "2.1.1"), ("D", "1."), ("D", ".1")]
+    rows = [("P", "12"), ("Q", "3,400"), ("R", "5 kg"), ("S", "10.4.2"), ("T", "7."), ("U", ".75")]
     return spark.createDataFrame(rows, "key string, string_value string")
 
 
@@ -166,3 +166,12 @@ def test_all_null_columns_on_an_empty_plate_table(spark, small_dir):
 
     empty = read(spark, small_dir, "plate_reads").limit(0)
     assert len(quality.all_null_columns(empty).collect()) == len(empty.columns)
+
+
+def test_check_metrics_have_fixed_names_and_exact_values(spark):
+    df = spark.createDataFrame([(1.0,), (5.0,), (None,), (9.0,), (2.0,)], "v double")
+    for name, check, want in [("rows_in_range:v", quality.rows_in_range(df, "v", 1, 9), {"matched": 2, "percent": 40.0}),
+                              ("rows_null:v", quality.rows_null(df, "v"), {"null_rows": 1, "percent": 20.0})]:
+        assert name in check.rows._jdf.queryExecution().toString()
+        assert check.rows.count() == list(want.values())[0]
+        assert check.metrics() == want

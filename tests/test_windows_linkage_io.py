@@ -217,3 +217,33 @@ def test_running_total_keeps_large_integers_exact(spark):
     out = windows.running_total(df, ["g"], "t", "v", "s")
     assert dict(out.dtypes)["s"] == "bigint"
     assert sorted(r.s for r in out.collect()) == [9007199254740993, 9007199254740994]
+
+
+def test_a_stream_reads_exactly_one_table(spark, tmp_path):
+    from tablesmith.streaming.files import append_new, stream_table
+
+    table = str(tmp_path / "reads.parquet")
+    spark.range(4).repartition(2).write.parquet(table)
+    spark.range(50, 60).write.parquet(str(tmp_path / "reads_backup.parquet"))
+    run = lambda: append_new(stream_table(spark, table), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert sorted(r.id for r in run().collect()) == [0, 1, 2, 3]
+    spark.range(4, 6).write.mode("append").parquet(table)
+    assert sorted(r.id for r in run().collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_pivot_names_do_not_depend_on_the_plan(spark):
+    from tablesmith.operators import reshape
+
+    df = spark.createDataFrame([(1, 0.00001, 5), (1, 2.0, 6), (2, None, 7)], "g int, k double, v int")
+    short = reshape.pivot_listed(df, "k", "v", "max")
+    long = reshape.pivot_listed(df, "k", "v", F.max)
+    assert short.schema == long.schema and short.columns == ["g", "1e-05", "2.0", "null"]
+    assert sorted(map(tuple, short.collect())) == sorted(map(tuple, long.collect())) == [(1, 5, 6, None), (2, None, None, 7)]
+
+
+def test_pivot_view_in_a_schema(spark):
+    from tablesmith.operators import reshape
+
+    spark.sql("CREATE SCHEMA IF NOT EXISTS pivots")
+    df = spark.createDataFrame([(1, "a", "x"), (1, "b", "y")], "g int, key_column string, value string")
+    assert [tuple(r) for r in reshape.pivot_view(df, "pivots.wide", overwrite=True).collect()] == [(1, "x", "y")]
