@@ -40,32 +40,36 @@ def recurring_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     segments = repeated_segments(texts, _words, window, min(GRAM, window))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard: list = []
+        shard: dict = {}
         every = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for _, same in groupby(every, itemgetter(0)):
-            same = list(same)
-            if len(same) > 1:
-                shard += same
+            places: dict = {}
+            for _, doc, key, first, _, part in same:
+                places.setdefault(part, []).append((doc, key, first))
+            if len(places) > 1 or len(places[part]) > 1:
+                shard |= places
             if len(shard) >= SHARD_SEGMENTS:
                 yield _occurrences(shard, window)
-                shard = []
+                shard = {}
         if shard:
             yield _occurrences(shard, window)
 
     return segments.mapInArrow(locate, SPANS)
 
 
-def _occurrences(shard: list, window: int) -> pa.RecordBatch:
-    """Where the recurring passages of a shard occur in its segments. All windows of a segment
+def _occurrences(shard: dict, window: int) -> pa.RecordBatch:
+    """Where the recurring passages of a shard occur in its segments, given as their text and all places
+    with that text, so that exact copies are searched once. All windows of a segment
     contain its anchor, so the first and the last that recur bound everything that does; only such
     bounds become words of the automaton."""
-    words = find_words(pa.array([row[5] for row in shard], pa.binary()), lower=False)
+    words = find_words(pa.array(list(shard), pa.binary()), lower=False)
+    copies = np.array([len(places) for places in shard.values()])
     letters = np.unique(words.hash, return_inverse=True)[1].astype("<u4") + 1
     letters[letters >= 0xD800] += 0x800
     text = letters.tobytes().decode("utf-32-le")
     starts, owner = window_starts(words.first, window)
-    _, which, n = np.unique(spans_hash(words.hash, starts, starts + window, seed=3), return_inverse=True, return_counts=True)
-    recurs = n[which] > 1
+    which = np.unique(spans_hash(words.hash, starts, starts + window, seed=3), return_inverse=True)[1]
+    recurs = np.bincount(which, copies[owner])[which] > 1
     starts, owner, which = starts[recurs], owner[recurs], which[recurs]
     edge = np.ones(len(owner) + 1, bool)
     edge[1:-1] = owner[1:] != owner[:-1]
@@ -76,10 +80,10 @@ def _occurrences(shard: list, window: int) -> pa.RecordBatch:
     found = []
     if len(passages):
         passages.make_automaton()
-        for row, a, b in zip(shard, words.first.tolist(), words.first[1:].tolist()):
+        for places, a, b in zip(shard.values(), words.first.tolist(), words.first[1:].tolist()):
             ends = [end for end, _ in passages.iter(text[a:b])]
             if ends:
-                found.append((row[1], row[2], row[3] + ends[0] - window + 1, row[3] + ends[-1] + 1))
+                found += [(doc, key, first + ends[0] - window + 1, first + ends[-1] + 1) for doc, key, first in places]
     types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
     return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(types)], ["doc", "text_key", "first", "last"])
 
