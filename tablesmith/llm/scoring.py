@@ -1,27 +1,26 @@
 """Scoring of documents by prediction by partial matching over bytes.
 
-Training counts how often each byte follows each context of up to four bytes, over all training
-text. At every node of this trie the number of different followers estimates the escape to the
+Training counts how often each byte follows each context of up to five bytes, over all training
+text. At every context the number of different followers estimates the escape to the
 next shorter context (method C), where the bytes that the longer context offers are excluded.
-The nodes seen most often are kept, at most ``MAX_NODES`` of the longest contexts, so the
-trie can be sent to every task whatever the size of the corpus. Scoring is one hash lookup per
-byte, and a few more where a context escapes.
 
-A word-frequency score is returned beside it. Its vocabulary grows with the corpus, so word
-counts are never broadcast: each batch of documents asks for the counts of its own words.
+The counts grow with the corpus, so they are never gathered in one place. Documents are dealt into
+batches; each batch sends its different contexts, with their counts, to the tasks that hold all
+counts of contexts with the same last two bytes, and gets back the probability of each. Only the
+counts of single bytes and of pairs of bytes, at most 65,536, go to every task.
+
+A word-frequency score is returned beside it; each batch asks for the counts of its own words alike.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,28 +32,34 @@ from .arrays import find_words, slices, texts_bytes
 #: Ends a text; it never occurs in UTF-8.
 END = 0xFF
 #: Length of the longest context in bytes.
-ORDER = 4
-#: Bounds the trie: so many (context, byte) pairs of the longest contexts stay.
-MAX_NODES = 1 << 21
+ORDER = 5
+#: Groups of contexts, by their last two bytes, that are counted together.
+BUCKETS = 256
 #: Documents are dealt into batches of about this many bytes of text.
 BATCH_BYTES = 8 << 20
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def _codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _codes(column: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
     """A code for each byte and each end of the texts, made of the byte and its context, and the
     position of the first code of each text. A text starts in a context of ends."""
     data, offsets = texts_bytes(column)
     size = np.diff(offsets)
-    padded = np.full(len(data) + (ORDER + 1) * len(size), END, np.uint8)
-    padded[np.arange(len(data)) + np.repeat((ORDER + 1) * np.arange(len(size)) + ORDER, size)] = LOWER[data]
-    first = offsets[:-1] + np.arange(len(size))
-    at = np.arange(len(data) + len(size)) + np.repeat(ORDER * np.arange(len(size)), size + 1)
-    codes = np.zeros(len(at), np.uint64)
-    for i in range(ORDER + 1):
-        codes = codes << np.uint64(8) | padded[at + i]
-    return codes, first
+    inside = np.ones(len(data) + (order + 1) * len(size) + order, bool)
+    begin = offsets[:-1] + (order + 1) * np.arange(len(size))
+    for i in range(order):
+        inside[begin + i] = False
+    inside[begin + size + order] = False
+    inside[len(inside) - order:] = False
+    padded = np.full(len(inside), END, np.uint8)
+    padded[inside] = LOWER[data]
+    codes = np.zeros(len(inside) - order, np.uint64)
+    for i in range(order + 1):
+        codes <<= np.uint64(8)
+        codes |= padded[i:i + len(codes)]
+    inside[begin + size + order] = True
+    return codes[inside[order:]], offsets[:-1] + np.arange(len(size))
 
 
 def _tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -67,134 +72,164 @@ def _tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndar
     return keys, np.bincount(inverse, weights, len(keys)).astype(np.int64)
 
 
-def train(docs: DataFrame) -> bytes:
-    """The trie of all texts in column ``text``, packed for ``text_scores``."""
+def _chances(node: np.ndarray, n: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """The log10 probability of the last byte of each node after the others. ``n`` are the training counts,
+    0 for nodes that were never seen, and ``below`` the probabilities after the next shorter context."""
+    of = np.unique(node >> np.uint64(8), return_inverse=True)[1]
+    seen = n > 0
+    total, kinds = np.bincount(of, n), np.bincount(of, seen)
+    excluded = np.minimum(np.bincount(of, seen * 10.0 ** below), 1 - 1e-9)
+    every = np.maximum(total + kinds, 1)
+    escape = np.where(kinds > 0, np.log10(np.maximum(kinds, 1) / every / (1 - excluded)), 0.0)
+    return np.where(seen, np.log10(np.maximum(n, 1) / every[of]), escape[of] + below)
+
+
+def _pair_chances(docs: DataFrame) -> np.ndarray:
+    """The log10 probability of each byte after each other byte, under the texts of ``docs``."""
     def count(batches):
-        held, size = [], 0
+        total = np.zeros(1 << 16, np.int64)
         for batch in batches:
             for part in slices(batch):
-                held.append(_tally(_codes(part.column("text"))[0]))
-                size += len(held[-1][0])
-                if size > 1 << 22:
-                    held = [_tally(*(np.concatenate(c) for c in zip(*held)))]
-                    size = len(held[0][0])
-        if held:
-            codes, counts = _tally(*(np.concatenate(c) for c in zip(*held)))
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], ["code", "n"])
-
-    nodes = reliable_checkpoint(docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
-    steps = F.floor(F.log2("n") * 16).alias("step")
-    left, least = MAX_NODES, 0
-    for step, kept in sorted(nodes.groupBy(steps).count().collect(), reverse=True):
-        if kept > left:
-            least = step + 1
-            break
-        left -= kept
-    trie = nodes.filter(steps >= least).toArrow()
-    return _compile(trie.column("code").to_numpy().astype(np.uint64), trie.column("n").to_numpy().astype(np.float64))
-
-
-def _compile(codes: np.ndarray, counts: np.ndarray) -> bytes:
-    """Code lengths of all nodes and escapes in one open-addressed hash table.
-
-    A node of ``k`` context bytes has the key ``code | k << 48`` and the log10 probability of its
-    byte; the escape of a context of ``k`` bytes has the key ``context | (k + 8) << 48``.
-    """
-    keys, values, below, below_chance = [], [], None, None
-    for k in range(ORDER + 1):
-        node, n = _tally(codes & np.uint64((1 << 8 * (k + 1)) - 1), counts)
-        context, of = np.unique(node >> np.uint64(8), return_inverse=True)
-        total, kinds = np.bincount(of, n), np.bincount(of)
-        chance = n / (total + kinds)[of]
-        shorter = np.full(len(node), 1 / 256) if k == 0 else below_chance[np.searchsorted(below, node & np.uint64((1 << 8 * k) - 1))]
-        excluded = np.minimum(np.bincount(of, shorter), 1 - 1e-9)
-        keys += [node | np.uint64(k << 48), context | np.uint64(k + 8 << 48)]
-        values += [np.log10(chance), np.log10(kinds / (total + kinds) / (1 - excluded))]
-        below, below_chance = node, chance
-    key, value = np.concatenate(keys), np.concatenate(values).astype(np.float32)
-    size = 1 << max(4, (4 * len(key)).bit_length())
+                total += np.bincount(_codes(part.column("text"), 1)[0].astype(np.int64), minlength=1 << 16)
+        pair = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], ["pair", "n"])
+
+    counts = np.zeros(1 << 16)
+    for row in docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        counts[row.pair] = row.n
+    single = _chances(np.arange(256, dtype=np.uint64), counts.reshape(256, 256).sum(0), np.full(256, -math.log10(256)))
+    return _chances(np.arange(1 << 16, dtype=np.uint64), counts, np.tile(single, 256))
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Values as compressed bytes, those of equal weight together."""
+    return zlib.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    data = np.frombuffer(zlib.decompress(packed), np.uint8)
+    return data.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def context_chances(dealt: DataFrame) -> DataFrame:
+    """``(batch, codes, chances)``: the log10 probability of every different code in each batch of
+    ``dealt (batch, text, held_out)``, under a model of all texts that are not held out."""
+    pairs = dealt.sparkSession.sparkContext.broadcast(_pair_chances(dealt.filter("not held_out")))
+
+    def ask(part: pa.Table) -> pa.Table:
+        found: dict[bool, list] = {True: [], False: []}
+        for batch in part.to_batches():
+            for held_out in found:
+                own = batch.filter(pa.array(batch.column("held_out").to_numpy(zero_copy_only=False) == held_out))
+                found[held_out] += [_codes(piece.column("text"))[0] for piece in slices(own)]
+        asked, (trained, times) = (_tally(np.concatenate([np.zeros(0, np.uint64), *found[h]])) for h in (True, False))
+        codes = np.union1d(asked[0], trained)
+        n = np.zeros(len(codes), np.int64)
+        n[np.searchsorted(codes, trained)] = times
+        bucket = (_slot(codes >> np.uint64(8) & np.uint64(0xFFFF), BUCKETS)).astype(np.uint16)
+        order = np.argsort(bucket, kind="stable")
+        codes, n, (kinds, first) = codes[order], n[order], np.unique(bucket[order], return_index=True)
+        cuts = list(zip(first, [*first[1:], len(codes)]))
+        return pa.table({"bucket": pa.array(kinds.astype(np.int32)), "batch": pa.array([part.column("batch")[0].as_py()] * len(kinds), pa.int32()),
+                         "codes": pa.array([_pack(np.diff(codes[a:b], prepend=np.uint64(0))) for a, b in cuts], pa.binary()),
+                         "n": pa.array([_pack(n[a:b]) for a, b in cuts], pa.binary())})
+
+    def answer(part: pa.Table) -> pa.Table:
+        codes_of = lambda packed: np.cumsum(_unpack(packed.as_py(), np.uint64), dtype=np.uint64)
+        held, size = [], 0
+        for packed, times in zip(part.column("codes"), part.column("n")):
+            held.append((codes_of(packed), _unpack(times.as_py(), np.int64)))
+            size += len(held[-1][0])
+            if size > 1 << 22:
+                held = [_tally(*(np.concatenate(c) for c in zip(*held)))]
+                size = 0
+        codes, n = _tally(*(np.concatenate(c) for c in zip(*held)))
+        below, chance = np.arange(1 << 16, dtype=np.uint64), pairs.value
+        for k in range(2, ORDER + 1):
+            node, of = np.unique(codes & np.uint64((1 << 8 * (k + 1)) - 1), return_inverse=True)
+            shorter = np.searchsorted(below, node & np.uint64((1 << 8 * k) - 1))
+            below, chance = node, _chances(node, np.bincount(of, n), chance[shorter])
+        chance = chance.astype(np.float32)
+        return pa.table({"batch": part.column("batch"), "codes": part.column("codes"),
+                         "chances": pa.array([_pack(chance[np.searchsorted(codes, codes_of(c))]) for c in part.column("codes")], pa.binary())})
+
+    return (dealt.groupBy("batch").applyInArrow(ask, "bucket int, batch int, codes binary, n binary")
+            .groupBy("bucket").applyInArrow(answer, "batch int, codes binary, chances binary"))
+
+
+def _table(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The codes and chances that a batch got back, as an open-addressed hash table."""
+    key = np.concatenate([np.zeros(0, np.uint64), *(np.cumsum(_unpack(c.as_py(), np.uint64), dtype=np.uint64) for c in answers.column("codes"))])
+    value = np.concatenate([np.zeros(0, np.float32), *(_unpack(c.as_py(), np.float32) for c in answers.column("chances"))])
+    size = 1 << max(4, (2 * len(key)).bit_length())
     slots, stored = np.full(size, 2**64 - 1, np.uint64), np.zeros(size, np.float32)
     at, left = _slot(key, size), np.arange(len(key))
     while len(left):
         free = left[slots[at[left]] == 2**64 - 1]
-        _, one = np.unique(at[free], return_index=True)
-        placed = free[one]
-        slots[at[placed]], stored[at[placed]] = key[placed], value[placed]
-        left = left[slots[at[left]] != key[left]]
+        slots[at[free]] = key[free]
+        placed = slots[at[left]] == key[left]
+        stored[at[left[placed]]] = value[left[placed]]
+        left = left[~placed]
         at[left] = (at[left] + 1) % size
-    return zlib.compress(pickle.dumps((slots, stored)), 1)
+    return slots, stored
 
 
 def _slot(keys: np.ndarray, size: int) -> np.ndarray:
     return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
 
-@lru_cache(maxsize=1)
-def _table(model: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return pickle.loads(zlib.decompress(model))
-
-
-def _look_up(model: bytes, keys: np.ndarray, missing: float) -> tuple[np.ndarray, np.ndarray]:
-    """The value of each key and whether the table has it."""
-    slots, stored = _table(model)
-    at = _slot(keys, len(slots))
-    there = slots[at]
-    found = there == keys
-    out = np.where(found, stored[at], missing).astype(np.float64)
-    left = np.flatnonzero(~found & (there != 2**64 - 1))
+def text_scores(column: pa.Array, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and log10 probability of each text, whose codes are all in the table."""
+    slots, stored = table
+    codes, first = _codes(column)
+    at = _slot(codes, len(slots))
+    left = np.flatnonzero(slots[at] != codes)
     while len(left):
         at[left] = (at[left] + 1) % len(slots)
-        there = slots[at[left]]
-        hit = there == keys[left]
-        found[left[hit]], out[left[hit]] = True, stored[at[left[hit]]]
-        left = left[~hit & (there != 2**64 - 1)]
-    return out, found
+        left = left[slots[at[left]] != codes[left]]
+    return np.diff(np.append(first, len(codes))) - 1, np.add.reduceat(stored[at].astype(np.float64), first) if len(first) else np.zeros(0)
 
 
-def text_scores(column: pa.Array, model: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and log10 probability of each text."""
-    codes, first = _codes(column)
-    total, left = np.zeros(len(codes)), np.arange(len(codes))
-    for k in range(ORDER, -1, -1):
-        code = codes[left] & np.uint64((1 << 8 * (k + 1)) - 1)
-        chance, found = _look_up(model, code | np.uint64(k << 48), 0.0)
-        total[left] += chance
-        left, code = left[~found], code[~found]
-        total[left] += _look_up(model, code >> np.uint64(8) | np.uint64(k + 8 << 48), 0.0)[0]
-    total[left] -= math.log10(256)
-    return np.diff(np.append(first, len(codes))) - 1, np.add.reduceat(total, first) if len(first) else np.zeros(0)
+def _dealt(docs: DataFrame) -> DataFrame:
+    """``docs (doc, text, held_out)`` in batches of about ``BATCH_BYTES``."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return docs.withColumn("batch", F.pmod(F.xxhash64("doc", "text"), F.lit(size // BATCH_BYTES + 1)).cast("int")).repartition("batch")
 
 
 def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_bytes, score)``: the log10 probability of each text of ``docs``, its end
     included, under a model of the texts of ``training``. A-Z count as a-z. An empty text has the
     probability of an immediate end; an untrained model gives all bytes the same probability."""
-    model = docs.sparkSession.sparkContext.broadcast(train(rows.documents(training, id_col, text_col)))
+    asked, known = (rows.documents(d, id_col, text_col).withColumn("held_out", F.lit(h)) for d, h in ((docs, True), (training, False)))
+    dealt = _dealt(asked.union(known))
 
-    def run(batches):
-        for batch in batches:
-            for part in slices(batch):
-                size, total = text_scores(part.column("text"), model.value)
-                yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(size), pa.array(total)], ["doc", "n_bytes", "score"])
+    def run(part: pa.Table, answers: pa.Table) -> pa.Table:
+        table, out = _table(answers), []
+        for batch in part.to_batches():
+            for piece in slices(batch):
+                out.append(pa.table([piece.column("doc"), *map(pa.array, text_scores(piece.column("text"), table))], ["doc", "n_bytes", "score"]))
+        return pa.concat_tables(out or [pa.table({"doc": pa.array([], pa.int64()), "n_bytes": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})])
 
-    return (rows.documents(docs, id_col, text_col).mapInArrow(run, "doc long, n_bytes long, score double")
-            .select(rows.outer_id(), "n_bytes", "score"))
+    return (dealt.filter("held_out").groupBy("batch").cogroup(context_chances(dealt).groupBy("batch"))
+            .applyInArrow(run, "doc long, n_bytes long, score double").select(rows.outer_id(), "n_bytes", "score"))
 
 
-def word_frequency_parts(docs: DataFrame, batches: int, model: Broadcast) -> DataFrame:
+def word_frequency_parts(docs: DataFrame) -> DataFrame:
     """Both scores of ``docs (doc, text, held_out)`` up to the corpus totals.
 
     Rows with a ``score`` are documents: ``n`` words, ``known`` of them in the training vocabulary,
     and ``logs``, the sum of log10(count + 1). The other rows add up to the training vocabulary:
     ``n`` running words and ``known`` different ones.
     """
-    dealt = docs.withColumn("batch", F.pmod(F.xxhash64("doc", "text"), F.lit(batches)).cast("int")).repartition("batch")
+    dealt = _dealt(docs)
     everywhere = Window.partitionBy("word")
     counts = (dealt.mapInArrow(_batch_words, "batch int, word long, n long")
               .select("batch", "word", F.sum("n").over(everywhere).alias("count"),
                       (F.min("batch").over(everywhere) == F.col("batch")).alias("first")))
 
-    def run(part: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    def run(part: pa.Table, answers: pa.Table) -> pa.Table:
+        words_only = answers.column("codes").is_null()
+        vocabulary, table = answers.filter(words_only), _table(answers.filter(pc.invert(words_only)))
         word, count = (vocabulary.column(c).to_numpy() for c in ("word", "count"))
         order = np.argsort(word)
         word, count = word[order], count[order]
@@ -208,10 +243,11 @@ def word_frequency_parts(docs: DataFrame, batches: int, model: Broadcast) -> Dat
                 known, logs = (np.diff(upto(v)[words.first]) for v in (each > 0, np.log10(each + 1.0)))
                 out.append(pa.RecordBatch.from_arrays(
                     [piece.column("doc"), piece.column("held_out"), pa.array(np.diff(words.first)), pa.array(known.astype(np.int64)),
-                     pa.array(logs), pa.array(text_scores(piece.column("text"), model.value)[1])], schema=PARTS))
+                     pa.array(logs), pa.array(text_scores(piece.column("text"), table)[1])], schema=PARTS))
         return pa.Table.from_batches(out, PARTS)
 
-    return dealt.groupBy("batch").cogroup(counts.groupBy("batch")).applyInArrow(
+    answers = counts.unionByName(context_chances(dealt), allowMissingColumns=True)
+    return dealt.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(
         run, "doc long, held_out boolean, n long, known long, logs double, score double")
 
 
@@ -245,9 +281,7 @@ def score_with_frequencies(docs: DataFrame, held_out: Column, id_col: str = "doc
     """
     docs = docs.select(F.coalesce(docs[id_col].cast("long"), F.lit(rows.NULL_ID)).alias("doc"),
                        F.coalesce(docs[text_col], F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    model = docs.sparkSession.sparkContext.broadcast(train(docs.filter(~F.col("held_out"))))
-    parts = reliable_checkpoint(word_frequency_parts(docs, size // BATCH_BYTES + 1, model))
+    parts = reliable_checkpoint(word_frequency_parts(docs))
     text, trained = F.col("score").isNotNull(), ~F.col("held_out")
     words, kinds, ends = parts.agg(F.sum(F.when(~text, F.col("n"))), F.sum(F.when(~text, F.col("known"))),
                                    F.count_if(text & trained)).first()

@@ -158,6 +158,44 @@ def test_model_prefers_text_like_its_training(spark, docs, empty):
     assert scoring.score(empty, docs).count() == 0
 
 
+def plain_chances(trained, order):
+    """Prediction by partial matching, one byte at a time."""
+    follow = {}
+    for text in trained:
+        data = [255] * order + list(text) + [255]
+        for i in range(order, len(data)):
+            for k in range(order + 1):
+                follow.setdefault(tuple(data[i - k:i]), Counter())[data[i]] += 1
+
+    def chance(context, byte):
+        seen = follow.get(context, {})
+        total = sum(seen.values()) + len(seen)
+        if byte in seen:
+            return seen[byte] / total
+        shorter = (lambda b: chance(context[1:], b)) if context else (lambda b: 1 / 256)
+        return shorter(byte) * (len(seen) / total / (1 - min(sum(map(shorter, seen)), 1 - 1e-9)) if seen else 1)
+
+    return chance
+
+
+def test_every_context_counts_towards_the_score(spark, docs, texts):
+    order = scoring.ORDER
+    chance = plain_chances([(t or "").lower().encode() for _, t in texts], order)
+    asked = [(1, "w12 a line that is shared äö by none"), (2, ""), (3, texts[4][1][:300]), (4, "€€ " * 9)]
+    got = {r.doc_id: r.score for r in scoring.score(spark.createDataFrame(asked, "doc_id long, text string"), docs).collect()}
+    for i, text in asked:
+        data = [255] * order + list(text.encode()) + [255]
+        want = sum(math.log10(chance(tuple(data[at - order:at]), data[at])) for at in range(order, len(data)))
+        assert abs(got[i] - want) < 1e-4, i
+
+
+def test_rare_contexts_of_large_corpora_are_kept(spark):
+    """A text that occurs once stays likely among three million other contexts that occur once."""
+    noise = spark.range(35000).selectExpr("id AS doc_id", "base64(unhex(sha2(string(id), 512))) AS text")
+    rare = spark.createDataFrame([(-1, "zyx wzy xwz yxw zzw")], noise.schema)
+    assert scoring.score(rare, noise.union(rare)).first().score > -12
+
+
 def test_licence_notices(spark, empty):
     notice = licenses.NOTICES["MIT"][1]
     docs = spark.createDataFrame([(1, "x y z " * 50 + notice + " and more" * 9), (2, "released UNDER the MIT license"), (3, None),
