@@ -23,16 +23,19 @@ STOP_WORDS = ("the of and to in a is that it for was on as with by be are at thi
               "der die und den von zu das mit sich des auf ist im dem nicht ein eine für "
               "le la les de et des en un une que est dans pour pas sur au "
               "el los las y del se por con no su al lo como más").split()
+#: The languages of these words; texts in others are not judged by them.
+STOP_WORD_LANGS = ("en", "de", "fr", "es")
 
 
 class Rule(NamedTuple):
     """``low <= measure / per <= high``, where a missing bound is not tested. ``measure`` and
-    ``per`` name entries of ``MEASURES``."""
+    ``per`` name entries of ``MEASURES``. With ``langs``, only texts in these languages are tested."""
 
     measure: str
     per: str | None
     low: float | None
     high: float | None
+    langs: tuple[str, ...] | None = None
 
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_stop_words", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -42,7 +45,7 @@ RULES = (
     Rule("n_words", None, 50, None),
     Rule("word_chars", "n_words", 2.0, 15.0),
     Rule("n_symbols", "n_words", None, 0.25),
-    Rule("n_stop_words", "n_words", 0.02, None),
+    Rule("n_stop_words", "n_words", 0.02, None, STOP_WORD_LANGS),
     Rule("n_dup_lines", "n_lines", None, 0.5),
 )
 
@@ -93,12 +96,13 @@ def with_measures(docs: DataFrame, text: str) -> DataFrame:
 
 
 def passes(rules: tuple[Rule, ...] = RULES) -> Column:
-    """True where a row of measures keeps every rule."""
+    """True where a row of measures and ``lang`` keeps every rule."""
     tests = []
     for r in rules:
         value, base = F.col(r.measure), F.col(r.per) if r.per else F.lit(1)
-        tests += [value >= F.lit(r.low) * base] if r.low is not None else []
-        tests += [value <= F.lit(r.high) * base] if r.high is not None else []
+        other = ~F.coalesce(F.col("lang").isin(*r.langs), F.lit(False)) if r.langs else F.lit(False)
+        tests += [other | (value >= F.lit(r.low) * base)] if r.low is not None else []
+        tests += [other | (value <= F.lit(r.high) * base)] if r.high is not None else []
     return reduce(lambda a, b: a & b, tests, F.lit(True))
 
 
@@ -107,24 +111,33 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def _lang(docs: DataFrame, lang_col: str) -> Column:
+    """The language of each text without its region (``en`` for ``en-US``); NULL where ``docs`` does not tell."""
+    known = docs[lang_col] if lang_col in docs.columns else F.lit(None).cast("string")
+    return F.lower(F.regexp_extract(known, r"^\s*([A-Za-z]*)", 1)).alias("lang")
+
+
+def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES,
+          lang_col: str = "lang") -> DataFrame:
     """``doc_id``, the measures, ``base_failed`` and ``kept`` for each row of ``docs``.
 
     ``base_failed`` marks texts of under 50 words and texts with more than half of their words
     in repeated three-word windows. Such texts are never kept; others are kept when every rule
-    holds. An empty or NULL text has zero measures and fails.
+    holds. An empty or NULL text has zero measures and fails. Stop words are only asked of texts whose
+    language, in ``lang_col``, is one of ``STOP_WORD_LANGS``.
     """
-    texts = docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
+    texts = docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"), _lang(docs, lang_col))
     failed = base_failed()
     return (with_measures(texts, "text")
             .select("doc_id", *[F.col(name).cast("long") for name in MEASURES], failed.alias("base_failed"),
                     (~failed & passes(rules)).alias("kept")))
 
 
-def good_documents(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def good_documents(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES, lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` that ``judge`` would keep, with all their columns. The verdict decides whether
     a row is expanded; as a filter, Spark would move it below the measures and compute them over again."""
-    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.coalesce(docs[text_col], F.lit("")).alias("text"),
+                        _lang(docs, lang_col))
     good = F.when(~base_failed() & passes(rules), F.array("row"))
     return with_measures(whole, "text").select(F.explode(good).alias("row")).select("row.*")
 

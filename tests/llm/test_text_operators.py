@@ -71,6 +71,16 @@ def test_quality_measures_and_verdicts(docs, texts, empty):
     assert quality.good_documents(docs, rules=()).count() == sum(not w[4] for w in want)
 
 
+def test_stop_words_are_only_asked_of_listed_languages(spark):
+    """Made-up word lists: sixty different words each, none of them a stop word."""
+    russian = " ".join(a + b for a in ("дом", "лес", "мор", "пол", "сад", "вод") for b in "а у ом ами ах ик ок ец ник ный".split())
+    plain = " ".join(words(60))
+    docs = spark.createDataFrame([(1, russian, "ru"), (2, plain, "tr"), (3, plain, "en"), (4, plain, "de-AT"), (5, russian, None),
+                                  (6, "the " + plain + " of", "en"), (7, "слово " * 60, "ru")], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.judge(docs).filter("kept").collect()} == {1, 2, 5, 6}
+    assert {r.doc_id for r in quality.good_documents(docs).collect()} == {1, 2, 5, 6}
+
+
 def test_repeated_lines_stay_in_the_first_document(docs, texts, empty):
     kept = line_dedup.keep_lines(docs, line_dedup.repeated_line_bitmaps(docs))
     key = lambda line: line.strip(" \t\n\v\f\r").translate({c: c + 32 for c in range(65, 91)})
