@@ -26,6 +26,8 @@ WINDOW = 35
 GRAM = 8
 #: Segments that share an automaton, give or take those of one anchor.
 SHARD_SEGMENTS = 1000
+#: Different words that an automaton can tell apart: all Unicode characters but two, without surrogates.
+LETTERS = 0x110000 - 0x800 - 2
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, ...]:
@@ -61,12 +63,10 @@ def _occurrences(shard: dict, window: int) -> pa.RecordBatch:
     """Where the recurring passages of a shard occur in its segments, given as their text and all places
     with that text, so that exact copies are searched once. All windows of a segment
     contain its anchor, so the first and the last that recur bound everything that does; only such
-    bounds become words of the automaton."""
+    bounds become words of an automaton. Its letters are the words of these passages, and one more for
+    all other words; passages with too many different words are spread over several automata."""
     words = find_words(pa.array(list(shard), pa.binary()), lower=False)
     copies = np.array([len(places) for places in shard.values()])
-    letters = np.unique(words.hash, return_inverse=True)[1].astype("<u4") + 1
-    letters[letters >= 0xD800] += 0x800
-    text = letters.tobytes().decode("utf-32-le")
     starts, owner = window_starts(words.first, window)
     which = np.unique(spans_hash(words.hash, starts, starts + window, seed=3), return_inverse=True)[1]
     recurs = np.bincount(which, copies[owner])[which] > 1
@@ -74,16 +74,26 @@ def _occurrences(shard: dict, window: int) -> pa.RecordBatch:
     edge = np.ones(len(owner) + 1, bool)
     edge[1:-1] = owner[1:] != owner[:-1]
     bounds = np.flatnonzero(edge[:-1] | edge[1:])
-    passages = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for at in starts[bounds[np.unique(which[bounds], return_index=True)[1]]].tolist():
-        passages.add_word(text[at:at + window])
-    found = []
-    if len(passages):
-        passages.make_automaton()
-        for places, a, b in zip(shard.values(), words.first.tolist(), words.first[1:].tolist()):
-            ends = [end for end, _ in passages.iter(text[a:b])]
+    passages = starts[bounds[np.unique(which[bounds], return_index=True)[1]]]
+    spans: dict[int, tuple[int, int]] = {}
+    step = max(1, LETTERS // window)
+    for some in (passages[i:i + step] for i in range(0, len(passages), step)):
+        known = np.unique(words.hash[some[:, None] + np.arange(window)])
+        at = np.minimum(np.searchsorted(known, words.hash), len(known) - 1)
+        letters = np.where(known[at] == words.hash, at + 2, 1).astype("<u4")
+        letters[letters >= 0xD800] += 0x800
+        text = letters.tobytes().decode("utf-32-le")
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for begin in some.tolist():
+            automaton.add_word(text[begin:begin + window])
+        automaton.make_automaton()
+        for segment, (a, b) in enumerate(zip(words.first.tolist(), words.first[1:].tolist())):
+            ends = [end for end, _ in automaton.iter(text[a:b])]
             if ends:
-                found += [(doc, key, first + ends[0] - window + 1, first + ends[-1] + 1) for doc, key, first in places]
+                low, high = spans.get(segment, (ends[0], ends[-1]))
+                spans[segment] = min(low, ends[0]), max(high, ends[-1])
+    every = list(shard.values())
+    found = [(doc, key, first + low - window + 1, first + high + 1) for segment, (low, high) in spans.items() for doc, key, first in every[segment]]
     types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
     return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(types)], ["doc", "text_key", "first", "last"])
 

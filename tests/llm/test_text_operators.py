@@ -109,6 +109,16 @@ def test_phrases_that_recur_are_removed(docs, texts, empty):
     assert phrase_dedup.without_recurring(empty).count() == 0
 
 
+def test_phrases_among_more_words_than_characters_exist(monkeypatch):
+    text = lambda numbers: " ".join(map(str, numbers)).encode()
+    shard = {text(range(1_200_000)): [(1, 0, 5)], text(range(7, 50)): [(2, 0, 0)], text([*range(90, 130), -1]): [(3, 0, 0), (4, 0, 2)]}
+    want = [(1, 0, 12, 135), (2, 0, 0, 43), (3, 0, 0, 41), (4, 0, 2, 43)]
+    found = lambda: sorted(tuple(r.values()) for r in phrase_dedup._occurrences(shard, 35).to_pylist())
+    assert found() == want
+    monkeypatch.setattr(phrase_dedup, "LETTERS", 70)
+    assert found() == want
+
+
 def test_long_byte_repeats_are_removed(docs, texts, empty):
     every = [(t or "").encode() for _, t in texts]
     want = [(i, bytes(uncovered(b, every, 100))) for (i, _), b in zip(texts, every)]
