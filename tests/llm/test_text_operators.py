@@ -222,3 +222,19 @@ def test_licence_notices(spark, empty):
                                   (4, " ".join(notice.split()[:20]))], "doc_id long, text string")
     assert {(r.doc_id, r.license) for r in licenses.find_notices(docs).collect()} == {(1, "MIT"), (2, "MIT")}
     assert licenses.find_notices(empty).count() == 0
+
+
+def test_licences_are_told_from_their_variants(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+           "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = licenses.NOTICES["BSD-3-Clause"][0]
+    cases = [("This project is licensed under the MIT License", "MIT"), (gnu.format("", "2"), "GPL-2.0"), (gnu.format("", "3"), "GPL-3.0"),
+             (gnu.format("Lesser ", "2.1"), "LGPL-2.1"), (gnu.format("Lesser ", "3"), "LGPL-3.0"), (bsd, "BSD-3-Clause"),
+             (bsd[:bsd.index("3. Neither")], "BSD-2-Clause"), (licenses.NOTICES["ISC"][0], "ISC"), (gnu.format("", "1"), None),
+             ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+             ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+             ("subject to the terms of the Mozilla Public License, v. 2.0. If a copy", "MPL-2.0"),
+             ("Licensed under the Apache License, Version 2.0.", "Apache-2.0")]
+    docs = spark.createDataFrame([(i, "some words before it. " + text + " and some after it") for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in licenses.find_notices(docs).collect())
+    assert found == [(i, name) for i, (_, name) in enumerate(cases) if name]
