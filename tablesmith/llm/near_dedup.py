@@ -2,8 +2,8 @@
 
 A document's MinHash signature, read from different starting points, gives several sorted
 orders (the trees of the forest). Documents whose signatures share a longer prefix in an order are
-more similar and stand closer together, so the depth at which neighbours meet adapts to how
-crowded their region is. The work goes in two passes:
+more similar and stand closer together. The work goes in two passes, of which only the first adapts
+to how crowded a region is; the regions of the second have a fixed depth:
 
 1. Neighbours in a few orders are compared. This links most of every group of copies with
    about one comparison per document and order, however large the group.
