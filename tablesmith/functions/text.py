@@ -15,6 +15,9 @@ NUMERIC_TEXT_PATTERN = r"^[0-9, ]*\.?[0-9, ]*\z"
 # A plain decimal or exponent number with an optional sign and surrounding white space.
 DECIMAL_NUMBER_PATTERN = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*\z"
 
+# Digits with an optional sign and surrounding white space.
+INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*\z"
+
 
 def is_numeric_text(c: Column) -> Column:
     """True when the text holds only digits, commas, spaces and at most one dot; NULL gives false."""
@@ -29,8 +32,7 @@ def number_from_text(c: Column) -> Column:
 
 def integer_from_text(c: Column, spark_type: str = "bigint") -> Column:
     """The text read as an integer, surrounding white space ignored, else NULL."""
-    return F.when(c.rlike(r"^\s*[+-]?[0-9]+\s*\z"),
-                  F.regexp_extract(c, r"^\s*([+-]?[0-9]+)\s*\z", 1).try_cast(spark_type))
+    return F.when(c.rlike(INTEGER_PATTERN), F.regexp_extract(c, INTEGER_PATTERN, 1).try_cast(spark_type))
 
 
 def utc_wall_clock(c: Column) -> Column:

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Specs stored with the jobs.
+SPEC_DIR = os.path.join(os.path.dirname(__file__), "specs")
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a data folder holding one ``<name>.parquet`` per table."""

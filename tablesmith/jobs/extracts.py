@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import combine, conform, linkage, quality, reshape, values
+from ..operators import combine, conform, linkage, quality, reshape, values, windows
 from ..plans.pipeline import run_spec
+from ..sources import files
+from ..sources.locations import output_path
 from .common import read
 
 KEY = ["source_system", "external_id"]
@@ -130,6 +132,37 @@ def dedupe_latest_source_records(spark: SparkSession, data_dir: str) -> DataFram
     return run_spec(extracts(spark, data_dir), LATEST_PER_KEY_SPEC)
 
 
+def source_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each source key over its loads: which field_1 and id it held, from when to when
+    and in how many rows. A value that comes back after a change starts a new version."""
+    runs = windows.value_runs(read(spark, data_dir, "source_loads"), KEY, "loaded_at", ["field_1", "id"],
+                              first_col="first_loaded_at", last_col="last_loaded_at")
+    return runs.select(*KEY, "version", "field_1", "id", "first_loaded_at", "last_loaded_at", "row_count")
+
+
+def check_extracts(rows: DataFrame, people: DataFrame) -> DataFrame:
+    """The extract rows with ``trapped`` (no person has the external id) and ``dup_flag`` (the key occurs
+    again). Both are found once per key; then the rows meet their key, NULL keys too."""
+    known = people.select(F.col("person_id").alias("_person")).distinct()
+    keys = (rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_rows"))
+            .join(known, F.col("external_id") == F.col("_person"), "left")
+            .select(*KEY, F.col("_person").isNull().alias("trapped"),
+                    ((F.col("_rows") > 1) & F.col("source_system").isNotNull() & F.col("external_id").isNotNull()).alias("dup_flag")))
+    return combine.join_null_safe(rows, keys, KEY, "inner").select(*rows.columns, "trapped", "dup_flag")
+
+
+def source_load_with_trap(spark: SparkSession, data_dir: str, table: str = "source_records_loaded",
+                          trap_table: str = "source_records_trapped") -> DataFrame:
+    """Load the extracts into a table, except for rows whose external id is no person's: these go to a trap
+    table, for repair. Returns all rows with their flags. The checked rows are staged once, for both writes and the result."""
+    stage = output_path(spark, "source_load_with_trap", data_dir)
+    files.sink_parquet(check_extracts(extracts(spark, data_dir), read(spark, data_dir, "people")), stage)
+    checked = spark.read.parquet(stage)
+    files.sink_table(checked.filter("NOT trapped"), table)
+    files.sink_table(checked.filter("trapped"), trap_table)
+    return checked
+
+
 # --- reference SQL (DuckDB dialect) stating what the jobs above return ----------------------
 
 DUPLICATE_KEYS_SQL = """
@@ -188,3 +221,18 @@ SELECT source_system, external_id, field_1, id, loaded_at FROM (
                                ORDER BY loaded_at DESC, field_1 DESC NULLS LAST, id DESC NULLS LAST) AS rn
   FROM source_records) WHERE rn = 1
 """
+SOURCE_KEY_HISTORY_SQL = """
+WITH o AS (
+  SELECT *, row_number() OVER k AS pos,
+         row_number() OVER k > 1 AND lag(field_1) OVER k IS NOT DISTINCT FROM field_1 AND lag(id) OVER k IS NOT DISTINCT FROM id AS same
+  FROM source_loads
+  WINDOW k AS (PARTITION BY source_system, external_id ORDER BY loaded_at NULLS FIRST, field_1 NULLS FIRST, id NULLS FIRST)),
+v AS (SELECT *, sum(CASE WHEN same THEN 0 ELSE 1 END) OVER (PARTITION BY source_system, external_id ORDER BY pos) AS version FROM o)
+SELECT source_system, external_id, version, field_1, id, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at, count(*) AS row_count
+FROM v GROUP BY source_system, external_id, version, field_1, id
+"""
+SOURCE_LOAD_WITH_TRAP_SQL = """
+SELECT s.*, NOT EXISTS (SELECT 1 FROM people p WHERE p.person_id = s.external_id) AS trapped,
+       source_system IS NOT NULL AND external_id IS NOT NULL AND count(*) OVER (PARTITION BY source_system, external_id) > 1 AS dup_flag
+FROM source_records s
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import columns, nested
+from ..operators import columns, nested, ordering
 from ..sources import files
 from ..sources.locations import output_path
 from ..streaming.files import append_new, stream_table
@@ -72,6 +72,33 @@ def filing_stream_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_new(unpivot_filing_fields(stream_table(spark, f"{data_dir}/filing_lines.parquet")), f"{base}/data", f"{base}/checkpoint")
 
 
+# What the owner register reads from a filing.
+OWNER_SCHEMA = ("STRUCT<company_number: STRING, data: STRUCT<ceased_on: STRING, kind: STRING, links: STRUCT<self: STRING>, name: STRING, "
+                "nationality: STRING, natures_of_control: ARRAY<STRING>, notified_on: STRING>>")
+
+
+def current_owners(lines: DataFrame) -> DataFrame:
+    """The owners that each company has now, with the details of each owner's latest filing.
+
+    An owner is a company number with the owner's link; filings without either are left out, and so are
+    owners whose latest filing says that they ceased. Only the latest filing of each owner is shuffled per task."""
+    filing = nested.json_struct(F.col("payload"), OWNER_SCHEMA)
+    parsed = lines.select("line_id", "received_at", filing.alias("f"))
+    flat = parsed.select("line_id", "received_at", "f.company_number", F.col("f.data.links.self").alias("owner_link"),
+                         *[f"f.data.{c}" for c in ["name", "kind", "nationality", "notified_on", "natures_of_control", "ceased_on"]])
+    owned = flat.filter("company_number IS NOT NULL AND owner_link IS NOT NULL")
+    latest = ordering.latest_per_key(owned, ["company_number", "owner_link"], ["received_at", "line_id"])
+    natures = F.array_sort(F.array_distinct(F.filter("natures_of_control", lambda x: x.isNotNull())))
+    return latest.filter("ceased_on IS NULL").select(
+        "company_number", "owner_link", "name", "kind", "nationality", "notified_on",
+        F.coalesce(natures, F.array().cast("array<string>")).alias("natures_of_control"), "received_at")
+
+
+def company_owner_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register of current owners per company, from raw filings."""
+    return current_owners(filings(spark, data_dir))
+
+
 # --- reference SQL (DuckDB dialect) stating what the jobs above return ----------------------
 
 _TEXT = "CASE json_type(payload, '{p}') WHEN 'VARCHAR' THEN payload->>'{p}' WHEN 'NULL' THEN NULL " \
@@ -105,3 +132,14 @@ SELECT line_id, received_at, j->>'$.company_number' AS company_number, k AS key_
        j->>('$.data.' || k) AS value
 FROM p, (VALUES ('kind'), ('name'), ('nationality'), ('notified_on')) t(k)
 """
+COMPANY_OWNER_REGISTER_SQL = """
+WITH f AS (SELECT *, payload->'$.data' AS data FROM filing_lines WHERE json_valid(payload)),
+o AS (
+  SELECT *, payload->>'$.company_number' AS company_number, data->>'$.links.self' AS owner_link FROM f
+  WHERE company_number IS NOT NULL AND owner_link IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY company_number, owner_link ORDER BY received_at DESC NULLS LAST, line_id DESC) = 1)
+SELECT company_number, owner_link, data->>'$.name' AS name, data->>'$.kind' AS kind, data->>'$.nationality' AS nationality,
+       data->>'$.notified_on' AS notified_on,
+       coalesce(list_sort(list_distinct(CAST(data->'$.natures_of_control' AS VARCHAR[]))), []) AS natures_of_control, received_at
+FROM o WHERE data->>'$.ceased_on' IS NULL
+"""

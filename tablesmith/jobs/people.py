@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import columns, combine, conform, filters, nested, quality, reshape, values
+from ..functions.text import integer_from_text
+from ..operators import columns, combine, conform, filters, merging, nested, quality, reshape, values
+from ..plans.pipeline import run_stored_job
 from ..sources import files
 from ..sources.locations import output_path
 from ..names import case_sensitive, distinct_case_schema, keep_case
-from .common import read
+from .common import SPEC_DIR, read
 
 
 def people(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +194,44 @@ def people_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(~is_new, changed).alias("changed_fields"))
 
 
+# What a re-extract carries over into people, as SQL over its drifted columns (age is text there).
+CARRIED = {"firstName": "firstName", "lastName": "lastName", "gender": "gender", "location": "Location", "salary": "salary",
+           "tax_ref": "tax_ref", "address": "address", "phoneNumbers": "phoneNumbers", "updated_at": "extracted_at"}
+
+
+def updates_as_people(extract: DataFrame) -> DataFrame:
+    """The re-extract's values under the names and types of people; an age that is no whole number is NULL."""
+    return extract.select("person_id", integer_from_text(F.col("age")).alias("age"),
+                          *[F.col(source).alias(name) for name, source in CARRIED.items()])
+
+
+def people_merge_updates(spark: SparkSession, data_dir: str, table: str = "people_merged") -> DataFrame:
+    """People after the re-extract was merged in, saved as a managed table: changed persons take the
+    re-extract's values and time, new ones are added, all others stay as they are."""
+    merged = merging.upsert(people(spark, data_dir), updates_as_people(updates(spark, data_dir)), ["person_id"], ["updated_at"])
+    files.sink_table(merged, table)
+    return spark.table(table)
+
+
+IDENTITY = columns.select_reusable(["person_id", "lastName", "firstName", "tax_ref"])
+
+
+def select_reusable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is who in people and in the re-extract: one selection, applied to both tables."""
+    tables = {"people": people(spark, data_dir), "people_updates": updates(spark, data_dir)}
+    parts = [df.transform(IDENTITY).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
+    return parts[0].unionAll(parts[1])
+
+
+PEOPLE_WITH_EXTRACTS_FILE = os.path.join(SPEC_DIR, "people_with_extracts.json")
+
+
+def people_with_extracts(spark: SparkSession, inputs: dict[str, str]) -> DataFrame:
+    """The distinct persons, old or updated, that a source system knows: a stored job over files of three
+    formats. ``inputs`` gives the paths of ``people``, ``people_updates`` and ``source_records``."""
+    return run_stored_job(spark, PEOPLE_WITH_EXTRACTS_FILE, inputs)
+
+
 # --- reference SQL (DuckDB dialect) stating what the jobs above return ----------------------
 
 ROWS_POSITIVE_SQL = "SELECT person_id, salary FROM people WHERE salary > 0"
@@ -299,3 +341,27 @@ SELECT person_id,
        CASE WHEN NOT is_new THEN diffs END AS changed_fields
 FROM cmp
 """
+PEOPLE_MERGE_UPDATES_SQL = r"""
+WITH u AS (
+  SELECT DISTINCT ON (person_id) *, CASE WHEN regexp_full_match(age, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(age) AS BIGINT) END AS age_number
+  FROM people_updates),
+m AS (
+  SELECT p, u, u.person_id IS NOT NULL AND (p.person_id IS NULL
+      OR p.firstName IS DISTINCT FROM u.firstName OR p.lastName IS DISTINCT FROM u.lastName OR p.gender IS DISTINCT FROM u.gender
+      OR p.age IS DISTINCT FROM u.age_number OR p.location IS DISTINCT FROM u.Location OR p.salary IS DISTINCT FROM u.salary
+      OR p.tax_ref IS DISTINCT FROM u.tax_ref OR p.address IS DISTINCT FROM u.address
+      OR p.phoneNumbers IS DISTINCT FROM u.phoneNumbers) AS takes
+  FROM people p FULL JOIN u ON p.person_id = u.person_id)
+SELECT coalesce(p.person_id, u.person_id) AS person_id, CASE WHEN takes THEN u.firstName ELSE p.firstName END AS firstName, p.middleName,
+       CASE WHEN takes THEN u.lastName ELSE p.lastName END AS lastName, CASE WHEN takes THEN u.gender ELSE p.gender END AS gender,
+       CASE WHEN takes THEN u.age_number ELSE p.age END AS age, CASE WHEN takes THEN u.Location ELSE p.location END AS location,
+       CASE WHEN takes THEN u.salary ELSE p.salary END AS salary, CASE WHEN takes THEN u.tax_ref ELSE p.tax_ref END AS tax_ref,
+       CASE WHEN takes THEN u.address ELSE p.address END AS address,
+       CASE WHEN takes THEN u.phoneNumbers ELSE p.phoneNumbers END AS phoneNumbers, p.attributes,
+       CASE WHEN takes THEN u.extracted_at ELSE p.updated_at END AS updated_at
+FROM m
+"""
+SELECT_REUSABLE_SQL = """
+SELECT 'people' AS table_name, person_id, lastName, firstName, tax_ref FROM people
+UNION ALL SELECT 'people_updates', person_id, lastName, firstName, tax_ref FROM people_updates
+"""

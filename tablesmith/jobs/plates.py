@@ -12,16 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import is_numeric_text, parse_utc_timestamp_any
+from ..functions.text import is_numeric_text, number_from_text, parse_utc_timestamp_any
 from ..names import keep_case
 from ..operators import columns, combine, conform, filters, nested, quality, values, windows
 from ..plans.pipeline import StepRegistry, load_spec, run_spec
 from ..sources import files
 from ..sources.locations import output_path
 from ..streaming.files import append_new, stream_table
-from .common import read
+from .common import SPEC_DIR, read
 
-SPEC_DIR = os.path.join(os.path.dirname(__file__), "specs")
 
 # Columns of the plate domain that conform_types converts, in output order.
 CONFORMED_COLUMNS = ["read_id", "well_number", "read_time_text", "signal_rfu", "od_600", "temp_c",
@@ -424,6 +423,56 @@ def plate_stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_new(stream_validate_reads(stream_table(spark, f"{data_dir}/plate_reads.parquet")), f"{base}/data", f"{base}/checkpoint")
 
 
+# The instrument reading of each assay type, and the image-analysis metrics, that a well profile averages.
+ASSAY_READINGS = {"absorbance": "od_600", "fluorescence": "signal_rfu", "luminescence": "signal_rfu", "temperature": "temp_c"}
+PROFILE_METRICS = ["cell_count", "viability_pct"]
+WELL = ["plate_id", "well_number"]
+
+
+def well_profile(reads: DataFrame, well_metrics: DataFrame) -> DataFrame:
+    """One row per plate well found in either table: the mean reading of each assay type beside the mean
+    metrics. Re-delivered rows count once, NULL and NaN do not count, and a NULL well number is a well like any other.
+
+    Each table is averaged on its own first, so the join meets one row per well and side."""
+    def mean_where(name_column, name, value):
+        return F.avg(F.when((F.col(name_column) == name) & ~F.isnan(value), value)).alias(name)
+
+    read_once = reads.select("read_id", *WELL, F.lower("assay_type").alias("assay"), *sorted(set(ASSAY_READINGS.values()))).distinct()
+    readings = read_once.groupBy(*WELL).agg(*[mean_where("assay", a, F.col(c)) for a, c in ASSAY_READINGS.items()])
+    metric_once = well_metrics.select("metric_id", *WELL, F.lower(F.trim("key_column")).alias("metric"),
+                                      number_from_text(F.col("value")).alias("number")).distinct()
+    averages = metric_once.groupBy(*WELL).agg(*[mean_where("metric", m, F.col("number")) for m in PROFILE_METRICS])
+    return combine.join_null_safe(readings, averages, WELL, "full")
+
+
+def well_assay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysis-ready plate wells: mean reading per assay type and mean image metrics."""
+    return well_profile(plates(spark, data_dir), read(spark, data_dir, "well_metrics"))
+
+
+# Well labels on a plate of 16 rows by 24 columns: A01 to P24, numbered row by row from 1.
+WELL_LABEL = r"^ *([A-Pa-p])(0[1-9]|1[0-9]|2[0-4]) *\z"
+
+
+def repair_plate_table(spark: SparkSession, table: str) -> DataFrame:
+    """Repair a saved table of plate reads under its own name, and return it.
+
+    Each read stays once; well labels lose spaces and lower case; a missing label is filled from the well
+    number and a missing number from the label. Other wells stay, even where label and number disagree.
+    The old rows stay readable until the repaired table is complete. A second run changes nothing."""
+    reads = spark.table(table)
+    tidy = F.when(F.col("well").rlike(WELL_LABEL), F.upper(F.trim("well"))).otherwise(F.col("well"))
+    place = F.col("well_number") - 1
+    label = F.when(F.col("well_number").between(1, 384),
+                   F.concat(F.char((F.floor(place / 24) + 65).cast("int")), F.lpad((place % 24 + 1).cast("string"), 2, "0")))
+    well = F.coalesce(tidy, label)
+    row, col = F.regexp_extract(well, WELL_LABEL, 1), F.regexp_extract(well, WELL_LABEL, 2)
+    number = F.coalesce("well_number", F.when(well.rlike(WELL_LABEL), (F.ascii(row) - 65) * 24 + col.try_cast("int")))
+    repaired = reads.dropDuplicates(["read_id"]).withColumns({"well": well, "well_number": number.cast("int")})
+    files.sink_table(repaired, table)
+    return spark.table(table)
+
+
 # --- reference SQL (DuckDB dialect) stating what the jobs above return ----------------------
 
 _NUMBER_RE = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
@@ -600,3 +649,21 @@ SELECT read_id, conc_nm, coalesce(regexp_full_match(conc_nm, '{_NUMERIC_TEXT_RE}
          AS read_time_ts
 FROM plate_reads
 """
+WELL_ASSAY_PROFILE_SQL = f"""
+WITH r AS (
+  SELECT plate_id, well_number, avg(od_600) FILTER (WHERE assay = 'absorbance' AND NOT isnan(od_600)) AS absorbance,
+         avg(signal_rfu) FILTER (WHERE assay = 'fluorescence' AND NOT isnan(signal_rfu)) AS fluorescence,
+         avg(signal_rfu) FILTER (WHERE assay = 'luminescence' AND NOT isnan(signal_rfu)) AS luminescence,
+         avg(temp_c) FILTER (WHERE assay = 'temperature' AND NOT isnan(temp_c)) AS temperature
+  FROM (SELECT DISTINCT ON (read_id) *, lower(assay_type) AS assay FROM plate_reads) GROUP BY ALL),
+m AS (
+  SELECT plate_id, well_number, avg(number) FILTER (WHERE metric = 'cell_count') AS cell_count,
+         avg(number) FILTER (WHERE metric = 'viability_pct') AS viability_pct
+  FROM (SELECT DISTINCT ON (metric_id) *, lower(trim(key_column, ' ')) AS metric,
+               CASE WHEN regexp_full_match(value, '{_NUMBER_RE}') THEN CAST(trim(value) AS DOUBLE) END AS number FROM well_metrics)
+  GROUP BY ALL),
+w AS (SELECT plate_id, well_number FROM r UNION SELECT plate_id, well_number FROM m)
+SELECT w.plate_id, w.well_number, absorbance, fluorescence, luminescence, temperature, cell_count, viability_pct
+FROM w LEFT JOIN r ON w.plate_id IS NOT DISTINCT FROM r.plate_id AND w.well_number IS NOT DISTINCT FROM r.well_number
+LEFT JOIN m ON w.plate_id IS NOT DISTINCT FROM m.plate_id AND w.well_number IS NOT DISTINCT FROM m.well_number
+"""

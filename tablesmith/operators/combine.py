@@ -164,6 +164,25 @@ def join_any_key(left: DataFrame, right: DataFrame, left_keys, right_keys,
     return reduce(DataFrame.unionAll, padded)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "full") -> DataFrame:
+    """Join on keys of the same names in both tables, NULL matching NULL. The keys come first, once,
+    from whichever side has the row, then the other columns of both sides. Semi and anti joins
+    return the left columns only."""
+    names, _ = _key_pairs(left, right, keys, keys, "join_null_safe")
+    kind = join_kind(how)
+    lrest, rrest = [[c for c in d.columns if c not in names] for d in (left, right)]
+    shared = sorted(set(lrest) & set(rrest))
+    if shared and kind not in ("semi", "anti"):
+        raise StepError("join_null_safe", "columns of both tables that are no keys", shared)
+    l, r = left.alias("l"), right.alias("r")
+    cond = reduce(operator.and_, [F.col("l." + _q(k)).eqNullSafe(F.col("r." + _q(k))) for k in names])
+    joined = l.join(r, cond, kind)
+    if kind in ("semi", "anti"):
+        return joined
+    return joined.select(*[F.coalesce(F.col("l." + _q(k)), F.col("r." + _q(k))).alias(k) for k in names],
+                         *[F.col("l." + _q(c)) for c in lrest], *[F.col("r." + _q(c)) for c in rrest])
+
+
 def _lookup_rows(lookup: DataFrame, ref_index, step_column: str = "step") -> DataFrame:
     return lookup.filter(column(step_column) == F.lit(ref_index))
 

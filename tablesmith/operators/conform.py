@@ -11,13 +11,15 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..errors import StepError
-from ..functions.text import as_text, integer_from_text, number_from_text, parse_utc_timestamp_any
+from ..functions.text import (DECIMAL_NUMBER_PATTERN, INTEGER_PATTERN, as_text, integer_from_text, number_from_text,
+                              parse_utc_timestamp_any)
 from ..names import as_names, column
+from ..sources import files
 from ..tracing import reads_data
 
 # Catalog type names and the Spark types they stand for.
@@ -43,21 +45,23 @@ INVENTORY_SCHEMA = T.StructType([
 ])
 
 
-def catalog_entries(catalog: DataFrame, domain: str) -> list[tuple[int, str, str]]:
-    """``(sequence, variable_name, datatype)`` of one domain, by sequence (copies collapse)."""
+def catalog_rows(catalog: DataFrame, domain: str) -> list[tuple[int, str, str]]:
+    """All distinct ``(sequence, variable_name, datatype)`` of one domain, by sequence."""
     reads_data()
     rows = (catalog.filter(F.col("domain_prefix") == F.lit(domain))
             .select("sequence", "variable_name", "datatype").distinct()
             .limit(CATALOG_MAX_ROWS + 1).collect())
     if len(rows) > CATALOG_MAX_ROWS:
         raise StepError("catalog", f"domain {domain!r} has more than {CATALOG_MAX_ROWS} entries")
-    seen, out = set(), []
-    for r in sorted(rows, key=lambda r: (r["sequence"], r["variable_name"])):
-        if r["variable_name"] in seen:
-            continue
-        seen.add(r["variable_name"])
-        out.append((r["sequence"], r["variable_name"], r["datatype"]))
-    return out
+    return sorted((tuple(r) for r in rows), key=lambda r: (r[0], r[1], str(r[2])))
+
+
+def catalog_entries(catalog: DataFrame, domain: str) -> list[tuple[int, str, str]]:
+    """``(sequence, variable_name, datatype)`` of one domain, by sequence; the first entry of a name counts."""
+    first = {}
+    for row in catalog_rows(catalog, domain):
+        first.setdefault(row[1], row)
+    return list(first.values())
 
 
 def catalog_type(name: str, datatype: str | None) -> str:
@@ -68,10 +72,34 @@ def catalog_type(name: str, datatype: str | None) -> str:
     return spark_type
 
 
-def read_schema(catalog: DataFrame, domain: str) -> T.StructType:
-    """The domain's columns by sequence with their catalog types, as the schema of a typed read."""
-    return T.StructType([T.StructField(name, T._parse_datatype_string(catalog_type(name, dt)))
-                         for _, name, dt in catalog_entries(catalog, domain)])
+def read_schema(catalog: DataFrame, domain: str, columns: Iterable[str] | None = None) -> T.StructType:
+    """The schema of a typed read: the domain's columns by sequence, or the listed columns in their
+    order, with their catalog types. Listed columns that are not in the catalog are text."""
+    types = {name: catalog_type(name, dt) for _, name, dt in catalog_entries(catalog, domain)}
+    names = as_names(columns) if columns is not None else list(types)
+    return T.StructType([T.StructField(n, T._parse_datatype_string(types.get(n, "string"))) for n in names])
+
+
+# How a CSV file writes the doubles that have no digits.
+SPECIAL_NUMBERS = ["NaN", "Infinity", "-Infinity"]
+
+
+def scan_csv_catalogued(spark: SparkSession, path: str, catalog: DataFrame, domain: str, **options) -> DataFrame:
+    """A headed CSV read with the types of the catalog, columns in file order.
+
+    Every field is read as text first and then converted on its own, by the rules of :func:`convert`.
+    So a field that does not convert is NULL and the other fields of its row stay, spaces around
+    numbers do no harm, and a column may mix both forms of dates. Columns that the catalog lacks are text.
+    """
+    text = files.scan_csv(spark, path, **options)
+    out = []
+    for field in read_schema(catalog, domain, text.columns):
+        c, target = column(field.name), field.dataType.simpleString()
+        value = convert(c, T.StringType(), target)
+        if target in ("double", "float"):
+            value = F.coalesce(value, F.when(c.isin(SPECIAL_NUMBERS), c.try_cast(target)))
+        out.append(value.alias(field.name))
+    return text.select(*out)
 
 
 def convert(c: Column, source: T.DataType, target: str) -> Column:
@@ -94,6 +122,49 @@ def convert(c: Column, source: T.DataType, target: str) -> Column:
     return c.try_cast(target)
 
 
+def converts(c: Column, source: T.DataType, datatype: str | None) -> Column | None:
+    """Whether a value fits a catalog type name; None for an unknown name. Only text can fail: it must be digits with an
+    optional sign for whole numbers, decimal or exponent notation for other numbers (both with spaces
+    around them ignored) and an existing date or time for ``Datetime``. NULL gives NULL."""
+    target = CATALOG_TYPES.get("Unknown" if datatype is None else datatype)
+    if target is None:
+        return None
+    if not isinstance(source, T.StringType) or target == "string":
+        return F.when(c.isNotNull(), F.lit(True))
+    if target == "bigint":
+        return c.rlike(INTEGER_PATTERN)
+    if target in ("double", "float"):
+        return c.rlike(DECIMAL_NUMBER_PATTERN)
+    return F.when(c.isNotNull(), convert(c, source, target).isNotNull())
+
+
+REPORT_SCHEMA = ("sequence int, variable_name string, datatype string, present boolean, null_count bigint, failed_count bigint")
+
+
+def conformance_report(df: DataFrame, catalog: DataFrame, domain: str) -> DataFrame:
+    """What a load of ``df`` under the catalog would meet: one row per catalog row of the domain.
+
+    ``present`` says whether the table has a column of exactly that name, ``null_count`` how many rows
+    hold NULL there, and ``failed_count`` how many values do not fit the catalogued type (NULL for
+    an unknown type name). All columns are counted by one aggregate over one scan.
+    """
+    types = {f.name: f.dataType for f in df.schema}
+    names = [f.name for f in T._parse_datatype_string(REPORT_SCHEMA)]
+    counts, rows = [], []
+    for i, (sequence, name, datatype) in enumerate(catalog_rows(catalog, domain)):
+        nulls = failed = F.lit(None).cast("bigint")
+        if name in types:
+            fits = converts(column(name), types[name], datatype)
+            counts += [F.count_if(column(name).isNull()).alias(f"n{i}"),
+                       (F.count_if(~fits) if fits is not None else F.max(F.lit(None).cast("bigint"))).alias(f"f{i}")]
+            nulls, failed = F.col(f"n{i}"), F.col(f"f{i}")
+        row = [F.lit(sequence).cast("int"), F.lit(name), F.lit(datatype).cast("string"), F.lit(name in types), nulls, failed]
+        rows.append(F.struct(*[c.alias(n) for c, n in zip(row, names)]))
+    if not rows:
+        return df.sparkSession.createDataFrame([], REPORT_SCHEMA)
+    return df.agg(F.count(F.lit(1)).alias("n"), *counts).select(F.inline(F.array(*rows)))
+
+
 def _domain_types(df_columns: Iterable[str], entries) -> dict[str, str]:
     return {name: catalog_type(name, dt) for _, name, dt in entries}
 

@@ -1,4 +1,4 @@
-"""Pruning for top-k reports over distinct rows.
+"""The latest row of each key, and pruning for top-k reports over distinct rows.
 
 ``orderBy(...).limit(k)`` runs as a per-partition top-k followed by a small
 merge, but top-k over *distinct* rows needs duplicates removed first, and a
@@ -15,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..errors import MissingColumnsError, StepError
+from ..names import absent, as_names, column, fresh_name
 
 
 def keep_top_distinct(df: DataFrame, k: int, order: Iterable) -> DataFrame:
@@ -71,3 +73,17 @@ def keep_top_distinct(df: DataFrame, k: int, order: Iterable) -> DataFrame:
             yield from best.to_batches()
 
     return df.mapInArrow(prune, df.schema)
+
+
+def latest_per_key(df: DataFrame, keys: Iterable[str], order: Iterable[str]) -> DataFrame:
+    """The whole row with the greatest ``order`` values (NULL below any value) of each key; NULL
+    is a key like any other. One partially aggregated maximum, so a key with very many rows
+    costs one row a task. Rows that tie in ``order`` should be copies: one of them is taken."""
+    keys, order = as_names(keys), as_names(order)
+    missing = absent(df, keys + order)
+    if missing:
+        raise MissingColumnsError("latest_per_key", missing)
+    latest = fresh_name(df, "_latest")
+    row = F.struct(*[column(c) for c in df.columns if c not in keys])
+    best = df.groupBy(*[column(k) for k in keys]).agg(F.max_by(row, F.struct(*[column(o) for o in order])).alias(latest))
+    return best.select(*[column(c) if c in keys else column(latest).getField(c).alias(c) for c in df.columns])

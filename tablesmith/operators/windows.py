@@ -2,9 +2,9 @@
 
 ``window_column`` applies one Spark window function over ``partitionBy/orderBy``.
 Spark evaluates a window partition inside one task, so a very hot partition key
-becomes one long task; :func:`rank_desc_skew_safe` and :func:`running_total_skew_safe`
-compute the same values by range-partitioning the ordered keys, so a hot group is
-split over many tasks.
+becomes one long task; :func:`rank_desc`, :func:`running_total`, :func:`previous_value`,
+:func:`window_rows` and :func:`value_runs` range-partition the ordered keys instead, so a hot
+group is split over many tasks.
 """
 
 from __future__ import annotations
@@ -275,3 +275,40 @@ def window_rows(df: DataFrame, out_col: str, value_col: str, fn: str, group_cols
     value = F.call_function(fn, column(value_col))
     evaluated = own.unionByName(halo).select("*", value.over(frame_w).alias(out_col))
     return evaluated.filter(~F.col("_halo")).select(*[column(c) for c in df.columns], column(out_col))
+
+
+def value_runs(df: DataFrame, group_cols: list[str], order_col: str, value_cols: list[str], number_col: str = "version",
+               first_col: str = "first_seen", last_col: str = "last_seen", count_col: str = "row_count",
+               partitions: int | None = None) -> DataFrame:
+    """The runs of equal values in each group: one row per longest stretch of consecutive rows that
+    hold the same ``value_cols`` (NULL equals NULL), without putting a whole group into one task.
+
+    Rows are ordered by ``order_col``, then by the values, ascending with NULL first. Each run has its
+    number within the group (from 1), the ``order_col`` of its first and last row, and its row count.
+    Runs are found within each range of the ordered rows; a run that goes on in the next range is
+    joined there through a table with one row per range and group.
+    """
+    groups, values = list(group_cols), list(value_cols)
+    keys = groups + [order_col] + values
+    missing = [c for c in keys if c not in df.columns]
+    if missing:
+        raise MissingColumnsError("value_runs", missing)
+    counts = df.groupBy(*[column(k) for k in keys]).agg(F.count(F.lit(1)).alias("_cnt"))
+    sort = [column(c).asc_nulls_first() for c in [order_col] + values]
+    tagged = _range_tagged(counts, [column(g).asc_nulls_first() for g in groups] + sort, partitions)
+    local_w = Window.partitionBy("_pid", *[column(g) for g in groups]).orderBy(*sort)
+    value = F.struct(*[column(v) for v in values])
+    marked = tagged.select("*", F.when(~value.eqNullSafe(F.lag(value).over(local_w)), 1).otherwise(0).alias("_starts"))
+    local = marked.select("*", F.sum("_starts").over(local_w.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"))
+    ranges = local.groupBy("_pid", *[column(g) for g in groups]).agg(
+        F.max("_run").alias("_runs"), F.min_by(value, "_run").alias("_first"), F.max_by(value, "_run").alias("_last"))
+    before_w = Window.partitionBy(*[column(g) for g in groups]).orderBy("_pid")
+    joined = ranges.select("*", F.when(F.col("_first").eqNullSafe(F.lag("_last").over(before_w)), 1).otherwise(0).alias("_goes_on"))
+    so_far = F.sum(F.col("_runs") - F.col("_goes_on")).over(before_w.rowsBetween(Window.unboundedPreceding, 0))
+    offsets = joined.select("_pid", *[column(g) for g in groups], (so_far - F.col("_runs")).alias("_offset"))
+    numbered = _attach(local, offsets, ["_pid"] + groups, ["_offset"])
+    when = column(order_col)
+    return (numbered.groupBy(*[column(g) for g in groups], (F.col("_run") + F.col("_offset")).alias(number_col),
+                             *[column(v) for v in values])
+            .agg(F.when(F.count(when) == F.count(F.lit(1)), F.min(when)).alias(first_col), F.max(when).alias(last_col),
+                 F.sum("_cnt").alias(count_col)))

@@ -32,11 +32,7 @@ def _read(spark: SparkSession, path: str, fmt: str | None) -> DataFrame:
     else:
         endings = [e for e in path.rstrip("/").rsplit("/", 1)[-1].lower().split(".") if e not in COMPRESSIONS]
         kind = endings[-1] if endings and endings[-1] in FORMATS else fmt
-    if kind == "csv":
-        return files.scan_csv(spark, path, infer_schema=True)
-    if kind == "json":
-        return files.scan_json(spark, path, multi_line=False)
-    return files.scan_parquet(spark, path)
+    return files.scan_format(spark, path, kind or "parquet")
 
 
 def _named(item: str) -> tuple[str, str]:

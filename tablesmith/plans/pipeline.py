@@ -18,8 +18,8 @@ Parameters that expect a table may name one: the name is looked up in the
 ``tables`` passed to :func:`run_spec`, else read with ``spark.table``. That holds for native
 steps such as ``unionByName``, ``exceptAll`` and ``join`` too, and for lists of tables.
 
-The whole spec is checked before any Spark job runs: first functions and parameters,
-then columns, by building the plan of all steps without reading data. A step whose columns
+The whole spec is checked before any Spark job runs: first functions, parameters and the names of
+tables in all steps, then columns, by building the plan of all steps without reading data. A step whose columns
 depend on data (a pivot or map keys to be discovered) or that is not known to only build a plan (a
 registered function, an action) ends that check; columns of later steps are checked when they are reached. With ``on_error="report"`` a failing step stops the run and a
 one-row table ``(function_called, error_message)`` is returned instead.
@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 from ..errors import SpecError, StepError
 from ..functions.sql import register_sql_functions
 from ..operators import columns, combine, conform, filters, nested, ordering, quality, reshape, values, windows
+from ..sources import files
 from ..tracing import NeedsData, no_jobs
 
 
@@ -215,6 +216,25 @@ def validate_spec(spec: Sequence[Mapping], registry: StepRegistry | None = None)
             raise SpecError(name, f"step {i + 1}: parameters do not fit: {exc}") from exc
 
 
+def named_tables(spec: Sequence[Mapping], registry: StepRegistry | None = None) -> list[tuple[int, str]]:
+    """The tables that steps name, as ``(position of the step from 0, table name)``."""
+    reg, found = registry or default_registry, []
+    for i, step in enumerate(spec):
+        name = step["function"]
+        fn = reg.get(name) or getattr(DataFrame, name, None) or getattr(GroupedData, name)
+        if callable(fn):
+            _with_tables(fn, *_call_args(step.get("params")), lambda t, i=i: found.append((i, t)))
+    return found
+
+
+def check_tables(spark: SparkSession, spec: Sequence[Mapping], known: Iterable[str], registry: StepRegistry | None = None) -> None:
+    """Raise when any step names a table that is neither ``known`` nor in the catalog. Starts no job."""
+    known = set(known)
+    for i, table in named_tables(spec, registry):
+        if table not in known and not spark.catalog.tableExists(table):
+            raise SpecError(spec[i]["function"], f"step {i + 1}: unknown table {table!r}")
+
+
 def error_report(spark: SparkSession, function_called: str, error_message: str) -> DataFrame:
     """The one-row error table ``(function_called, error_message)``."""
     schema = T.StructType([T.StructField("function_called", T.StringType()),
@@ -234,6 +254,12 @@ def run_spec(df: DataFrame, spec: Sequence[Mapping], tables: Mapping[str, DataFr
     spark = df.sparkSession
     register_sql_functions(spark)
     named = dict(tables or {})
+    try:
+        check_tables(spark, spec, named, reg)
+    except SpecError as exc:
+        if on_error == "report":
+            return error_report(spark, exc.step, str(exc))
+        raise
     current: Any = df
     for check_only in (True, False):
         current = df
@@ -267,3 +293,26 @@ def run_spec_file(df: DataFrame, path: str, tables: Mapping[str, DataFrame] | No
                   registry: StepRegistry | None = None, on_error: str = "raise"):
     """Load a JSON spec file and run it with :func:`run_spec`."""
     return run_spec(df, load_spec(path), tables, registry, on_error)
+
+
+def run_stored_job(spark: SparkSession, path: str, inputs: Mapping[str, str], registry: StepRegistry | None = None) -> DataFrame:
+    """Run a job stored as JSON: its inputs with their formats, the input it starts from, and its steps.
+
+        {"inputs": {"people": {"format": "csv", "schema": "person_id BIGINT", "options": {}}, ...},
+         "start": "people",
+         "steps": [{"function": "unionByName", "params": {"other": "updates"}}, ...]}
+
+    ``inputs`` gives the path of each input. Missing paths and unknown table names in any step are
+    reported before a file is opened.
+    """
+    with open(path, encoding="utf-8") as fh:
+        job = json.load(fh)
+    declared = job["inputs"]
+    lost = sorted({*declared, job["start"]} - set(inputs))
+    if lost:
+        raise SpecError("inputs", f"no path for {', '.join(lost)}")
+    validate_spec(job["steps"], registry)
+    check_tables(spark, job["steps"], declared, registry)
+    tables = {name: files.scan_format(spark, inputs[name], how.get("format", "parquet"), how.get("schema"), **how.get("options", {}))
+              for name, how in declared.items()}
+    return run_spec(tables[job["start"]], job["steps"], tables, registry)

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..errors import StepError
 from ..tracing import reads_data
 
 # Read options that keep an unquoted empty field (NULL) apart from a quoted empty field
@@ -49,6 +50,18 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def scan_format(spark: SparkSession, path: str, fmt: str, schema: T.StructType | str | None = None, **options) -> DataFrame:
+    """An input of a named format: ``parquet``, ``csv`` (with a header line) or ``json`` (JSON lines), the last
+    two also compressed. Without a schema the types of CSV and JSON are inferred from all rows."""
+    if fmt == "csv":
+        return scan_csv_typed(spark, path, schema, **options) if schema else scan_csv(spark, path, infer_schema=True, **options)
+    if fmt == "json":
+        return scan_json(spark, path, multi_line=False, schema=schema, **options)
+    if fmt == "parquet":
+        return scan_parquet(spark, path)
+    raise StepError("scan_format", f"unknown format {fmt!r}")
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """A catalog table or view by name."""
     return spark.table(name)
@@ -74,7 +87,11 @@ def sink_csv(df: DataFrame, path: str, **options) -> None:
 
 
 def sink_table(df: DataFrame, name: str) -> None:
-    """Drop and rewrite a managed table.
+    """Write a managed table, replacing the one of that name if there is one.
+
+    The rows go to a staging table first, which then takes the name. So ``df`` may read the
+    very table it replaces, and a write that fails leaves the old table as it was. The old
+    table is dropped last, once the new one can be read by its name.
 
     If the catalog does not know the table but its managed folder still holds files
     (left by a session whose catalog was not persistent), Spark refuses to create
@@ -84,15 +101,41 @@ def sink_table(df: DataFrame, name: str) -> None:
     """
     reads_data()
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {table_ident(name)}")
+    target = name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+    run = uuid.uuid4().hex[:12]
+    staging, old = f"{target}__new_{run}", f"{target}__old_{run}"
+    try:
+        df.write.saveAsTable(table_ident(staging))
+        replaces = spark.catalog.tableExists(table_ident(target))
+        if replaces:
+            _rename_table(spark, target, old)
+        try:
+            _take_name(spark, staging, target)
+        except Exception:
+            if replaces:
+                _rename_table(spark, old, target)
+            raise
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {table_ident(staging)}")
+        raise
+    if replaces:
+        spark.sql(f"DROP TABLE {table_ident(old)}")
+
+
+def _rename_table(spark: SparkSession, name: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {table_ident(name)} RENAME TO {table_ident(new_name)}")
+
+
+def _take_name(spark: SparkSession, staging: str, target: str) -> None:
+    """Give the staging table its final name, or copy it where leftover files hold that name's folder."""
     try:
-        df.write.mode("overwrite").saveAsTable(name)
+        _rename_table(spark, staging, target)
     except Exception as exc:
         if _error_condition(exc) != "LOCATION_ALREADY_EXISTS":
             raise
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        path = f"{warehouse}/{name.replace('.', '_')}__{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").option("path", path).saveAsTable(name)
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{staging.replace('.', '_')}"
+        spark.table(table_ident(staging)).write.option("path", path).saveAsTable(table_ident(target))
+        spark.sql(f"DROP TABLE {table_ident(staging)}")
 
 
 def _error_condition(exc: Exception) -> str | None:
