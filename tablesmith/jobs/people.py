@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import integer_from_text
 from ..operators import columns, combine, conform, filters, merging, nested, quality, reshape, values
-from ..plans.pipeline import run_stored_job
+from ..plans.pipeline import run_stored_job, step_report
 from ..sources import files
 from ..sources.locations import output_path
 from ..names import case_sensitive, distinct_case_schema, keep_case
@@ -223,6 +223,45 @@ def select_reusable(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionAll(parts[1])
 
 
+# Keep people with a salary, flatten them, and turn three fields into rows.
+FLATTENED_FIELDS_SPEC = [
+    {"function": "filter_all", "params": ["salary > 0"]},
+    {"function": "flatten_arrays"},
+    {"function": "drop_present", "params": ["attributes", "no_such_col"]},
+    {"function": "unpivot_listed", "params": {"keys": ["person_id"], "unpivot_columns": ["location", "address__city", "address__state"]}},
+    {"function": "filter_all", "params": ["value IS NOT NULL"]},
+    {"function": "distinct"},
+]
+
+
+def spec_step_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns that each step of a spec leaves, to find the step that loses or multiplies data."""
+    return step_report(people(spark, data_dir), FLATTENED_FIELDS_SPEC)
+
+
+def person_documents(ppl: DataFrame, extracts: DataFrame) -> DataFrame:
+    """One nested document per person with all distinct source extracts of that person inside, oldest first. Extracts of
+    nobody known appear nowhere; a person without any has an empty list."""
+    order = ["loaded_at", "source_system", "field_1", "id"]
+    entry = F.struct(*order)
+    grouped = (extracts.filter("external_id IS NOT NULL").select(F.col("external_id").alias("_person"), entry.alias("e")).distinct()
+               .groupBy("_person").agg(F.sort_array(F.collect_list("e")).alias("_entries")))
+    sources = F.transform("_entries", lambda e: F.struct(*[e[c].alias(c) for c in ["source_system", "field_1", "id", "loaded_at"]]))
+    joined = ppl.join(grouped, F.col("person_id") == F.col("_person"), "left")
+    empty = F.filter(F.array(F.struct(*[F.lit(None).cast(extracts.schema[c].dataType).alias(c)
+                                        for c in ["source_system", "field_1", "id", "loaded_at"]])), lambda x: F.lit(False))
+    return joined.select("person_id", "firstName", "lastName", "tax_ref", "address", F.coalesce(sources, empty).alias("sources"))
+
+
+def person_source_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person documents overwriting a folder of JSON lines; returns what was written."""
+    documents = person_documents(people(spark, data_dir), read(spark, data_dir, "source_records"))
+    out = output_path(spark, "person_source_documents", data_dir)
+    times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    documents.write.mode("overwrite").options(**times).json(out)
+    return files.scan_json(spark, out, multi_line=False, schema=documents.schema, **times)
+
+
 PEOPLE_WITH_EXTRACTS_FILE = os.path.join(SPEC_DIR, "people_with_extracts.json")
 
 
@@ -365,3 +404,28 @@ SELECT_REUSABLE_SQL = """
 SELECT 'people' AS table_name, person_id, lastName, firstName, tax_ref FROM people
 UNION ALL SELECT 'people_updates', person_id, lastName, firstName, tax_ref FROM people_updates
 """
+PERSON_SOURCE_DOCUMENTS_SQL = """
+SELECT person_id, firstName, lastName, tax_ref, address,
+       coalesce((SELECT list({'source_system': source_system, 'field_1': field_1, 'id': id, 'loaded_at': loaded_at}
+                             ORDER BY loaded_at NULLS FIRST, source_system NULLS FIRST, field_1 NULLS FIRST, id NULLS FIRST)
+                 FROM (SELECT DISTINCT * FROM source_records) s WHERE s.external_id = p.person_id), []) AS sources
+FROM people p
+"""
+SPEC_STEP_REPORT_SQL = """
+WITH a AS (SELECT * FROM people WHERE salary > 0),
+b AS (SELECT person_id, location, address, greatest(1, coalesce(len(phoneNumbers), 0)) AS n FROM a),
+u AS (SELECT person_id, 'location' AS k, location AS v, n FROM b UNION ALL SELECT person_id, 'address__city', address.city, n FROM b
+      UNION ALL SELECT person_id, 'address__state', address.state, n FROM b),
+flat AS (SELECT ['address__city', 'address__postalCode', 'address__state', 'address__streetAddress', 'phoneNumbers__number',
+                 'phoneNumbers__type'] AS names),
+rest AS (SELECT list_sort(['firstName', 'middleName', 'lastName', 'gender', 'age', 'location', 'salary', 'tax_ref', 'updated_at'] || names) AS names
+         FROM flat)
+SELECT 0 AS step, NULL AS function, (SELECT count(*) FROM people) AS row_count, 13 AS column_count, CAST([] AS VARCHAR[]) AS added_columns,
+       CAST([] AS VARCHAR[]) AS removed_columns
+UNION ALL SELECT 1, 'filter_all', (SELECT count(*) FROM a), 13, [], []
+UNION ALL SELECT 2, 'flatten_arrays', (SELECT coalesce(sum(n), 0) FROM b), 17, (SELECT names FROM flat), ['address', 'phoneNumbers']
+UNION ALL SELECT 3, 'drop_present', (SELECT coalesce(sum(n), 0) FROM b), 16, [], ['attributes']
+UNION ALL SELECT 4, 'unpivot_listed', (SELECT coalesce(sum(n), 0) FROM u), 3, ['key_column', 'value'], (SELECT names FROM rest)
+UNION ALL SELECT 5, 'filter_all', (SELECT coalesce(sum(n), 0) FROM u WHERE v IS NOT NULL), 3, [], []
+UNION ALL SELECT 6, 'distinct', (SELECT count(*) FROM (SELECT DISTINCT person_id, k, v FROM u WHERE v IS NOT NULL)), 3, [], []
+"""

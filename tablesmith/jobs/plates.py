@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import is_numeric_text, number_from_text, parse_utc_timestamp_any
+from ..functions.text import is_numeric_text, number_from_text, parse_utc_timestamp_any, utc_wall_clock
 from ..names import keep_case
 from ..operators import columns, combine, conform, filters, nested, quality, values, windows
 from ..plans.pipeline import StepRegistry, load_spec, run_spec
@@ -450,6 +450,40 @@ def well_assay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return well_profile(plates(spark, data_dir), read(spark, data_dir, "well_metrics"))
 
 
+# Makes the median distance of normally distributed values comparable with a standard deviation.
+MAD_SCALE = 1.4826
+
+
+def plate_robust_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals made comparable across plates: each read's distance from the median of its plate and assay
+    type, in units of the scaled median distance. NULL where all reads of a group agree."""
+    group = ["plate_id", "assay_type"]
+    finite = F.abs(F.col("signal_rfu")) < float("inf")  # NaN is above every number
+    reads = (plates(spark, data_dir).filter(finite)
+             .select("read_id", "plate_id", F.lower("assay_type").alias("assay_type"), "signal_rfu").distinct())
+    centred = combine.join_null_safe(reads, windows.group_median(reads, group, "signal_rfu", "plate_median"), group, "inner")
+    away = centred.withColumn("away", F.abs(F.col("signal_rfu") - F.col("plate_median")))
+    scored = combine.join_null_safe(away, windows.group_median(away, group, "away", "plate_mad"), group, "inner")
+    score = F.try_divide(F.col("signal_rfu") - F.col("plate_median"), F.col("plate_mad") * MAD_SCALE)
+    return scored.select("read_id", *group, "signal_rfu", "plate_median", "plate_mad", score.alias("score"))
+
+
+DAY_COLUMNS = ["read_id", "plate_id", "well_number", "signal_rfu", "read_at", "ingested_at"]
+
+
+def load_plate_days(reads: DataFrame, path: str, batch: int) -> None:
+    """Add a batch of plate reads to a folder partitioned by the UTC day on which they were read. Late reads go
+    to the day they belong to, other days keep their files, and reads that the folder has are left out."""
+    day = F.to_date(utc_wall_clock(F.col("read_at")))
+    rows = reads.select(*DAY_COLUMNS, F.lit(batch).alias("batch"), day.alias("read_day"))
+    files.append_missing(rows, path, "read_id", "read_day")
+
+
+def plate_days(spark: SparkSession, path: str) -> DataFrame:
+    """The reads of such a folder."""
+    return spark.read.parquet(path).select(*DAY_COLUMNS, F.col("read_day").cast("date").alias("read_day"), "batch")
+
+
 # Well labels on a plate of 16 rows by 24 columns: A01 to P24, numbered row by row from 1.
 WELL_LABEL = r"^ *([A-Pa-p])(0[1-9]|1[0-9]|2[0-4]) *\z"
 
@@ -667,3 +701,10 @@ SELECT w.plate_id, w.well_number, absorbance, fluorescence, luminescence, temper
 FROM w LEFT JOIN r ON w.plate_id IS NOT DISTINCT FROM r.plate_id AND w.well_number IS NOT DISTINCT FROM r.well_number
 LEFT JOIN m ON w.plate_id IS NOT DISTINCT FROM m.plate_id AND w.well_number IS NOT DISTINCT FROM m.well_number
 """
+PLATE_ROBUST_SCORES_SQL = """
+WITH r AS (
+  SELECT DISTINCT read_id, plate_id, lower(assay_type) AS assay_type, signal_rfu FROM plate_reads WHERE isfinite(signal_rfu)),
+c AS (SELECT *, median(signal_rfu) OVER (PARTITION BY plate_id, assay_type) AS plate_median FROM r),
+d AS (SELECT *, median(abs(signal_rfu - plate_median)) OVER (PARTITION BY plate_id, assay_type) AS plate_mad FROM c)
+SELECT *, CASE WHEN plate_mad <> 0 THEN (signal_rfu - plate_median) / (1.4826 * plate_mad) END AS score FROM d
+"""

@@ -202,6 +202,23 @@ def lookup_value(df: DataFrame, lookup: DataFrame, ref_index, reference_column:
             .select(*[column(c) for c in df.columns], column(new_column)))
 
 
+def lookup_coverage(df: DataFrame, code: Column, lookup: DataFrame, ref_index, key_column: str = "x",
+                    step_column: str = "step") -> DataFrame:
+    """How the codes of a table fare in mapping ``ref_index`` of a lookup, before it is used.
+
+    One row per distinct ``code`` (NULL included) with the ``row_count`` of the table's rows that hold it and the
+    ``match_count`` of lookup rows for it: 0 is a gap, and 2 or more would multiply rows. ``likely_code`` is, for a
+    gap, the lookup key that differs only in case and surrounding spaces (the first one in binary order)."""
+    keys = _lookup_rows(lookup, ref_index, step_column).select(column(key_column).alias("_x")).filter("_x IS NOT NULL")
+    exact = bounded_broadcast(keys.groupBy("_x").agg(F.count(F.lit(1)).alias("_n")))
+    near = bounded_broadcast(keys.groupBy(F.lower(F.trim("_x")).alias("_near")).agg(F.min("_x").alias("_likely")))
+    codes = df.groupBy(code.alias("code")).agg(F.count(F.lit(1)).alias("row_count"))
+    found = (codes.join(exact, F.col("code") == F.col("_x"), "left")
+             .join(near, F.lower(F.trim("code")) == F.col("_near"), "left"))
+    return found.select("code", "row_count", F.coalesce("_n", F.lit(0)).cast("bigint").alias("match_count"),
+                        F.when(F.col("_n").isNull(), F.col("_likely")).alias("likely_code"))
+
+
 def _common_type(types: Sequence[T.DataType]) -> T.DataType:
     if all(t == types[0] for t in types):
         return types[0]

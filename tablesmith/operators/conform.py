@@ -165,6 +165,44 @@ def conformance_report(df: DataFrame, catalog: DataFrame, domain: str) -> DataFr
     return df.agg(F.count(F.lit(1)).alias("n"), *counts).select(F.inline(F.array(*rows)))
 
 
+# Types that a text column may turn out to hold, tried in this order, and the share of its values that must fit.
+DRAFTED_TEXT_TYPES = ["integer", "number", "Datetime"]
+DRAFT_SHARE = 0.8
+
+
+def draft_catalog(df: DataFrame, share: float = DRAFT_SHARE) -> DataFrame:
+    """Draft catalog rows for a table as received: ``variable_name, sequence, datatype, value_count, failed_count``.
+
+    Columns that are not text keep the catalog type of their own kind. A text column gets the first of whole
+    number, number and date or time to which at least ``share`` of its non-NULL values convert, else ``string``;
+    ``failed_count`` is how many values would be lost. One aggregate over one scan."""
+    counts, rows = [], []
+    names = ["variable_name", "sequence", "datatype", "value_count", "failed_count"]
+    for i, f in enumerate(df.schema):
+        c, text = column(f.name), isinstance(f.dataType, T.StringType)
+        counts.append(F.count(c).alias(f"n{i}"))
+        datatype, failed = F.lit("string" if text else _own_type(f.dataType)), F.lit(0).cast("bigint")
+        for t in reversed(DRAFTED_TEXT_TYPES if text else []):
+            counts.append(F.count(convert(c, f.dataType, CATALOG_TYPES[t])).alias(f"{t}{i}"))
+            fits = (F.col(f"n{i}") > 0) & (F.col(f"{t}{i}") >= F.col(f"n{i}") * F.lit(share))
+            datatype = F.when(fits, t).otherwise(datatype)
+            failed = F.when(fits, F.col(f"n{i}") - F.col(f"{t}{i}")).otherwise(failed)
+        row = [F.lit(f.name), F.lit(i + 1), datatype, F.col(f"n{i}"), failed]
+        rows.append(F.struct(*[x.alias(n) for x, n in zip(row, names)]))
+    return df.agg(*counts).select(F.inline(F.array(*rows)))
+
+
+def _own_type(dtype: T.DataType) -> str:
+    """The catalog type of a column that is not text."""
+    if isinstance(dtype, T.IntegralType):
+        return "integer"
+    if isinstance(dtype, T.NumericType):
+        return "number"
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return "Datetime"
+    return "boolean" if isinstance(dtype, T.BooleanType) else "Unknown"
+
+
 def _domain_types(df_columns: Iterable[str], entries) -> dict[str, str]:
     return {name: catalog_type(name, dt) for _, name, dt in entries}
 

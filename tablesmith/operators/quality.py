@@ -31,7 +31,8 @@ class CheckResult:
     """Rows of a check plus metrics gathered while those rows are computed.
 
     ``rows`` carries an observation: after any action on ``rows`` (count, write,
-    collect), :meth:`metrics` returns the metric values without another scan.
+    collect), :meth:`metrics` returns the metric values without another scan. Run that action before any
+    global sort: Spark reads a sort's input twice, which doubles observed counts.
     ``metrics_frame`` is the same metrics as a lazy one-row DataFrame. The observation is
     named ``<check>:<column>``, so a query listener finds it by name too.
     """

@@ -312,3 +312,23 @@ def value_runs(df: DataFrame, group_cols: list[str], order_col: str, value_cols:
                              *[column(v) for v in values])
             .agg(F.when(F.count(when) == F.count(F.lit(1)), F.min(when)).alias(first_col), F.max(when).alias(last_col),
                  F.sum("_cnt").alias(count_col)))
+
+
+def group_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median",
+                 partitions: int | None = None) -> DataFrame:
+    """The exact median of each group's non-NULL values: the middle one, or the mean of the two middle ones.
+    Returns the groups and ``out_col``. The middle is found by running counts over range-partitioned
+    values, so no group has to fit into one task."""
+    groups = list(group_cols)
+    counts = (df.filter(column(value_col).isNotNull()).groupBy(*[column(g) for g in groups], column(value_col))
+              .agg(F.count(F.lit(1)).alias("_copies")))
+    upto = running_total(counts, groups, value_col, "_copies", "_upto", partitions)
+    sizes = counts.groupBy(*[column(g) for g in groups]).agg(F.sum("_copies").alias("_size"))
+    placed = _attach(upto, sizes, groups, ["_size"])
+
+    def at(position: str) -> Column:
+        covers = F.expr(f"_upto - _copies < {position} AND {position} <= _upto")
+        return F.max(F.when(covers, column(value_col)))
+
+    middle = (at("(_size + 1) div 2") + at("_size div 2 + 1")) / 2
+    return placed.groupBy(*[column(g) for g in groups]).agg(middle.alias(out_col))

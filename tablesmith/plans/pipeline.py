@@ -30,9 +30,11 @@ from __future__ import annotations
 import inspect
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..errors import SpecError, StepError
@@ -243,11 +245,12 @@ def error_report(spark: SparkSession, function_called: str, error_message: str)
 
 
 def run_spec(df: DataFrame, spec: Sequence[Mapping], tables: Mapping[str, DataFrame] | None = None,
-             registry: StepRegistry | None = None, on_error: str = "raise"):
+             registry: StepRegistry | None = None, on_error: str = "raise",
+             after_step: Callable[[str, Any], None] | None = None):
     """Apply the steps of ``spec`` in order and return the result (usually a DataFrame).
 
     ``on_error="report"`` returns the error table of the first failing step instead of
-    raising; later steps do not run.
+    raising; later steps do not run. ``after_step`` is called with each step's name and result.
     """
     reg = registry or default_registry
     validate_spec(spec, reg)
@@ -274,6 +277,8 @@ def run_spec(df: DataFrame, spec: Sequence[Mapping], tables: Mapping[str, DataFr
                     args, kwargs = _with_tables(call, *_call_args(step.get("params")),
                                                 lambda t: named[t] if t in named else spark.table(t))
                     current = call(current, *args, **kwargs)
+                if after_step is not None and not check_only:
+                    after_step(name, current)
             except NeedsData:
                 break
             except StepError as exc:
@@ -289,6 +294,33 @@ def run_spec(df: DataFrame, spec: Sequence[Mapping], tables: Mapping[str, DataFr
     return current
 
 
+STEP_REPORT_SCHEMA = ("step int, function string, row_count bigint, column_count int, added_columns array<string>, "
+                      "removed_columns array<string>")
+
+
+def step_report(df: DataFrame, spec: Sequence[Mapping], tables: Mapping[str, DataFrame] | None = None,
+                registry: StepRegistry | None = None) -> DataFrame:
+    """What each step of a spec does to the size of the data: one row per step, and one for the input as step 0.
+
+    Holds the rows and top-level columns after the step and the names that it added or removed. Each step is
+    counted by an aggregate of its own over the columns it needs, so a later ``limit`` or join cannot cut a count
+    short; Spark runs them as one query. A ``groupBy`` has no rows before its aggregate: its count is NULL.
+    """
+    results: list[tuple[str | None, Any]] = [(None, df)]
+    run_spec(df, spec, tables, registry, after_step=lambda name, result: results.append((name, result)))
+    before, parts = df.columns, []
+    for i, (name, result) in enumerate(results):
+        has_rows = isinstance(result, DataFrame)
+        now = result.columns if has_rows else before
+        names = [F.lit(sorted(set(a) - set(b))).cast("array<string>") if set(a) - set(b) else F.array().cast("array<string>")
+                 for a, b in ((now, before), (before, now))]
+        counted = result.agg(F.count(F.lit(1)).alias("n")) if has_rows else df.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("n"))
+        row = [F.lit(i), F.lit(name).cast("string"), F.col("n"), F.lit(len(now)), *names]
+        parts.append(counted.select(*[c.alias(f.name) for c, f in zip(row, T._parse_datatype_string(STEP_REPORT_SCHEMA))]))
+        before = now
+    return reduce(DataFrame.unionAll, parts)
+
+
 def run_spec_file(df: DataFrame, path: str, tables: Mapping[str, DataFrame] | None = None,
                   registry: StepRegistry | None = None, on_error: str = "raise"):
     """Load a JSON spec file and run it with :func:`run_spec`."""

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..errors import StepError
+from ..names import column
 from ..tracing import reads_data
 
 # Read options that keep an unquoted empty field (NULL) apart from a quoted empty field
@@ -72,6 +75,35 @@ def sink_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+# Most partition values collected to limit which partitions of a folder are read.
+LISTED_PARTITIONS = 10_000
+
+
+def append_missing(df: DataFrame, path: str, key: str, partition_by: str) -> None:
+    """Append the rows of ``df`` whose key a partitioned Parquet folder lacks; create the folder if needed.
+
+    A key belongs to one partition and is written once, however often ``df`` or earlier loads hold it, so a load
+    can be repeated after a failure. Only partitions with new rows get files, and existing files are never
+    touched. Keys are looked up only in the partitions that ``df`` has, by file pruning (in all of them when they are
+    more than ``LISTED_PARTITIONS``)."""
+    reads_data()
+    rows = df.dropDuplicates([key])
+    try:
+        folder = df.sparkSession.read.schema(df.schema).parquet(path)
+    except AnalysisException as exc:
+        if _error_condition(exc) != "PATH_NOT_FOUND":
+            raise
+    else:
+        part = column(partition_by)
+        values = [r[0] for r in df.select(part).distinct().limit(LISTED_PARTITIONS + 1).collect()]
+        if len(values) <= LISTED_PARTITIONS:
+            folder = folder.filter(part.isin([v for v in values if v is not None]) | (part.isNull() if None in values else F.lit(False)))
+        held = folder.select(column(key).alias("_held"))
+        rows = rows.join(held, column(key) == F.col("_held"), "left_anti")
+    # Rows of a partition come together, and adaptive execution splits the large ones.
+    rows.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+
+
 # Write options that keep text exactly: Spark's CSV writer trims surrounding spaces
 # unless told not to.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}

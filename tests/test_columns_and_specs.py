@@ -14,72 +14,57 @@ from tablesmith.plans import pipeline
 
 
 @pytest.fixture
-def awkward(spark):
-    return spark.createDataFrame([("r-7", 40, 3), ("r-8", 80, 5), ("r-9", 120, 8)],
-                                 ["run  no", "dose in  mg", "t.max "])
+def wards(spark):
+    """Beds per hospital ward, with column names that SQL must quote."""
+    return spark.sql("SELECT id AS `ward.id`, id * 4 AS `beds, free`, concat('W', id) AS Label FROM range(3)")
 
 
 @pytest.fixture
-def numeric_text(spark):
-    rows = [("P", "12", 1, 0.5), ("Q", "3,400", 2, 0.25), ("R", "5 kg", 3, 8.0),
-            ("S", "10.4.2", 4, 2.0), ("T", "7.", 5, 1.5), ("U", ".75", 6, 4.0)]
-    return spark.createDataFrame(rows, "key string, string_value string, int_value bigint, float_value double")
-
-
-def test_select_exclude_and_drop_keep_rows_and_order(awkward):
-    assert columns.select_strict(awkward, ["run  no"]).columns == ["run  no"]
-    assert columns.select_except(awkward, ["run  no", "nope"]).columns == ["dose in  mg", "t.max "]
-    dropped = columns.drop_present(awkward, ["t.max ", "missing"])
-    assert dropped.columns == ["run  no", "dose in  mg"] and dropped.count() == 3
-
-
-def test_select_strict_names_the_missing_column(awkward):
-    with pytest.raises(MissingColumnsError, match="nope"):
-        columns.select_strict(awkward, ["run  no", "nope"])
-
-
-def test_select_present_is_case_sensitive(awkward):
-    assert columns.select_present(awkward, ["t.max ", "Run  No", "run  no"]).columns == ["t.max ", "run  no"]
-
-
-def test_rename_awkward_names_and_swap(awkward, spark):
-    out = columns.rename_strict(awkward, {"run  no": "run", "dose in  mg": "dose", "t.max ": "peak"})
-    assert out.columns == ["run", "dose", "peak"]
-    swapped = columns.rename_strict(spark.createDataFrame([(1, "x")], "a int, b string"), {"a": "b", "b": "a"})
-    assert swapped.columns == ["b", "a"] and swapped.first() == Row(b=1, a="x")
-    with pytest.raises(MissingColumnsError):
-        columns.rename_strict(awkward, {"absent": "x"})
-    assert columns.rename_present(awkward, {"absent": "x"}).columns == awkward.columns
-    assert columns.rename_one(awkward, "absent", "x").columns == awkward.columns
-
-
-def test_sanitize_names(awkward, spark):
-    assert columns.sanitize_names(awkward).columns == ["runno", "doseinmg", "t__max"]
-    odd = spark.createDataFrame([(1, 2)], ["od-600 (raw),{x}", "gain=x/y;z\tw"])
-    assert columns.sanitize_names(odd).columns == ["od__600__raw______x__", "gain__x__y__z__w"]
+def stock(spark):
+    return spark.sql("SELECT concat('bin', id) AS bin, id AS pieces, id / 8 AS weight FROM range(1, 8)")
+
+
+def test_selecting_keeps_every_row_and_the_asked_order(wards):
+    assert columns.select_strict(wards, ["Label", "ward.id"]).columns == ["Label", "ward.id"]
+    assert columns.select_present(wards, ["label", "beds, free", "Label"]).columns == ["beds, free", "Label"]
+    assert columns.select_except(wards, ["ward.id", "label"]).columns == ["beds, free", "Label"]
+    assert columns.drop_present(wards, ["ward.id", "floor"]).columns == ["beds, free", "Label"]
+    assert columns.drop_present(wards, ["ward.id"]).count() == wards.count()
+    with pytest.raises(MissingColumnsError, match="label"):
+        columns.select_strict(wards, ["Label", "label"])
+
+
+def test_renaming_is_done_all_at_once(wards):
+    turned = columns.rename_strict(wards, {"ward.id": "Label", "Label": "beds, free", "beds, free": "ward.id"})
+    assert turned.columns == ["Label", "ward.id", "beds, free"]
+    assert turned.collect() == wards.collect()
+    with pytest.raises(MissingColumnsError, match="floor"):
+        columns.rename_strict(wards, {"floor": "storey"})
+    assert columns.rename_present(wards, {"floor": "storey", "ward.id": "ward"}).columns[0] == "ward"
+    assert columns.rename_one(wards, "floor", "storey").columns == wards.columns
+
+
+def test_sanitized_names_lose_spaces_and_special_characters(spark):
+    """Each character by itself between two letters: white space goes, the others become two underscores."""
+    for char, between in [(" ", ""), *[(c, "__") for c in ",;{}()\n\t=.-/"]]:
+        assert columns.sanitize_names(spark.range(1).toDF(f"a{char}b")).columns == [f"a{between}b"]
     with pytest.raises(StepError):
-        columns.sanitize_names(spark.createDataFrame([(1, 2)], ["a.b", "a-b"]))
-
-
-def test_derive_skips_existing_and_strict_raises(numeric_text):
-    out = columns.derive_columns(numeric_text, {"key": "lower(key)", "double_int": "int_value * 2",
-                                                "joined": "key || '|' || string_value"})
-    assert out.columns[-2:] == ["double_int", "joined"]
-    assert out.filter("key = 'P'").first()["joined"] == "P|12"
-    with pytest.raises(ExistingColumnsError, match="key"):
-        columns.derive_strict(numeric_text, {"key": "1"})
+        columns.sanitize_names(spark.sql("SELECT 1 AS `a b`, 2 AS ab"))
 
 
-def test_set_column_replaces_in_place(numeric_text):
-    out = columns.set_column(numeric_text, "int_value", F.col("int_value") + 100)
-    assert out.columns == numeric_text.columns
-    assert sorted(r.int_value for r in out.collect()) == [101, 102, 103, 104, 105, 106]
+def test_derived_columns_never_overwrite_unless_told_to(stock):
+    out = columns.derive_columns(stock, {"pieces": "-1", "heavy": "weight > 0.5"})
+    assert out.columns == [*stock.columns, "heavy"] and out.filter("heavy").count() == 3 and out.filter("pieces < 0").count() == 0
+    with pytest.raises(ExistingColumnsError, match="pieces"):
+        columns.derive_strict(stock, {"pieces": "-1"})
+    replaced = columns.set_column(stock, "pieces", F.lit(0))
+    assert replaced.columns == stock.columns and replaced.filter("pieces = 0").count() == 7
 
 
-def test_select_exprs_accepts_both_item_keys(numeric_text):
-    out = columns.select_exprs(numeric_text, [{"new_column": "a", "transform": "int_value + 1"},
-                                              {"new_column": "b", "expression": "upper(key)"}])
-    assert out.columns == ["a", "b"] and out.count() == 6
+def test_select_exprs_accepts_both_item_keys(stock):
+    out = columns.select_exprs(stock, [{"new_column": "half", "transform": "pieces / 2"},
+                                       {"new_column": "tag", "expression": "substr(bin, 4)"}])
+    assert out.columns == ["half", "tag"] and {(r.half, r.tag) for r in out.collect()} == {(i / 2, str(i)) for i in range(1, 8)}
 
 
 def test_filters_null_drops_and_empty_keeps_all(spark):
@@ -89,47 +74,45 @@ def test_filters_null_drops_and_empty_keeps_all(spark):
     assert filters.filter_any(df, []).count() == 3 and filters.filter_all(df).count() == 3
 
 
-def test_pipeline_dict_and_list_params(numeric_text):
-    spec = [
-        {"function": "rename_present", "params": {"mapping": {"key": "key_value", "nope": "x"}}},
-        {"function": "drop_present", "params": ["int_value", "nope"]},
-        {"function": "select_present", "params": {"columns": ["key_value", "float_value", "nope"]}},
-    ]
-    out = pipeline.run_spec(numeric_text, spec)
-    assert out.columns == ["key_value", "float_value"] and out.count() == 6
+def test_a_dict_names_parameters_and_a_list_is_one_argument(stock):
+    spec = [{"function": "filter_all", "params": ["pieces > 2", "weight < 0.7"]},
+            {"function": "rename_one", "params": {"existing": "bin", "new": "place"}},
+            {"function": "drop_present", "params": ["weight"]}]
+    out = pipeline.run_spec(stock, spec)
+    assert out.columns == ["place", "pieces"] and out.count() == 3
 
 
-def test_pipeline_validates_before_running(numeric_text):
+def test_pipeline_validates_before_running(stock):
     with pytest.raises(SpecError, match="no_such_step"):
-        pipeline.run_spec(numeric_text, [{"function": "select_strict", "params": ["key"]},
+        pipeline.run_spec(stock, [{"function": "select_strict", "params": ["bin"]},
                                          {"function": "no_such_step"}])
     with pytest.raises(SpecError, match="parameters"):
-        pipeline.run_spec(numeric_text, [{"function": "rename_one", "params": {"wrong": 1}}])
+        pipeline.run_spec(stock, [{"function": "rename_one", "params": {"wrong": 1}}])
 
 
-def test_pipeline_report_mode_returns_error_table(numeric_text):
-    spec = [{"function": "select_strict", "params": ["key", "Key"]}, {"function": "sanitize_names"}]
-    out = pipeline.run_spec(numeric_text, spec, on_error="report")
+def test_pipeline_report_mode_returns_error_table(stock):
+    spec = [{"function": "select_strict", "params": ["bin", "Bin"]}, {"function": "sanitize_names"}]
+    out = pipeline.run_spec(stock, spec, on_error="report")
     row = out.collect()
     assert out.columns == ["function_called", "error_message"] and len(row) == 1
-    assert row[0].function_called == "select_strict" and "Key" in row[0].error_message
+    assert row[0].function_called == "select_strict" and "Bin" in row[0].error_message
 
 
-def test_pipeline_native_and_custom_steps(numeric_text):
+def test_pipeline_native_and_custom_steps(stock):
     registry = pipeline.StepRegistry()
-    registry.register("keep_over", lambda df, limit=0: df.filter(F.col("int_value") > limit))
+    registry.register("keep_over", lambda df, limit=0: df.filter(F.col("pieces") > limit))
     spec = [{"function": "keep_over", "params": {"limit": 2}},
-            {"function": "orderBy", "params": {"args": ["int_value"], "ascending": False}},
+            {"function": "orderBy", "params": {"args": ["pieces"], "ascending": False}},
             {"function": "limit", "params": {"num": 2}}]
-    out = pipeline.run_spec(numeric_text, spec, registry=registry)
-    assert [r.int_value for r in out.collect()] == [6, 5]
+    out = pipeline.run_spec(stock, spec, registry=registry)
+    assert [r.pieces for r in out.collect()] == [7, 6]
 
 
-def test_pipeline_from_json_file(numeric_text, tmp_path):
+def test_pipeline_from_json_file(stock, tmp_path):
     path = tmp_path / "spec.json"
-    path.write_text(json.dumps([{"function": "filter_any", "params": ["key = 'P'", "key = 'Q'"]},
+    path.write_text(json.dumps([{"function": "filter_any", "params": ["bin = 'bin1'", "pieces = 7"]},
                                 {"function": "noop"}]))
-    assert pipeline.run_spec_file(numeric_text, str(path)).count() == 2
+    assert pipeline.run_spec_file(stock, str(path)).count() == 2
 
 
 def test_spec_steps_can_name_tables(spark):
@@ -161,12 +144,12 @@ def test_conform_to_catalog(spark):
 
 
 def test_drift_reports(spark):
-    left = spark.createDataFrame([(1, 2, "a")], "k int, `t.max ` int, same string")
+    left = spark.createDataFrame([(1, 2, "a")], "k int, `old.name` int, same string")
     right = spark.createDataFrame([(1, 2, 3)], "k bigint, value int, same int")
     names = {(r.side, r.name) for r in conform.drift_names(left, right).collect()}
-    assert names == {("left", "t.max "), ("right", "value")}
+    assert names == {("left", "old.name"), ("right", "value")}
     fields = {(r.side, r.name, r.renamed_or_retyped) for r in conform.drift_fields(left, right).collect()}
-    assert ("left", "k", True) in fields and ("right", "same", True) in fields and ("left", "t.max ", False) in fields
+    assert ("left", "k", True) in fields and ("right", "same", True) in fields and ("left", "old.name", False) in fields
 
 
 def test_flagship_spec_rejects_unknown_steps_before_running(spark, small_dir, tmp_path):
@@ -181,13 +164,12 @@ def test_flagship_spec_rejects_unknown_steps_before_running(spark, small_dir, tm
         plates.plate_flagship(spark, small_dir, missing)
 
 
-def test_reusable_projection_applies_to_any_table(awkward, spark):
-    project = columns.select_reusable(["run  no"])
-    assert awkward.transform(project).columns == ["run  no"]
-    lenient = columns.select_reusable(["run  no", "nope"], strict=False)
-    assert spark.createDataFrame([(1,)], ["run  no"]).transform(lenient).columns == ["run  no"]
-    with pytest.raises(MissingColumnsError):
-        spark.createDataFrame([(1,)], ["other"]).transform(project)
+def test_reusable_projection_applies_to_any_table(wards, stock):
+    project = columns.select_reusable(["pieces"])
+    assert stock.transform(project).columns == ["pieces"]
+    with pytest.raises(MissingColumnsError, match="pieces"):
+        wards.transform(project)
+    assert wards.transform(columns.select_reusable(["pieces", "Label"], strict=False)).columns == ["Label"]
 
 
 def test_command_line_runs_a_spec_file(spark, small_dir, tmp_path):
@@ -208,19 +190,19 @@ def test_command_line_runs_a_spec_file(spark, small_dir, tmp_path):
     assert dict(result.dtypes)["c_nationkey"] == "string"
 
 
-def test_report_mode_also_reports_spark_errors(numeric_text):
+def test_report_mode_also_reports_spark_errors(stock):
     spec = [{"function": "derive_columns", "params": {"new_columns": {"x": "no_such_column + 1"}}}]
-    out = pipeline.run_spec(numeric_text, spec, on_error="report").collect()
+    out = pipeline.run_spec(stock, spec, on_error="report").collect()
     assert out[0].function_called == "derive_columns" and "no_such_column" in out[0].error_message
     with pytest.raises(Exception, match="no_such_column"):
-        pipeline.run_spec(numeric_text, spec)
+        pipeline.run_spec(stock, spec)
 
 
-def test_spec_must_be_a_list_of_steps(numeric_text):
+def test_spec_must_be_a_list_of_steps(stock):
     with pytest.raises(SpecError):
-        pipeline.run_spec(numeric_text, {"function": "noop"})
+        pipeline.run_spec(stock, {"function": "noop"})
     with pytest.raises(SpecError):
-        pipeline.run_spec(numeric_text, [{"params": []}])
+        pipeline.run_spec(stock, [{"params": []}])
 
 
 def test_command_line_writes_the_error_table_in_report_mode(spark, small_dir, tmp_path):

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck
-from tablesmith.jobs import extracts, filings, metrics, people, plates, sales
+from tablesmith.jobs import catalog, extracts, filings, metrics, people, plates, sales
 
-MODULES = [sales, plates, people, extracts, metrics, filings]
+MODULES = [catalog, sales, plates, people, extracts, metrics, filings]
 
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and isinstance(getattr(m, name), str)]

@@ -12,19 +12,6 @@ from tablesmith.functions.sql import register_sql_functions
 from tablesmith.operators import quality, values
 
 
-@pytest.fixture
-def numeric_text(spark):
-    rows = [("P", "12"), ("Q", "3,400"), ("R", "5 kg"), ("S", "10.4.2"), ("T", "7."), ("U", ".75")]
-    return spark.createDataFrame(rows, "key string, string_value string")
-
-
-@pytest.fixture
-def time_text(spark):
-    rows = [("A", "2024-01-02 03:04:05"), ("B", "2024-05-06 07:08:09"), ("C", "2024-01-02"),
-            ("D", "2024-02-31 00:00:00"), ("E", "2.1.1"), ("F", ".1")]
-    return spark.createDataFrame(rows, "key string, string_value string")
-
-
 def python_token(seed: int, length: int) -> str:
     out = []
     for i in range(1, length + 1):
@@ -33,26 +20,23 @@ def python_token(seed: int, length: int) -> str:
     return "".join(out)
 
 
-def test_numeric_text_flags_two_failures(numeric_text):
-    check = quality.flag_numeric_text(numeric_text, "string_value")
-    rows = check.rows.collect()
-    assert sum(1 for r in rows if not r.is_valid_numeric) == 2
-    assert check.metrics()["failed"] == 2
-    assert check.metrics()["percent_failed"] == pytest.approx(100 * 2 / 6)
-
-
-def test_numeric_text_edge_values(spark):
-    df = spark.createDataFrame([("",), (" 7 ",), ("1, 2",), ("-3",), ("1e3",), (None,), ("n/a",)], "c string")
-    flags = [r.is_valid_numeric for r in quality.flag_numeric_text(df, "c").rows.collect()]
-    assert flags == [True, True, True, False, False, False, False]
+def test_only_digits_commas_spaces_and_one_dot_are_numeric_text(spark):
+    """Each allowed character alone, then each way to break the rule; NULL fails too."""
+    allowed, broken = ["0", ",", " ", ".", ""], ["..", "0.0.", "-0", "0\n", "\u0660", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(allowed + broken)], "i int, reading string")
+    check = quality.flag_numeric_text(df, "reading", "fine")
+    assert [r.fine for r in sorted(check.rows.collect())] == [True] * len(allowed) + [False] * len(broken)
+    share = 100 * len(broken) / (len(allowed) + len(broken))
+    assert check.metrics() == {"failed": len(broken), "percent_failed": pytest.approx(share)}
 
 
-def test_timestamp_default_and_formatted(time_text):
-    default = values.parse_timestamp(time_text, "string_value")
-    default.rows.collect()
-    assert default.metrics()["fail_fraction"] == pytest.approx(0.5)
-    formatted = values.parse_timestamp(time_text, "string_value", "yyyy-MM-dd HH:mm:ss")
-    assert formatted.rows.filter(F.col("string_value_ts").isNull()).count() == 4
+def test_times_parse_only_when_the_whole_text_is_a_real_time(spark):
+    """Every day number of February 2023, of which 28 exist, and the same days with a letter behind them."""
+    days = spark.range(1, 32).select(F.format_string("%02d/02/2023 06h", "id").alias("taken"))
+    for frame, real in [(days, 28), (days.select(F.concat("taken", F.lit("x")).alias("taken")), 0)]:
+        parsed = values.parse_timestamp(frame, "taken", "dd/MM/yyyy HH'h'")
+        assert parsed.rows.filter(F.col("taken_ts").isNotNull()).count() == real
+        assert parsed.metrics()["fail_fraction"] == pytest.approx((31 - real) / 31)
 
 
 def test_metrics_are_null_on_empty_input(spark):
