@@ -32,8 +32,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return _matching(docs, near_dedup.near_duplicates(docs).filter("not kept"), "left_anti")
+    """One document of each group of near-duplicates. Rows that repeat an id with the same text leave one row."""
+    groups = near_dedup.near_duplicates(docs)
+    kept = _matching(docs, groups.filter("not kept"), "left_anti")
+    repeated = groups.groupBy("doc_id").count().filter("count > 1")
+    once = _matching(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return _matching(kept, repeated, "left_anti").unionAll(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 A document's MinHash signature, read from different starting points, gives several sorted
 orders (the trees of the forest). Documents whose signatures share a longer prefix in an order are
-more similar and stand closer together. The work goes in two passes, of which only the first adapts
-to how crowded a region is; the regions of the second have a fixed depth:
-
-1. Neighbours in a few orders are compared. This links most of every group of copies with
-   about one comparison per document and order, however large the group.
-2. Each region, that is all documents with the same first ``DEPTH`` values in a tree, is looked at
-   again if it still holds more than one component. There every document outside the region's
+more similar and stand closer together. A region is all documents with the same first ``DEPTH`` values in a tree.
+How much of it is compared depends on how crowded it is:
+
+1. Neighbours in a few orders share the longest prefixes, so their depth follows the region. They are compared first, which links most of
+   every group of copies with about one comparison per document and order.
+2. In a crowded region every document is also compared with the most central one. That links copies that
+   are close to one original but not to each other, again with a few comparisons per document.
+3. Each region that still holds more than one component is looked at again. There every document outside the region's
    largest component is compared with all of another component, so no link is lost to the size of a group.
 
 Comparisons are confirmed on the full shingle sets. Documents with equal sets count as one.
@@ -38,6 +39,9 @@ DEPTH, TREES = 3, 21
 VALUES = DEPTH * TREES
 #: Orders whose neighbours are compared first.
 FIRST_ORDERS = (0, 5, 10, 15)
+#: Members that make a region crowded, and the two sets of trees whose crowded regions name a central document for each member.
+CROWD = 32
+CENTRE_TREES = (1, 7, 13), (4, 10, 16)
 #: Signatures of linked documents agree in at least so many values, but for a chance of 1 in 20,000.
 AGREEING = 33
 #: Members of a region or a component that one task holds to compare others with them.
@@ -74,16 +78,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents are linked when they share at least three quarters of their five-word shingles, and a
     component is all that links reach. ``component_id`` is its smallest id, whose document is kept.
     Words ignore the case of A-Z. Texts of fewer than five words are one shingle; texts without words
-    are linked with nothing. Rows that share an id are linked.
+    are linked with nothing. Rows that share an id are separate documents under that id: each has the component of its own text.
     """
     texts = rows.documents(docs, id_col, text_col)
     signed = reliable_checkpoint(signatures(texts))
     nodes = reliable_checkpoint(signed.filter("n > 0").groupBy("same").agg(F.min("doc").alias("node"), F.first("signature").alias("signature")))
-    links = reliable_checkpoint(confirm(_neighbours(nodes), texts))
-    found = components(nodes, links)
-    more = _across_components(nodes, found, texts)
-    found = components(nodes, reliable_checkpoint(links.union(more)))
-    of_set = nodes.join(found, "node").select("same", "component")
+    centres = _central(nodes)
+    to_centre = centres.filter("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+    links = reliable_checkpoint(confirm(_neighbours(nodes).union(to_centre).distinct(), texts))
+    found = reliable_checkpoint(components(nodes.select("node"), links))
+    more = _across_components(nodes, found, centres, texts)
+    ends = found.withColumnsRenamed({"node": "a", "component": "x"}), found.withColumnsRenamed({"node": "b", "component": "y"})
+    joined = reliable_checkpoint(more.join(ends[0], "a").join(ends[1], "b").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+    larger = components(joined.select(F.col("a").alias("node")), joined).select(F.col("node").alias("component"), F.col("component").alias("larger"))
+    of_set = (nodes.join(found, "node").join(larger, "component", "left")
+              .select("same", F.coalesce("larger", "component").alias("component")))
     component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc"))
     return (signed.select("doc", "n", "same").join(of_set, "same", "left").withColumn("component", component)
             .select(rows.outer_id(), F.col("n").alias("n_shingles"),
@@ -92,9 +101,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``(node, component)`` of all nodes under links ``(a, b)``."""
-    link = links.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias("group"))
-    return connected_components(link, nodes.select("node"))
+    """``(node, component)`` of ``nodes`` and of all linked ones, under links ``(a, b)``. A node and all later ones linked to it are one group."""
+    link = links.select(F.explode(F.array("a", "b")).alias("node"), F.least("a", "b").alias("group"))
+    return connected_components(link, nodes)
 
 
 def _neighbours(nodes: DataFrame) -> DataFrame:
@@ -117,20 +126,58 @@ def _neighbours(nodes: DataFrame) -> DataFrame:
     return orders.mapInArrow(run, "a long, b long").distinct()
 
 
-def _across_components(nodes: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+def _region(tree: int):
+    return F.xxhash64(F.lit(tree), F.expr(f"substring(signature, {4 * DEPTH * tree + 1}, {4 * DEPTH})"))
+
+
+def _central(nodes: DataFrame) -> DataFrame:
+    """``(node, set, centre)``: for each document in a crowded region a central document, the one that most of the document's
+    regions in a set of trees name.
+
+    A region names the member whose signature agrees best with the most frequent value at each place. For a group of copies
+    of one original that is the original, or the copy closest to it."""
+    trees = [(k, t) for k, own in enumerate(CENTRE_TREES) for t in own]
+    members = nodes.select("node", F.explode(F.array(*[F.struct(F.lit(k).alias("set"), _region(t).alias("region")) for k, t in trees])).alias("r"))
+    members = members.select("node", "r.set", "r.region")
+    crowded = (members.groupBy("region").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= CROWD)
+               .select("region", F.ceil(F.col("size") / BLOCK_MEMBERS).alias("blocks")))
+    members = reliable_checkpoint(members.join(crowded, "region"))
+    dealt = (members.join(nodes.select("node", "signature"), "node")
+             .select(F.xxhash64("region", F.pmod(F.xxhash64("node"), "blocks")).alias("part"), "region", "node", "signature")
+             .repartition("part").sortWithinPartitions("part"))
+    named = (dealt.mapInArrow(_most_typical, "region long, node long, score int").groupBy("region")
+             .agg(F.max_by("node", F.struct("score", "node")).alias("centre")))
+    votes = members.join(named, "region").groupBy("node", "set", "centre").agg(F.count(F.lit(1)).alias("votes"))
+    return reliable_checkpoint(votes.groupBy("node", "set").agg(F.max_by("centre", F.struct("votes", "centre")).alias("centre")))
+
+
+def _most_typical(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block of a region the member that agrees best with the most frequent values, and in how many places."""
+    for part in groups(batches, "part"):
+        values = np.frombuffer(b"".join(part.column("signature").to_pylist()), ">u4").reshape(-1, VALUES)
+        score = np.zeros(len(values), np.int32)
+        for column in values.T:
+            found, place, count = np.unique(column, return_inverse=True, return_counts=True)
+            score += place == count.argmax()
+        best = int(score.argmax())
+        yield pa.RecordBatch.from_arrays([pa.array([part.column(c)[best].as_py()], pa.int64()) for c in ("region", "node")]
+                                         + [pa.array(score[best:best + 1])], ["region", "node", "score"])
+
+
+def _across_components(nodes: DataFrame, found: DataFrame, centres: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between the components that a region still holds.
 
     Signatures pick the partners of each document outside the main component. Partners live in homes of
-    bounded size; similar documents mostly share one, as it follows from their first MinHash value. Each
+    bounded size; similar documents mostly share one, as it follows from their central document or else their first MinHash value. Each
     text goes once to its own home and once to every home with partners of it, so the texts moved do
     not grow with the number of pairs.
     """
-    placed = found.join(nodes, "node").select("node", "component", F.expr("substring(signature, 1, 4)").alias("value"))
+    value = F.coalesce(F.col("centre"), F.xxhash64(F.expr("substring(signature, 1, 4)"))).alias("value")
+    placed = found.join(nodes, "node").join(centres.filter("set = 0"), "node", "left").select("node", "component", value)
     parts = placed.groupBy("value").agg(F.ceil(F.count("node") / BLOCK_MEMBERS).alias("parts"))
     homes = reliable_checkpoint(placed.join(parts, "value").select(
         "node", "component", F.xxhash64("value", F.pmod(F.xxhash64("node"), "parts")).alias("home")))
-    region = [F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), F.expr(f"substring(signature, {4 * DEPTH * t + 1}, {4 * DEPTH})")).alias("region"))
-              for t in range(TREES)]
+    region = [F.struct(F.lit(t).alias("tree"), _region(t).alias("region")) for t in range(TREES)]
     members = (nodes.join(homes, "node").select("node", "component", "home", F.explode(F.array(*region)).alias("r"))
                .select("node", "component", "home", "r.tree", "r.region"))
     open_regions = (members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("region"))
@@ -143,18 +190,18 @@ def _across_components(nodes: DataFrame, found: DataFrame, texts: DataFrame) ->
     dealt = (once.unionByName(everywhere).join(nodes.select("node", "signature"), "node")
              .select(F.xxhash64("region", "block").alias("part"), "tree", "node", "component", "home", "probe", "signature")
              .repartition("part").sortWithinPartitions("part"))
-    visits = reliable_checkpoint(dealt.mapInArrow(_similar, "doc long, home long, partners array<long>")
-                                 .groupBy("doc", "home").agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")))
+    visits = reliable_checkpoint(dealt.mapInArrow(_similar, "doc long, home long, component long").distinct())
     hosts = (homes.join(visits.select("home").distinct(), "home")
-             .select(F.col("node").alias("doc"), "home", F.lit(None).cast("array<long>").alias("partners"), "component"))
-    everyone = reliable_checkpoint(hosts.unionByName(visits, allowMissingColumns=True))
-    return (_texts_of(everyone, texts).join(everyone, "doc").select("home", F.col("partners").isNotNull().alias("guest"), "doc", "partners", "component", "text")
+             .select(F.col("node").alias("doc"), "home", "component", F.lit(False).alias("guest")))
+    everyone = reliable_checkpoint(hosts.unionByName(visits.withColumn("guest", F.lit(True)))
+                                   .join(nodes.select(F.col("node").alias("doc"), "signature"), "doc"))
+    return (_texts_of(everyone, texts).join(everyone, "doc").select("home", "guest", "doc", "component", "signature", "text")
             .repartition("home").sortWithinPartitions("home", "guest").mapInArrow(_visit, "a long, b long"))
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each probe, the documents of other components with a similar signature, the most similar first,
-    by home. Two documents that share several regions meet in the first of them."""
+    """For each probe, the homes of documents of other components with a similar signature. Two documents that share several
+    regions meet in the first of them."""
     for part in groups(batches, "part"):
         node, component, home, probe = (part.column(c).to_numpy() for c in ("node", "component", "home", "probe"))
         values = np.frombuffer(b"".join(part.column("signature").to_pylist()), ">u4").reshape(-1, VALUES)
@@ -162,33 +209,36 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in np.flatnonzero(probe):
             other = base[component[base] != component[i]]
             same = values[other] == values[i]
-            score = same.sum(1)
-            near = np.flatnonzero(score >= AGREEING)
-            near = near[same[near].reshape(-1, TREES, DEPTH).all(2).argmax(1) == tree]
-            near = other[near[np.argsort(-score[near], kind="stable")]]
-            out += [(int(node[i]), int(h), node[near[home[near] == h]]) for h in np.unique(home[near])]
+            near = np.flatnonzero(same.sum(1) >= AGREEING)
+            near = other[near[same[near].reshape(-1, TREES, DEPTH).all(2).argmax(1) == tree]]
+            out += [(node[i], h, component[i]) for h in np.unique(home[near])]
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.int64()),
-                                              pa.array([o[2] for o in out], pa.list_(pa.int64()))], ["doc", "home", "partners"])
+            yield pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], pa.int64()) for k in range(3)], ["doc", "home", "component"])
 
 
 def _visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares each guest with its partners in a home, up to the first link to each component."""
-    home, hosts = None, {}
+    """Compares each guest with the similar documents of a home, the most similar first, up to the first link to each
+    component. Only links are passed on."""
+    home, hosts, packed, values = None, [], [], None
     for batch in batches:
         for part in slices(batch):
             links = []
             sets = text_shingles(find_words(part.column("text")), WORDS)
-            for at, guest, doc, partners, component, own in zip(
-                    *(part.column(c).to_pylist() for c in ("home", "guest", "doc", "partners", "component")), sets):
+            for at, guest, doc, component, signature, own in zip(
+                    *(part.column(c).to_pylist() for c in ("home", "guest", "doc", "component", "signature")), sets):
                 if at != home:
-                    home, hosts = at, {}
+                    home, hosts, packed, values = at, [], [], None
                 if not guest:
-                    hosts[doc] = component, own
+                    hosts.append((doc, component, own))
+                    packed.append(signature)
                     continue
-                linked = set()
-                for partner in partners:
-                    group, other = hosts[partner]
+                if values is None:  # hosts come before guests
+                    values = np.frombuffer(b"".join(packed), ">u4").reshape(-1, VALUES)
+                agreeing = (values == np.frombuffer(signature, ">u4")).sum(1)
+                near = np.flatnonzero(agreeing >= AGREEING)
+                linked = {component}
+                for k in near[np.argsort(-agreeing[near], kind="stable")]:
+                    partner, group, other = hosts[k]
                     if group not in linked and _alike(other, own):
                         linked.add(group)
                         links.append((doc, partner))
