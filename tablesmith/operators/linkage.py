@@ -7,7 +7,8 @@ propagated node -> group -> node with min-aggregations, plus pointer jumping
 (``label = label(label)``) so long chains collapse in few rounds. Every round is
 joins and partially aggregated group-bys; the label table is checkpointed to the
 shared checkpoint folder each round, so lineage stays short and a lost executor
-only costs the current round.
+only costs the current round. Groups with a single node take no part in the rounds, and
+the rounds use as many tasks as their rows need, not one per shuffle partition.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 from ..sources.locations import reliable_checkpoint
 
+# Memberships that one task of a round handles.
+ROWS_PER_TASK = 250_000
+
 
 def connected_components(memberships: DataFrame, nodes: DataFrame | None = None,
                          node: str = "node", group: str = "group") -> DataFrame:
@@ -32,27 +36,26 @@ def connected_components(memberships: DataFrame, nodes: DataFrame | None = None,
     label's label. Labels only decrease, so a round that leaves their sum unchanged
     has converged.
     """
-    pairs = reliable_checkpoint(
-        memberships.select(F.col(node).alias("n"), F.col(group).alias("g"))
-        .filter(F.col("n").isNotNull() & F.col("g").isNotNull()).distinct())
-    labels, total = _materialise_with_sum(pairs.select("n").distinct().select("n", F.col("n").alias("label")))
+    members = (memberships.select(F.col(node).alias("n"), F.col(group).alias("g"))
+               .filter(F.col("n").isNotNull() & F.col("g").isNotNull()).distinct())
+    shared = members.groupBy("g").agg(F.min("n").alias("low"), F.max("n").alias("high")).filter("low < high").select("g")
+    pairs = reliable_checkpoint(members.join(shared, "g"))
+    tasks = 1 + pairs.count() // ROWS_PER_TASK
+    pairs = pairs.coalesce(tasks)
+    labels, total = _materialise_with_sum(pairs.select("n").distinct().select("n", F.col("n").alias("label")).coalesce(tasks))
     while True:
-        group_min = pairs.join(labels, "n").groupBy("g").agg(F.min("label").alias("glabel"))
-        step = pairs.join(group_min, "g").groupBy("n").agg(F.min("glabel").alias("label"))
+        group_min = pairs.join(labels, "n").coalesce(tasks).groupBy("g").agg(F.min("label").alias("glabel")).coalesce(tasks)
+        step = pairs.join(group_min, "g").coalesce(tasks).groupBy("n").agg(F.min("glabel").alias("label")).coalesce(tasks)
         parent = step.select(F.col("n").alias("p"), F.col("label").alias("plabel"))
         jumped = (step.join(parent, step["label"] == parent["p"], "left")
                   .select("n", F.coalesce(F.col("plabel"), F.col("label")).alias("label")))
-        labels, new_total = _materialise_with_sum(jumped)
+        labels, new_total = _materialise_with_sum(jumped.coalesce(tasks))
         if new_total == total:
             break
         total = new_total
-    out = labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    if nodes is not None:
-        lonely = (nodes.select(F.col(node).alias("n")).filter(F.col("n").isNotNull()).distinct()
-                  .join(labels, "n", "left_anti")
-                  .select(F.col("n").alias(node), F.col("n").alias("component")))
-        out = out.unionByName(lonely)
-    return out
+    every = (memberships if nodes is None else nodes).select(F.col(node).alias("n")).filter(F.col("n").isNotNull()).distinct()
+    alone = every.join(labels, "n", "left_anti").select("n", F.col("n").alias("label"))
+    return labels.unionByName(alone).select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
 def _materialise_with_sum(labels: DataFrame):
