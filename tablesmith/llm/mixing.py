@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..jobs.common import read
 from ..sources.locations import reliable_checkpoint
 from . import rows
+from .arrays import find_words, slices
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -117,8 +118,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     has its exact text; others have their words with the spacing between them."""
     sizes = reliable_checkpoint(document_sizes(docs, id_col, text_col, source_col))
     placed, pieces = schedule(sizes, reliable_checkpoint(source_targets(sizes)))
-    chosen = (pieces.join(placed, ["source_no", "at"]).filter("size > 0")
-              .select("slot", "doc", "text_key", "source", "size", "first_word", "words"))
+    # One row per document, so that a long text moves once and not with each of its pieces.
+    chosen = (pieces.join(placed, ["source_no", "at"]).filter("size > 0").groupBy("doc", "text_key", "source", "size")
+              .agg(F.collect_list(F.struct("slot", "first_word", "words")).alias("pieces")))
     texts = rows.documents(docs, id_col, text_col).select("doc", rows.text_key(), "text").dropDuplicates(["doc", "text_key"])
     return (chosen.join(texts, ["doc", "text_key"])
             .mapInArrow(_cut, "slot long, source string, doc long, first_word long, words long, text string")
@@ -126,17 +128,18 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from .arrays import find_words
-
+    """The pieces of each document with their texts."""
+    kinds = {"slot": pa.int64(), "source": pa.string(), "doc": pa.int64(), "first_word": pa.int64(), "words": pa.int64(), "text": pa.string()}
     for batch in batches:
-        texts = []
-        for i, (text, size, first, words) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("text", "size", "first_word", "words")))):
-            if words < size:
-                found = find_words(batch.column("text").slice(i, 1))
-                text = found.data[found.start[first]:found.end[first + words - 1]].tobytes().decode()
-            texts.append(text)
-        keep = batch.select(["slot", "source", "doc", "first_word", "words"])
-        yield pa.RecordBatch.from_arrays([*keep.columns, pa.array(texts, pa.string())], [*keep.schema.names, "text"])
+        for part in slices(batch):
+            out = []
+            for i, (doc, source, text, size, pieces) in enumerate(zip(*(part.column(c).to_pylist() for c in ("doc", "source", "text", "size", "pieces")))):
+                found = find_words(part.column("text").slice(i, 1)) if any(p["words"] < size for p in pieces) else None
+                for p in pieces:
+                    first, words = p["first_word"], p["words"]
+                    own = text if words == size else found.data[found.start[first]:found.end[first + words - 1]].tobytes().decode()
+                    out.append((p["slot"], source, doc, first, words, own))
+            yield pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], kind) for k, kind in enumerate(kinds.values())], list(kinds))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,17 +115,23 @@ def _parse(batches: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[pa.Re
             data, at, out = gzip.decompress(content.as_py()), 0, []
             while at < len(data):
                 body = data.index(END, at) + len(END)
-                head = dict(line.split(": ", 1) for line in data[at:body].decode().strip().split("\r\n")[1:])
-                at = body + int(head["Content-Length"]) + len(END)
-                if ("WARC-Segment-Number" in head) == segmented:
+                head = headers(data[at:body])
+                at = body + int(head["content-length"]) + len(END)
+                if ("warc-segment-number" in head) == segmented:
                     number = lambda name: int(head[name]) if name in head else None
-                    out.append((head.get("WARC-Segment-Origin-ID", head["WARC-Record-ID"]), number("WARC-Segment-Number"),
-                                number("WARC-Segment-Total-Length"), number("Page-ID"), number("Refers-To-Page-ID"),
-                                head.get("WARC-Payload-Digest"), head["WARC-Type"], data[body:at - len(END)]))
+                    out.append((head.get("warc-segment-origin-id", head["warc-record-id"]), number("warc-segment-number"),
+                                number("warc-segment-total-length"), number("page-id"), number("refers-to-page-id"),
+                                head.get("warc-payload-digest"), head["warc-type"], data[body:at - len(END)]))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
 
+def headers(block: bytes) -> dict[str, str]:
+    """The named fields of a record or of an HTTP message. Names have no case, and blanks after the colon are optional."""
+    fields = (line.partition(":") for line in block.decode("utf-8", "replace").strip().split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in fields}
+
+
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Joins the blocks of each origin, which arrive together and in order, and decodes them."""
     def finish(parts):
@@ -136,10 +142,11 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                       and [p[1] for p in parts] == list(range(1, len(parts) + 1)))
         _, _, _, page, refers, digest, kind, _ = parts[0]
         head, _, body = block.partition(END)
+        http = headers(head)
         if kind == "revisit":
-            size = int(head.rpartition(b"Content-Length: ")[2])
+            size = int(http["content-length"])
             return page, None, digest.removeprefix("sha1:"), kind, refers, complete, size
-        payload = dechunk(body) if b"Transfer-Encoding: chunked" in head else body
+        payload = dechunk(body) if http.get("transfer-encoding", "").lower() == "chunked" else body
         found = payload_digest(payload)
         return page, payload, found, kind, refers, complete and digest == f"sha1:{found}", len(payload)
 

@@ -238,3 +238,23 @@ def test_licences_are_told_from_their_variants(spark):
     docs = spark.createDataFrame([(i, "some words before it. " + text + " and some after it") for i, (text, _) in enumerate(cases)], "doc_id long, text string")
     found = sorted((r.doc_id, r.license) for r in licenses.find_notices(docs).collect())
     assert found == [(i, name) for i, (_, name) in enumerate(cases) if name]
+
+
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    """Made-up records with lower-case field names, no blank after the colon, and a chunked body."""
+    import gzip
+
+    body = b"HTTP/1.1 200 OK\r\ntransfer-encoding:Chunked\r\n\r\n4\r\nWiki\r\n5\r\npedia\r\n0\r\n\r\n"
+    digest = warc.payload_digest(b"Wikipedia")
+    head = f"WARC/1.1\r\nwarc-type:response\r\nwarc-record-id:<urn:x>\r\nPAGE-ID: 7\r\nwarc-payload-digest: sha1:{digest}\r\ncontent-length:{len(body)}\r\n\r\n"
+    (tmp_path / "other.warc.gz").write_bytes(gzip.compress(head.encode() + body + b"\r\n\r\n"))
+    page = warc.read_archives(spark, str(tmp_path)).first()
+    assert (page.page, bytes(page.payload), page.record_type, page.intact) == (7, b"Wikipedia", "response", True)
+
+
+def test_a_long_document_is_mixed_whole(spark):
+    text = " ".join(f"w{i}" for i in range(150_000))
+    docs = spark.createDataFrame([(1, text, "a"), (2, "x y  z", "b")], "doc_id long, text string, source string")
+    pieces = sorted((r for r in mixing.mix(docs).collect() if r.doc_id == 1), key=lambda r: r.first_word)
+    first = [p for p in pieces if p.first_word == 0]
+    assert len(pieces) > 2 and all(p.text.split() == text.split()[p.first_word:p.first_word + p.words] for p in pieces) and first
