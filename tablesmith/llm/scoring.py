@@ -220,25 +220,30 @@ def word_frequency_parts(docs: DataFrame) -> DataFrame:
     Rows with a ``score`` are documents: ``n`` words, ``known`` of them in the training vocabulary,
     and ``logs``, the sum of log10(count + 1). The other rows add up to the training vocabulary:
     ``n`` running words and ``known`` different ones.
+
+    A batch counts its own words. Only words that several batches have get their total from elsewhere.
     """
     dealt = _dealt(docs)
     everywhere = Window.partitionBy("word")
     counts = (dealt.mapInArrow(_batch_words, "batch int, word long, n long")
               .select("batch", "word", F.sum("n").over(everywhere).alias("count"),
-                      (F.min("batch").over(everywhere) == F.col("batch")).alias("first")))
+                      (F.min("batch").over(everywhere) == F.col("batch")).alias("first"),
+                      (F.min("batch").over(everywhere) < F.max("batch").over(everywhere)).alias("shared"))
+              .filter("shared").drop("shared"))
 
     def run(part: pa.Table, answers: pa.Table) -> pa.Table:
         words_only = answers.column("codes").is_null()
         vocabulary, table = answers.filter(words_only), _table(answers.filter(pc.invert(words_only)))
-        word, count = (vocabulary.column(c).to_numpy() for c in ("word", "count"))
-        order = np.argsort(word)
-        word, count = word[order], count[order]
-        own = vocabulary.column("first").to_numpy()[order] & (count > 0)
+        word, count = _word_tally(part)
+        own = np.ones(len(word), bool)
+        shared = np.searchsorted(word, vocabulary.column("word").to_numpy().view(np.uint64))
+        count[shared], own[shared] = vocabulary.column("count").to_numpy(), vocabulary.column("first").to_numpy()
+        own &= count > 0
         out = [pa.RecordBatch.from_pylist([{"n": int(count[own].sum()), "known": int(own.sum())}], PARTS)]
         for batch in part.to_batches():
             for piece in slices(batch):
                 words = find_words(piece.column("text"))
-                each = count[np.searchsorted(word, words.hash.view(np.int64))] if len(word) else np.zeros(0, np.int64)
+                each = count[np.searchsorted(word, words.hash)] if len(word) else np.zeros(0, np.int64)
                 upto = lambda v: np.concatenate([[0], np.cumsum(v)])
                 known, logs = (np.diff(upto(v)[words.first]) for v in (each > 0, np.log10(each + 1.0)))
                 out.append(pa.RecordBatch.from_arrays(
@@ -255,6 +260,17 @@ PARTS = pa.schema({"doc": pa.int64(), "held_out": pa.bool_(), "n": pa.int64(), "
                    "score": pa.float64()})
 
 
+def _word_tally(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The different words of some documents, in order, and how often those in training have each."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0))]
+    for batch in part.to_batches():
+        for piece in slices(batch):
+            words = find_words(piece.column("text"))
+            trained = np.repeat(~piece.column("held_out").to_numpy(zero_copy_only=False), np.diff(words.first))
+            found.append(_tally(words.hash, trained.astype(float)))
+    return _tally(*(np.concatenate(c) for c in zip(*found)))
+
+
 def _batch_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different words of each batch of documents, with their training count."""
     held: dict[int, list] = {}
