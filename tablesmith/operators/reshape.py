@@ -9,6 +9,7 @@ shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -97,11 +98,22 @@ def pivot(df: DataFrame, params: Mapping | None = None) -> DataFrame:
                         p.get("fn", "max"), p.get("pivot_values"))
 
 
+def _value_name(v) -> str:
+    """A pivoted value as a column name, in Spark's spelling."""
+    if v is None:
+        return "null"
+    if isinstance(v, float) and not math.isfinite(v):
+        return "NaN" if math.isnan(v) else "Infinity" if v > 0 else "-Infinity"
+    return str(v)
+
+
 def _sql_literal(v) -> str:
     if v is None:
         return "NULL"
     if isinstance(v, bool):
         return "true" if v else "false"
+    if isinstance(v, float) and not math.isfinite(v):
+        return f"CAST('{_value_name(v)}' AS DOUBLE)"
     if isinstance(v, (int, float)):
         return repr(v)
     return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -121,11 +133,17 @@ def pivot_view(df: DataFrame, view_name: str, key_column: str = "key_column", va
     sink_table(df, backing)
     vals = list(values) if values is not None else discover_values(spark.table(backing), key_column)
     groups = [c for c in df.columns if c not in (key_column, value_column)]
-    in_list = ", ".join(f"{_sql_literal(v)} AS {quote('null' if v is None else str(v))}" for v in vals)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {table_ident(view_name)} AS "
-        f"SELECT * FROM (SELECT {', '.join(quote(c) for c in groups + [key_column, value_column])} "
-        f"FROM {table_ident(backing)}) PIVOT ({fn}({quote(value_column)}) FOR {quote(key_column)} IN ({in_list}))")
+    if any(isinstance(v, float) and math.isnan(v) for v in vals):
+        # PIVOT finds no rows for NaN, so each value gets its own filtered aggregate.
+        cells = [(f"{quote(key_column)} <=> {_sql_literal(v)}", quote(_value_name(v))) for v in vals]
+        wide = [f"CASE WHEN count_if({own}) > 0 THEN {fn}({quote(value_column)}) FILTER (WHERE {own}) END AS {name}" for own, name in cells]
+        query = f"SELECT {', '.join([quote(c) for c in groups] + wide)} FROM {table_ident(backing)}"
+        query += f" GROUP BY {', '.join(quote(c) for c in groups)}" if groups else ""
+    else:
+        in_list = ", ".join(f"{_sql_literal(v)} AS {quote(_value_name(v))}" for v in vals)
+        query = (f"SELECT * FROM (SELECT {', '.join(quote(c) for c in groups + [key_column, value_column])} "
+                 f"FROM {table_ident(backing)}) PIVOT ({fn}({quote(value_column)}) FOR {quote(key_column)} IN ({in_list}))")
+    spark.sql(f"CREATE OR REPLACE VIEW {table_ident(view_name)} AS {query}")
     return spark.table(view_name)
 
 

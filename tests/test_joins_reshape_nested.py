@@ -246,3 +246,9 @@ def test_guards_on_views_keys_and_lookup_kinds(spark, tmp_path):
         combine.lookup_many(df, {"new": [str(lookup_csv), 1, "key_column", "sideways"]})
     enriched = combine.lookup_many(df, {"new": [str(lookup_csv), 1, "key_column"]})
     assert enriched.collect()[0].new == "A"
+
+
+def test_pivot_view_over_keys_that_are_no_numbers(spark):
+    df = spark.createDataFrame([(1, float("nan"), 5), (1, float("-inf"), 6), (1, 2.5, 7)], "id int, k double, v int")
+    view = reshape.pivot_view(df, "nan_pivot_view", "k", "v", overwrite=True)
+    assert view.first().asDict() == {"id": 1, "NaN": 5, "-Infinity": 6, "2.5": 7}
