@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..errors import MissingColumnsError
-from ..names import absent, as_names, column
+from ..names import absent, as_names
 from .combine import _q
 from .ordering import latest_per_key
 
