@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..jobs.common import read
 from . import rows
 from .arrays import covered, find_words, spans_hash, window_starts
-from .repeats import SPANS, repeated_segments, without_spans
+from .repeats import SPANS, repeated_segments, spans_batch, without_spans
 
 WINDOW = 35
 GRAM = 8
@@ -43,18 +43,26 @@ def recurring_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard: dict = {}
+        known: list = []
         every = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for _, same in groupby(every, itemgetter(0)):
             places: dict = {}
-            for _, doc, key, first, _, part in same:
-                places.setdefault(part, []).append((doc, key, first))
-            if len(places) > 1 or len(places[part]) > 1:
+            for _, doc, key, first, size, part in same:
+                if part is None:
+                    known.append((doc, key, first, first + size))
+                else:
+                    places.setdefault(part, []).append((doc, key, first))
+            if sum(map(len, places.values())) > 1:
                 shard |= places
+            if len(known) > 50_000:
+                yield spans_batch(known)
+                known = []
             if len(shard) >= SHARD_SEGMENTS:
                 yield _occurrences(shard, window)
                 shard = {}
         if shard:
             yield _occurrences(shard, window)
+        yield spans_batch(known)
 
     return segments.mapInArrow(locate, SPANS)
 
@@ -94,8 +102,7 @@ def _occurrences(shard: dict, window: int) -> pa.RecordBatch:
                 spans[segment] = min(low, ends[0]), max(high, ends[-1])
     every = list(shard.values())
     found = [(doc, key, first + low - window + 1, first + high + 1) for segment, (low, high) in spans.items() for doc, key, first in every[segment]]
-    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-    return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(types)], ["doc", "text_key", "first", "last"])
+    return spans_batch(found)
 
 
 def without_recurring(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:

@@ -3,8 +3,9 @@
 Every window of a fixed length has an anchor: the start of its smallest fingerprint of a short run
 of items. Equal windows have equal anchors, so only windows whose anchor run occurs twice
 can repeat. Consecutive windows with one anchor travel together as a segment, and all segments
-with equal anchors meet in one task, which settles exactly what repeats. Items are the bytes or the
-words of a text.
+with equal anchors meet in one task, which settles exactly what repeats. A scan task passes on only two
+copies of a segment: further ones are known to repeat whole, so they need not meet the others, and a passage
+in a large part of the corpus crowds no task. Items are the bytes or the words of a text.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ from . import rows
 from .arrays import slices, spans_hash
 from .maps import key_map, may_hold
 
-#: Rows of segments: the anchor's fingerprint, the document, the first item and the anchor's place in it.
+#: Rows of segments: the anchor's fingerprint, the document, the first item and the anchor's place in it. Spans
+#: known to repeat have no part, their number of items as ``middle``, and an ``anchor`` that spreads them by document.
 SEGMENT = "anchor long, doc long, text_key long, first int, middle int, part binary"
 SPANS = "doc long, text_key long, first int, last int"
+#: Bytes of segments that a scan task remembers to find further copies. Beyond them it starts afresh.
+SEEN_BYTES = 1 << 25
 
 
 def anchored_runs(values: np.ndarray, first: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -52,11 +56,41 @@ def anchored_runs(values: np.ndarray, first: np.ndarray, window: int, gram: int)
     return doc[begin], starts[begin], starts[np.append(begin[1:], len(starts)) - 1], at[begin].astype(np.int64), prints[at[begin]]
 
 
+class Copies:
+    """Segments seen so far, each with the number of copies, up to two."""
+
+    def __init__(self) -> None:
+        self.seen: dict[bytes, int] = {}
+        self.size = 0
+
+    def surplus(self, pieces: list[bytes]) -> np.ndarray:
+        """Whether each piece comes after two copies of it."""
+        if self.size > SEEN_BYTES:
+            self.__init__()
+        extra = np.zeros(len(pieces), bool)
+        for i, piece in enumerate(pieces):
+            copies = self.seen.get(piece, 0)
+            if copies == 2:
+                extra[i] = True
+            else:
+                self.seen[piece] = copies + 1
+                self.size += 0 if copies else len(piece)
+        return extra
+
+
+def spans_batch(found: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
+    """Rows of ``SPANS``."""
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+    return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(types)], ["doc", "text_key", "first", "last"])
+
+
 def repeated_segments(texts: DataFrame, items: Callable, window: int, gram: int) -> DataFrame:
-    """The segments of ``texts (doc, text_key, text)`` whose anchor occurs more than once.
+    """The segments of ``texts (doc, text_key, text)`` whose anchor occurs more than once, and the spans
+    of those already known to repeat, as rows of ``SEGMENT``.
 
     ``items(column)`` gives the item values, the first item of each text, and the byte bounds of
-    each item in the texts' data.
+    each item in the texts' data. Texts should come from files or a checkpoint, so that a task that runs
+    again after a lost executor sees its rows in the same order and passes on the same copies.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,6 +103,7 @@ def repeated_segments(texts: DataFrame, items: Callable, window: int, gram: int)
     shared = key_map(counts.filter("n > 1"), F.col("anchor"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copies = Copies()
         for batch in batches:
             for part in slices(batch):
                 values, first, start, end, data = items(part.column("text"))
@@ -77,10 +112,19 @@ def repeated_segments(texts: DataFrame, items: Callable, window: int, gram: int)
                 doc, low, high, anchor, prints = (x[keep] for x in (doc, low, high, anchor, prints))
                 raw = data.tobytes()
                 pieces = [raw[a:b] for a, b in zip(start[low].tolist(), end[high + window - 1].tolist())]
+                known = copies.surplus(pieces)
+                # Known segments that follow each other become one span; all others stay as they are.
+                new = np.ones(len(doc), bool)
+                new[1:] = ~(known[1:] & known[:-1] & (doc[1:] == doc[:-1]) & (low[1:] == high[:-1] + 1))
+                begin = np.flatnonzero(new)
+                final = high[np.append(begin[1:], len(doc)) - 1] if len(doc) else high
+                doc, low, anchor, prints, known = (x[begin] for x in (doc, low, anchor, prints, known))
                 ids = part.select(["doc", "text_key"]).take(pa.array(doc))
+                spread = ids.column("text_key").to_numpy() ^ ids.column("doc").to_numpy()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(prints.view(np.int64)), *ids.columns, pa.array((low - first[doc]).astype(np.int32)),
-                     pa.array((anchor - low).astype(np.int32)), pa.array(pieces, pa.binary())],
+                    [pa.array(np.where(known, spread, prints.view(np.int64))), *ids.columns, pa.array((low - first[doc]).astype(np.int32)),
+                     pa.array(np.where(known, final - low + window, anchor - low).astype(np.int32)),
+                     pa.array([None if k else pieces[i] for i, k in zip(begin.tolist(), known.tolist())], pa.binary())],
                     ["anchor", "doc", "text_key", "first", "middle", "part"])
 
     return texts.mapInArrow(cut, SEGMENT).repartition("anchor").sortWithinPartitions("anchor")
@@ -90,7 +134,7 @@ def without_spans(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str,
     """``remove(text column, list of spans per text)`` for each row of ``docs``, as ``schema``. Only texts
     that may have spans are shuffled to meet them."""
     texts = rows.documents(docs, id_col, text_col).select("doc", rows.text_key(), "text", F.xxhash64("doc", F.xxhash64("text")).alias("place"))
-    spans = spans.groupBy("doc", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    spans = spans.groupBy("doc", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     shared = key_map(spans, F.xxhash64("doc", "text_key"))
 
     def apply(batches):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..jobs.common import read
 from . import rows
 from .arrays import covered, mix, texts_bytes
-from .repeats import SPANS, repeated_segments, without_spans
+from .repeats import SPANS, repeated_segments, spans_batch, without_spans
 
 WINDOW = 400
 GRAM = 64
@@ -83,21 +83,19 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for _, same in groupby(every, itemgetter(0)):
             places: dict = {}
             for _, doc, key, first, middle, part in same:
-                places.setdefault((middle, part), []).append((doc, key, first))
+                if part is None:
+                    found.append((doc, key, first, first + middle))
+                else:
+                    places.setdefault((middle, part), []).append((doc, key, first))
             found += _spans(places, window)
             if len(found) > 50_000:
-                yield _batch(found)
+                yield spans_batch(found)
                 found = []
-        yield _batch(found)
+        yield spans_batch(found)
 
     return repeated_segments(texts, _bytes, window, min(GRAM, window)).mapInArrow(scan, SPANS)
 
 
-def _batch(found: list) -> pa.RecordBatch:
-    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-    return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(types)], ["doc", "text_key", "first", "last"])
-
-
 def _spans(places: dict, window: int) -> Iterator[tuple[int, int, int, int]]:
     """The repeated part of each segment of an anchor. All repeats of a segment contain the anchor, so
     the furthest reach to either side bounds them. Segments that occur twice repeat whole."""
