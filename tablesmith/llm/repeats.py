@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.locations import reliable_checkpoint
 from . import rows
 from .arrays import slices, spans_hash
 from .maps import key_map, may_hold
@@ -134,7 +135,8 @@ def without_spans(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str,
     """``remove(text column, list of spans per text)`` for each row of ``docs``, as ``schema``. Only texts
     that may have spans are shuffled to meet them."""
     texts = rows.documents(docs, id_col, text_col).select("doc", rows.text_key(), "text", F.xxhash64("doc", F.xxhash64("text")).alias("place"))
-    spans = spans.groupBy("doc", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    # Both the map and the join read the spans; they are far smaller than the texts they come from.
+    spans = reliable_checkpoint(spans.groupBy("doc", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
     shared = key_map(spans, F.xxhash64("doc", "text_key"))
 
     def apply(batches):
